@@ -47,7 +47,7 @@ def is_json_object(v: Column) -> Column:
 
 def json_field(v: Column, field: str) -> Column:
     """The field as a variant; SQL null when absent, a variant null for JSON null."""
-    return F.try_variant_get(v, f"$.{field}")
+    return F.try_variant_get(v, f"$.{field}", "variant")
 
 
 def json_type(v: Column) -> Column:
