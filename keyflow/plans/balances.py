@@ -88,10 +88,17 @@ def first_send(txns: DataFrame) -> DataFrame:
     return txns.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
+def sends(txn_log: DataFrame) -> DataFrame:
+    """Every sent transaction once, decoded, with its ``reason`` (null when valid).
+
+    The identity shuffle comes first: decoding then runs in parallel after it, once
+    per transaction rather than once per copy."""
+    return decode(first_send(txn_log)).select(*DECODED_COLUMNS, "name", "reason")
+
+
 def transactions(txn_log: DataFrame) -> DataFrame:
     """Valid, decoded, de-duplicated transactions: the input of every balance."""
-    narrow = decode(txn_log).select(*DECODED_COLUMNS, "name", "reason")
-    return first_send(narrow).where(F.col("reason").isNull()).drop("reason")
+    return sends(txn_log).where(F.col("reason").isNull()).drop("reason")
 
 
 def balances_of(txns: DataFrame) -> DataFrame:
@@ -211,12 +218,10 @@ def account_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, balance and latest time per account over the whole log."""
     apply_job_settings(spark)
     folder = run_folder(spark, "account_balances")
-    decoded = decode(_txn_log(spark, tables_dir))
-    save_table(
-        decoded.where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason").distinct(),
-        f"{folder}/quarantine",
-    )
-    return save_table(balances_of(transactions(_txn_log(spark, tables_dir))), f"{folder}/balances")
+    decoded = save_table(sends(_txn_log(spark, tables_dir)), f"{folder}/sends")
+    save_table(decoded.where(F.col("reason").isNotNull()), f"{folder}/quarantine")
+    valid = decoded.where(F.col("reason").isNull())
+    return save_table(balances_of(valid), f"{folder}/balances")
 
 
 def encode_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,10 +303,6 @@ def balances_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     balances = VersionedTable(spark, f"{folder}/balances")
     seen = VersionedTable(spark, f"{folder}/seen_sends")
 
-    def sends(batch: DataFrame) -> DataFrame:
-        narrow = decode(batch).select(*DECODED_COLUMNS, "reason")
-        return first_send(narrow)
-
     first = sends(log.where(F.col("seq") <= cut))
     seen.create(first.select("producer_id", "producer_seq"), batch_id=1)
     balances.create(balances_of(first.where(F.col("reason").isNull())), batch_id=1)

@@ -26,6 +26,8 @@ def use_streaming_settings(spark: SparkSession) -> None:
     """Keyed state lives in RocksDB, which spills to disk instead of holding every
     key on the JVM heap. Taken into a query's checkpoint when it first starts."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    # Commit a small changelog per batch instead of a full snapshot of the store.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def ship_package_by_value() -> None:

@@ -44,7 +44,10 @@ from keyflow.streaming.feed import (
     use_streaming_settings,
 )
 
-SEGMENTS = 4
+# Segments the replayed log is published in; each is one or more micro-batches.
+SEGMENTS = 3
+# Resumed jobs use quarter segments and stop after two, at the median seq.
+RESUME_SEGMENTS = 4
 # Largest lookup table, in bytes of key and value text, that is broadcast to every
 # executor; a larger one is joined by shuffling the stream instead.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
@@ -152,7 +155,7 @@ def _final_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def _streaming_word_count(spark: SparkSession, tables_dir: str, job: str, stop_after: int | None) -> DataFrame:
     run = _prepare(spark, tables_dir, job)
-    feed = _feed(run, "line_log")
+    feed = _feed(run, "line_log", RESUME_SEGMENTS if stop_after else SEGMENTS)
     counts = _word_counts(feed.stream(spark))
     _run_split([feed], [_start_changelog(counts, run, "counts")], stop_after)
     return _final_counts(spark, run.path("counts"))
@@ -167,7 +170,7 @@ def word_count_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The streaming word count stopped after half the log and resumed from its
     checkpoint: nothing is read twice or skipped."""
-    return _streaming_word_count(spark, tables_dir, "word_count_resume", SEGMENTS // 2)
+    return _streaming_word_count(spark, tables_dir, "word_count_resume", RESUME_SEGMENTS // 2)
 
 
 def word_count_update_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,8 +190,8 @@ def stream_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the text log unchanged into another log, stopping half way and resuming
     from the checkpoint; the file sink's commit log makes every file count once."""
     run = _prepare(spark, tables_dir, "stream_copy")
-    feed = _feed(run, "line_log")
-    _run_split([feed], [_start_append(feed.stream(spark), run, "copy")], SEGMENTS // 2)
+    feed = _feed(run, "line_log", RESUME_SEGMENTS)
+    _run_split([feed], [_start_append(feed.stream(spark), run, "copy")], RESUME_SEGMENTS // 2)
     return spark.read.schema(SCHEMAS["line_log"]).parquet(run.path("copy"))
 
 
@@ -351,7 +354,7 @@ def _deltas(lines: DataFrame) -> DataFrame:
 
 def _streaming_preferences(spark: SparkSession, tables_dir: str, job: str, stop_after: int | None) -> DataFrame:
     run = _prepare(spark, tables_dir, job)
-    feed = _feed(run, "choice_log")
+    feed = _feed(run, "choice_log", RESUME_SEGMENTS if stop_after else SEGMENTS)
     counts = _deltas(feed.stream(spark)).groupBy("colour").agg(F.sum("delta").cast("long").alias("n"))
     _run_split([feed], [_start_changelog(counts, run, "counts")], stop_after)
     last = latest_per_key(read_changelog(spark, run.path("counts")), ["colour"], ["batch_id"])
@@ -368,7 +371,7 @@ def preference_counts_streaming(spark: SparkSession, tables_dir: str) -> DataFra
 def preference_counts_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The streaming colour count stopped half way and resumed from its checkpoint;
     choices after the restart still retract colours chosen before it."""
-    return _streaming_preferences(spark, tables_dir, "preference_counts_resume", SEGMENTS // 2)
+    return _streaming_preferences(spark, tables_dir, "preference_counts_resume", RESUME_SEGMENTS // 2)
 
 
 def running_colour_counts_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,20 +396,20 @@ def running_colour_counts_streaming(spark: SparkSession, tables_dir: str) -> Dat
 
 # --- enrichment -------------------------------------------------------------------------
 
-def _enrichment_feed(run: _Run) -> LogFeed:
+def _enrichment_feed(run: _Run, parts: int) -> LogFeed:
     """Both logs as one file log: a segment of purchases and the profile changes of
     the same seq range are published together, so each user's records of both logs
     reach the query in seq order."""
     purchase_log = read_log(run.spark, run.tables_dir, "purchase_log")
     profile_log = read_log(run.spark, run.tables_dir, "profile_log")
-    cuts = seq_cuts([purchase_log, profile_log], SEGMENTS)
+    cuts = seq_cuts([purchase_log, profile_log], parts)
     both = purchase_log.withColumn("side", F.lit(1)).unionByName(profile_log.withColumn("side", F.lit(0)))
     return LogFeed(both, run.path("source/purchases_and_profiles"), cuts)
 
 
 def _streaming_enrichment(spark: SparkSession, tables_dir: str, job: str, stop_after: int | None) -> DataFrame:
     run = _prepare(spark, tables_dir, job)
-    feed = _enrichment_feed(run)
+    feed = _enrichment_feed(run, RESUME_SEGMENTS if stop_after else SEGMENTS)
     records_ = feed.stream(spark)
     kept = (F.col("side") == 0) | (F.col("key").isNotNull() & F.col("value").isNotNull())
     enriched = (
@@ -450,7 +453,7 @@ def purchase_enrichment_streaming(spark: SparkSession, tables_dir: str) -> DataF
 def purchase_enrichment_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The streaming enrichment stopped half way and resumed from its checkpoint;
     purchases after the restart still see profiles learned before it."""
-    return _streaming_enrichment(spark, tables_dir, "purchase_enrichment_resume", SEGMENTS // 2)
+    return _streaming_enrichment(spark, tables_dir, "purchase_enrichment_resume", RESUME_SEGMENTS // 2)
 
 
 def enrich_purchases_streaming_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,29 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 
+def _rows(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = list(frames)
+    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+
+
+def _in_seq_order(seqs: np.ndarray, *columns: np.ndarray, after=None):
+    """Sort by seq, drop repeated seqs, and keep only seqs above ``after``."""
+    if len(seqs) > 1:
+        order = np.argsort(seqs, kind="stable")
+        seqs = seqs[order]
+        columns = [c[order] for c in columns]
+        keep = np.empty(len(seqs), dtype=bool)
+        keep[0] = True
+        keep[1:] = seqs[1:] != seqs[:-1]
+        seqs = seqs[keep]
+        columns = [c[keep] for c in columns]
+    if after is not None:
+        newer = seqs > after
+        seqs = seqs[newer]
+        columns = [c[newer] for c in columns]
+    return (seqs, *columns)
+
+
 # --- de-duplication of sent records by identity -----------------------------------
 
 # Identities are (producer_id, producer_seq), producer_seq being each producer's send
@@ -31,16 +54,17 @@ SEND_STATE = T.StructType([T.StructField("seen", T.BinaryType())])
 def first_sends_of_block(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Pass on, for every identity of the block not seen before, its row with the
     smallest seq; drop every later copy or retry, in this batch or any later one."""
-    rows = pd.concat(list(frames), ignore_index=True)
+    rows = _rows(frames)
     if rows.empty:
         return
-    rows = rows.sort_values("seq", kind="stable").drop_duplicates("producer_seq", keep="first")
+    if len(rows) > 1:
+        rows = rows.sort_values("seq", kind="stable").drop_duplicates("producer_seq", keep="first")
     seen = (
         np.unpackbits(np.frombuffer(state.get[0], dtype=np.uint8))[:BLOCK].astype(bool)
         if state.exists
         else np.zeros(BLOCK, dtype=bool)
     )
-    offsets = (rows["producer_seq"].to_numpy(dtype="int64") - key[1] * BLOCK).astype("int64")
+    offsets = rows["producer_seq"].to_numpy(dtype="int64") - key[1] * BLOCK
     fresh = ~seen[offsets]
     seen[offsets] = True
     state.update((np.packbits(seen).tobytes(),))
@@ -63,21 +87,27 @@ DELTA_SCHEMA = T.StructType(
 
 def colour_changes(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """A user's choices in seq order become (previous colour, -1), (colour, +1)."""
-    rows = pd.concat(list(frames), ignore_index=True).drop_duplicates("seq").sort_values("seq")
+    rows = _rows(frames)
     last_seq, current = state.get if state.exists else (None, None)
-    if last_seq is not None:
-        rows = rows[rows["seq"] > last_seq]
-    if rows.empty:
+    seqs, colours = _in_seq_order(
+        rows["seq"].to_numpy(dtype="int64"), rows["colour"].to_numpy(dtype=object), after=last_seq
+    )
+    if len(seqs) == 0:
         return
-    seqs = rows["seq"].to_numpy(dtype="int64")
-    colours = rows["colour"].to_numpy(dtype=object)
-    previous = np.concatenate([[current], colours[:-1]])
-    has_prev = pd.notna(previous)
-    minus = pd.DataFrame({"seq": seqs[has_prev], "delta": -1, "user": key[0], "colour": previous[has_prev]})
-    plus = pd.DataFrame({"seq": seqs, "delta": 1, "user": key[0], "colour": colours})
-    state.update((int(seqs[-1]), str(colours[-1])))
-    out = pd.concat([minus, plus], ignore_index=True).sort_values(["seq", "delta"], kind="stable")
-    yield out.astype({"delta": "int32"})
+    out_seq, out_delta, out_colour = [], [], []
+    for seq, colour in zip(seqs.tolist(), colours.tolist()):
+        if current is not None:
+            out_seq.append(seq)
+            out_delta.append(-1)
+            out_colour.append(current)
+        out_seq.append(seq)
+        out_delta.append(1)
+        out_colour.append(colour)
+        current = colour
+    state.update((out_seq[-1], current))
+    yield pd.DataFrame(
+        {"seq": out_seq, "delta": np.array(out_delta, dtype="int32"), "user": key[0], "colour": out_colour}
+    )
 
 
 # --- running count per colour --------------------------------------------------------
@@ -95,17 +125,21 @@ RUNNING_COUNT_SCHEMA = T.StructType(
 
 def running_group_count(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """A group's count after every change, changes ordered by (seq, delta)."""
-    rows = pd.concat(list(frames), ignore_index=True).drop_duplicates(["seq", "delta"])
-    rows = rows.sort_values(["seq", "delta"], kind="stable")
-    if rows.empty:
+    rows = _rows(frames)
+    seqs = rows["seq"].to_numpy(dtype="int64")
+    deltas = rows["delta"].to_numpy(dtype="int64")
+    order = np.lexsort((deltas, seqs))
+    seqs, deltas = seqs[order], deltas[order]
+    if len(seqs) > 1:
+        keep = np.ones(len(seqs), dtype=bool)
+        keep[1:] = (seqs[1:] != seqs[:-1]) | (deltas[1:] != deltas[:-1])
+        seqs, deltas = seqs[keep], deltas[keep]
+    if len(seqs) == 0:
         return
     start = state.get[0] if state.exists else 0
-    n = start + rows["delta"].astype("int64").cumsum()
-    state.update((int(n.iloc[-1]),))
-    yield pd.DataFrame(
-        {"seq": rows["seq"].to_numpy(), "delta": rows["delta"].astype("int32").to_numpy(),
-         "colour": key[0], "n": n.to_numpy(dtype="int64")}
-    )
+    n = start + np.cumsum(deltas)
+    state.update((int(n[-1]),))
+    yield pd.DataFrame({"seq": seqs, "delta": deltas.astype("int32"), "colour": key[0], "n": n})
 
 
 # --- running balance per account ----------------------------------------------------
@@ -133,22 +167,24 @@ BALANCE_UPDATE_SCHEMA = T.StructType(
 
 def balance_updates(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """An account's count, balance and latest time after every transaction."""
-    rows = pd.concat(list(frames), ignore_index=True).drop_duplicates("seq").sort_values("seq")
+    rows = _rows(frames)
     last_seq, count, balance, max_ms = state.get if state.exists else (None, 0, 0, None)
-    if last_seq is not None:
-        rows = rows[rows["seq"] > last_seq]
-    if rows.empty:
+    seqs, amounts, times = _in_seq_order(
+        rows["seq"].to_numpy(dtype="int64"),
+        rows["amount"].to_numpy(dtype="int64"),
+        rows["txn_ms"].to_numpy(dtype="int64"),
+        after=last_seq,
+    )
+    if len(seqs) == 0:
         return
-    amounts = rows["amount"].to_numpy(dtype="int64")
-    times = rows["txn_ms"].to_numpy(dtype="int64")
-    counts = count + np.arange(1, len(rows) + 1, dtype="int64")
+    counts = count + np.arange(1, len(seqs) + 1, dtype="int64")
     balances = balance + np.cumsum(amounts)
     maxes = np.maximum.accumulate(times)
     if max_ms is not None:
         maxes = np.maximum(maxes, max_ms)
-    state.update((int(rows["seq"].iloc[-1]), int(counts[-1]), int(balances[-1]), int(maxes[-1])))
+    state.update((int(seqs[-1]), int(counts[-1]), int(balances[-1]), int(maxes[-1])))
     yield pd.DataFrame(
-        {"seq": rows["seq"].to_numpy(), "account": key[0], "amount": amounts, "txn_ms": times,
+        {"seq": seqs, "account": key[0], "amount": amounts, "txn_ms": times,
          "txn_count": counts, "balance": balances, "max_ms": maxes}
     )
 
@@ -177,15 +213,20 @@ def enrich_with_profile(key, frames: Iterator[pd.DataFrame], state) -> Iterator[
     """Apply a user's profile changes and purchases in seq order; every purchase is
     emitted with the profile current at that point (null when none or deleted) and
     ``seen``, whether any profile record came before it."""
-    rows = pd.concat(list(frames), ignore_index=True).drop_duplicates(["seq", "side"])
-    rows = rows.sort_values(["seq", "side"], kind="stable")
+    rows = _rows(frames)
     last_seq, seen, profile = state.get if state.exists else (None, False, None)
-    if last_seq is not None:
-        rows = rows[rows["seq"] > last_seq]
-    if rows.empty:
-        return
+    seqs = rows["seq"].to_numpy(dtype="int64")
+    sides = rows["side"].to_numpy(dtype="int64")
+    values = rows["value"].to_numpy(dtype=object)
+    order = np.lexsort((sides, seqs))
     out_seq, out_purchase, out_profile, out_seen = [], [], [], []
-    for seq, side, value in zip(rows["seq"], rows["side"], rows["value"]):
+    previous = None
+    for i in order.tolist():
+        seq, side = int(seqs[i]), int(sides[i])
+        if (seq, side) == previous or (last_seq is not None and seq <= last_seq):
+            continue
+        previous = (seq, side)
+        value = values[i]
         if side == 0:
             seen, profile = True, (None if value is None or value is pd.NA else value)
         else:
@@ -193,7 +234,9 @@ def enrich_with_profile(key, frames: Iterator[pd.DataFrame], state) -> Iterator[
             out_purchase.append(value)
             out_profile.append(profile)
             out_seen.append(seen)
-    state.update((int(rows["seq"].iloc[-1]), bool(seen), profile))
+    if previous is None:
+        return
+    state.update((previous[0], bool(seen), profile))
     if out_seq:
         yield pd.DataFrame(
             {"seq": out_seq, "user": key[0], "purchase": out_purchase, "profile": out_profile, "seen": out_seen}
