@@ -82,3 +82,15 @@ def assert_same_rows(got, expected):
             f"unexpected: {sorted(got_set - exp_set, key=repr)[:5]}\n"
             f"missing: {sorted(exp_set - got_set, key=repr)[:5]}"
         )
+
+
+@pytest.fixture(scope="session")
+def fx(spark):
+    """A tables folder of small hand-built logs with odd rows."""
+    from fixture_tables import write_fixture_tables
+
+    return write_fixture_tables(spark, tempfile.mkdtemp(prefix="keyflow-fixture-") + "/tables")
+
+
+def as_dicts(df) -> list[dict]:
+    return [row.asDict() for row in df.collect()]
