@@ -34,10 +34,12 @@ def append_log(df: DataFrame, path: str, order_by: Sequence[str] = ("seq",)) ->
 def write_keyed_log(
     df: DataFrame, path: str, key: str = "key", order_by: Sequence[str] = ("seq",)
 ) -> DataFrame:
-    """Write a log partitioned by key, like a topic: all records of one key land in
-    one file of the write, in ``order_by`` order. Returns the log read back."""
+    """Write a log clustered by key, like a topic: each key's records are
+    contiguous and in ``order_by`` order. Partitions are cut by range on
+    (key, order), so a key holding a large share of the log is split over several
+    files instead of loading one task. Returns the log read back."""
     (
-        df.repartition(key)
+        df.repartitionByRange(key, *order_by)
         .sortWithinPartitions(key, *order_by)
         .write.mode("errorifexists")
         .parquet(path)

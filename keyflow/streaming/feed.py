@@ -9,8 +9,9 @@ needed: the query reads the topic from its earliest offset.
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +39,16 @@ def ship_package_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules["keyflow"])
 
 
-def seq_cuts(logs: Sequence[DataFrame], parts: int) -> list[float]:
-    """``parts - 1`` cut points splitting the union of the logs' seq values into
-    parts of about equal size."""
+# Largest number of records a published segment (and so a micro-batch) holds.
+ROWS_PER_SEGMENT = 20_000_000
+
+
+def seq_cuts(logs: Sequence[DataFrame], parts: int, rows_per_segment: int = ROWS_PER_SEGMENT) -> list[float]:
+    """Cut points splitting the union of the logs' seq values into at least
+    ``parts`` parts of about equal size, and more when a part would hold over
+    ``rows_per_segment`` rows."""
     seqs = reduce(DataFrame.unionByName, [log.select("seq") for log in logs])
+    parts = max(parts, math.ceil(seqs.count() / rows_per_segment))
     return seqs.approxQuantile("seq", [i / parts for i in range(1, parts)], 0.0001)
 
 
@@ -69,26 +76,22 @@ class LogFeed:
         return part
 
     def publish(self, i: int) -> None:
-        append_log(self.segment(i).coalesce(1), self.path)
+        append_log(self.segment(i), self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The file log as a stream, from its first file."""
         return spark.readStream.schema(self.log.schema).parquet(self.path)
 
 
-def feed_and_process(
-    feeds: Iterable[LogFeed], queries: Sequence[StreamingQuery], segments: Iterable[int]
+def run_once(
+    feeds: Iterable[LogFeed], starters: Sequence[Callable[[], StreamingQuery]], segments: Iterable[int]
 ) -> None:
-    """Publish each segment to every feed, then let each query (in order, so a
-    query that reads another's output runs after it) process all of it."""
+    """Publish the given segments to every feed, then start each query (in order,
+    so a query that reads another's output runs after it) to process everything
+    available and stop."""
     feeds = list(feeds)
     for i in segments:
         for feed in feeds:
             feed.publish(i)
-        for query in queries:
-            query.processAllAvailable()
-
-
-def stop_all(queries: Sequence[StreamingQuery]) -> None:
-    for query in queries:
-        query.stop()
+    for start in starters:
+        start().awaitTermination()

@@ -37,10 +37,9 @@ from keyflow.sources.logs import SCHEMAS, read_log, records
 from keyflow.streaming import state as st
 from keyflow.streaming.feed import (
     LogFeed,
-    feed_and_process,
+    run_once,
     seq_cuts,
     ship_package_by_value,
-    stop_all,
     use_streaming_settings,
 )
 
@@ -83,6 +82,7 @@ def _start_changelog(stream: DataFrame, run: _Run, name: str, mode: str = "updat
             stream.writeStream.outputMode(mode)
             .foreachBatch(_changelog_sink(run.path(name)))
             .option("checkpointLocation", run.checkpoint(name))
+            .trigger(availableNow=True)
             .start()
         )
 
@@ -96,6 +96,7 @@ def _start_append(stream: DataFrame, run: _Run, name: str) -> Callable[[], Strea
             .format("parquet")
             .option("path", run.path(name))
             .option("checkpointLocation", run.checkpoint(name))
+            .trigger(availableNow=True)
             .start()
         )
 
@@ -105,22 +106,18 @@ def _start_append(stream: DataFrame, run: _Run, name: str) -> Callable[[], Strea
 def _run_split(
     feeds: list[LogFeed], starters: list[Callable[[], StreamingQuery]], stop_after: int | None = None
 ) -> None:
-    """Run the queries over every segment. With ``stop_after``, the queries are
-    stopped after that many segments and started again on their checkpoints for
-    the rest, as after a planned restart."""
+    """Publish the log segment by segment and, after each, run every query over what
+    is available, from its checkpoint. Each run lists the log only after the segment
+    is fully written, so a micro-batch never sees half a segment. With
+    ``stop_after``, the first run sees that many segments and the second, started on
+    the same checkpoints, the rest: a stop and resume at that point."""
     total = feeds[0].segments
-    first = total if stop_after is None else stop_after
-    queries = [start() for start in starters]
-    try:
-        feed_and_process(feeds, queries, range(first))
-    finally:
-        stop_all(queries)
-    if first < total:
-        queries = [start() for start in starters]
-        try:
-            feed_and_process(feeds, queries, range(first, total))
-        finally:
-            stop_all(queries)
+    if stop_after is None:
+        rounds = [range(i, i + 1) for i in range(total)]
+    else:
+        rounds = [range(stop_after), range(stop_after, total)]
+    for segments in rounds:
+        run_once(feeds, starters, segments)
 
 
 def _feed(run: _Run, name: str, parts: int = SEGMENTS, cuts=None) -> LogFeed:
@@ -254,20 +251,16 @@ def account_balances_exactly_once(
     def start() -> StreamingQuery:
         return (
             encoded.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", run.checkpoint("balances")).start()
+            .option("checkpointLocation", run.checkpoint("balances"))
+            .trigger(availableNow=True).start()
         )
 
-    query = start()
-    try:
-        for i in range(feed.segments):
-            feed.publish(i)
-            try:
-                query.processAllAvailable()
-            except StreamingQueryException:
-                query = start()
-                query.processAllAvailable()
-    finally:
-        query.stop()
+    for i in range(feed.segments):
+        feed.publish(i)
+        try:
+            start().awaitTermination()
+        except StreamingQueryException:
+            start().awaitTermination()
     last = latest_per_key(read_changelog(spark, out), ["account"], ["batch_id"])
     return last.select("account", *decode_balance_value(F.col("value")))
 
@@ -436,7 +429,8 @@ def _streaming_enrichment(spark: SparkSession, tables_dir: str, job: str, stop_a
     def start() -> StreamingQuery:
         return (
             enriched.writeStream.outputMode("append").foreachBatch(write_both)
-            .option("checkpointLocation", run.checkpoint("enrichment")).start()
+            .option("checkpointLocation", run.checkpoint("enrichment"))
+            .trigger(availableNow=True).start()
         )
 
     _run_split([feed], [start], stop_after)
