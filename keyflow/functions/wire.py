@@ -41,7 +41,12 @@ def parse_json_lenient(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def is_json_object(v: Column) -> Column:
+def is_json_object(v: Column, text: Column | None = None) -> Column:
+    """Whether a parsed JSON value is an object. Given the source text, a value that
+    parsed and whose text opens with '{' is one, which avoids building a map of
+    every field."""
+    if text is not None:
+        return v.isNotNull() & text.rlike(r"^[ \t\n\r]*\{")
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 

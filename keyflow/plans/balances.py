@@ -56,7 +56,7 @@ def decode(txns: DataFrame) -> DataFrame:
     v = F.col("__v")
     fields = parsed.select(
         "*",
-        is_json_object(v).alias("__obj"),
+        is_json_object(v, F.col("value")).alias("__obj"),
         json_field(v, "amount").alias("__amount"),
         json_text(json_field(v, "time")).alias("__time"),
         json_text(json_field(v, "name")).alias("name"),

@@ -27,7 +27,7 @@ from pyspark.errors import StreamingQueryException
 from keyflow.functions.enrich import format_enriched
 from keyflow.functions.text import tokenize
 from keyflow.functions.wire import bytes_to_long, floor_at_epoch, long_to_bytes, to_utf8
-from keyflow.plans.balances import DECODED_COLUMNS, balance_json, decode, decode_balance_value
+from keyflow.plans.balances import balance_json, decode, decode_balance_value
 from keyflow.plans.enrichment import purchases_of
 from keyflow.plans.preferences import choices_of
 from keyflow.plans.profiles import profiles_of
@@ -195,8 +195,11 @@ def stream_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- balances -----------------------------------------------------------------------
 
 def _balance_changes(txns: DataFrame) -> DataFrame:
-    decoded = decode(txns)
-    valid = decoded.dropDuplicates(["producer_id", "producer_seq"]).where(F.col("reason").isNull())
+    # Every copy of a send carries the same key and value, so which copy the
+    # de-duplication keeps does not change a balance. Decoding after its shuffle
+    # runs in parallel, once per send.
+    sent = txns.dropDuplicates(["producer_id", "producer_seq"])
+    valid = decode(sent).where(F.col("reason").isNull())
     return valid.groupBy("account").agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.sum("amount").cast("long").alias("balance"),
@@ -205,8 +208,8 @@ def _balance_changes(txns: DataFrame) -> DataFrame:
 
 
 def _quarantine(txns: DataFrame) -> DataFrame:
-    bad = decode(txns).where(F.col("reason").isNotNull())
-    return bad.dropDuplicates(["seq"]).select("seq", "key", "value", "reason")
+    bad = decode(txns.dropDuplicates(["seq"])).where(F.col("reason").isNotNull())
+    return bad.select("seq", "key", "value", "reason")
 
 
 def account_balances_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,35 +290,23 @@ def dedupe_transactions_streaming(spark: SparkSession, tables_dir: str) -> DataF
 def running_balances_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One balance update per transaction, not per batch, while the log streams in.
 
-    Stage 1 keeps the first send of every identity and appends it to an intermediate
-    log; stage 2 reads that log as a stream and keeps each account's count, balance
-    and latest time in state, emitting the state after every transaction.
+    Stage 1 keeps the first send of every identity and appends the raw record to an
+    intermediate log; stage 2 reads that log as a stream, decodes it in parallel and
+    keeps each account's count, balance and latest time in state, emitting the state
+    after every transaction.
     """
     from pyspark.sql import types as T
 
     run = _prepare(spark, tables_dir, "running_balances_streaming")
     feed = _feed(run, "txn_log")
-    narrow = decode(feed.stream(spark)).select(
-        *DECODED_COLUMNS, F.unix_millis(F.col("txn_time")).alias("txn_ms"), "reason"
-    ).drop("txn_time")
-    sends_schema = T.StructType(
-        [
-            T.StructField("seq", T.LongType()),
-            T.StructField("account", T.StringType()),
-            T.StructField("amount", T.LongType()),
-            T.StructField("producer_id", T.LongType()),
-            T.StructField("producer_seq", T.LongType()),
-            T.StructField("txn_ms", T.LongType()),
-            T.StructField("reason", T.StringType()),
-        ]
-    )
-    sends = _first_sends(narrow, sends_schema.fieldNames(), sends_schema)
+    raw = T.StructType([f for f in SCHEMAS["txn_log"].fields if f.name != "ts"])
+    sends = _first_sends(feed.stream(spark), raw.fieldNames(), raw)
     stage1 = _start_append(sends, run, "sends")
     _make_dirs(spark, run.path("sends"))
-    sends_log = spark.readStream.schema(sends_schema).parquet(run.path("sends"))
+    sends_log = spark.readStream.schema(raw).parquet(run.path("sends"))
+    decoded = decode(sends_log).where(F.col("reason").isNull())
     updates = (
-        sends_log.where(F.col("reason").isNull())
-        .select("seq", "account", "amount", "txn_ms")
+        decoded.select("seq", "account", "amount", F.unix_millis(F.col("txn_time")).alias("txn_ms"))
         .groupBy("account")
         .applyInPandasWithState(
             st.balance_updates, st.BALANCE_UPDATE_SCHEMA, st.BALANCE_STATE, "append", GroupStateTimeout.NoTimeout
