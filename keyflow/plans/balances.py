@@ -410,9 +410,9 @@ def generate_transactions(
     return write_keyed_log(generated, f"{run_folder(spark, 'generate_transactions')}/log")
 
 
-# --- reference SQL (DuckDB over the raw logs, registered as views) ----------------------
+# --- SQL stating the result (DuckDB over the raw logs, registered as views) ----------------------
 
-# Decoding of a transaction record, shared by the reference queries below.
+# Decoding of a transaction record, shared by the SQL below.
 _DECODED_SQL = r"""
 decoded AS (
   SELECT seq, key, value, producer_id, producer_seq,

@@ -160,7 +160,7 @@ def preference_count_update_log(
     )
 
 
-# --- reference SQL (DuckDB over the raw logs, registered as views) ----------------------
+# --- SQL stating the result (DuckDB over the raw logs, registered as views) ----------------------
 
 _CHOICES_SQL = r"""
 lines AS (SELECT DISTINCT seq, value FROM choice_log),

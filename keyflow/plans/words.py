@@ -209,7 +209,7 @@ def line_log_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB over the raw logs, registered as views) ----------------------
+# --- SQL stating the result (DuckDB over the raw logs, registered as views) ----------------------
 
 WORD_COUNT_SQL = r"""
 WITH lines AS (SELECT DISTINCT seq, value FROM line_log WHERE value IS NOT NULL)
