@@ -28,8 +28,8 @@ def shared_root(spark: SparkSession) -> str:
     """Folder visible to every executor, taken from ``spark.checkpoint.dir``.
 
     On a cluster the setting must name shared storage (HDFS, object store). Only a
-    local-mode session without the setting gets a fresh folder of its own, which is
-    then registered as the session's checkpoint folder.
+    local-mode session without the setting gets a fresh folder of its own. The folder
+    is also registered for ``DataFrame.checkpoint()`` when the context has none.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -40,6 +40,8 @@ def shared_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
             )
         root = tempfile.mkdtemp(prefix="keyflow-")
+    if not spark.sparkContext.getCheckpointDir():
+        # DataFrame.checkpoint() writes below the context's folder; use the shared one.
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
