@@ -358,6 +358,28 @@ def changelog_balances(changes: DataFrame) -> DataFrame:
     return last.select(F.col("key").alias("account"), *decode_balance_value(F.col("value")))
 
 
+def producer_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each producer retried its sends, and how far apart the copies came.
+
+    One row per producer: sends (distinct producer_seq), records (distinct seq, so a
+    repeated delivery counts once), retried_sends (sends delivered under more than one
+    seq) and max_retry_gap (the largest seq distance between the first and last copy
+    of one send, 0 when nothing was retried). Two partial aggregations; no key has to
+    fit in one task.
+    """
+    apply_job_settings(spark)
+    copies = _txn_log(spark, tables_dir).select("producer_id", "producer_seq", "seq").distinct()
+    per_send = copies.groupBy("producer_id", "producer_seq").agg(
+        F.count(F.lit(1)).alias("copies"), (F.max("seq") - F.min("seq")).alias("gap")
+    )
+    return per_send.groupBy("producer_id").agg(
+        F.count(F.lit(1)).alias("sends"),
+        F.sum("copies").cast("long").alias("records"),
+        F.sum((F.col("copies") > 1).cast("long")).alias("retried_sends"),
+        F.max("gap").alias("max_retry_gap"),
+    )
+
+
 def generate_transactions(
     spark: SparkSession,
     tables_dir: str,
@@ -458,3 +480,12 @@ SELECT key AS account, count(*) AS txn_count, CAST(sum(amount) AS BIGINT) AS bal
        greatest(max(txn_time), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS last_time
 FROM sends WHERE reason IS NULL GROUP BY key"""
 )
+
+PRODUCER_RETRY_REPORT_SQL = r"""
+SELECT producer_id, count(*) AS sends, CAST(sum(copies) AS BIGINT) AS records,
+       CAST(sum(CASE WHEN copies > 1 THEN 1 ELSE 0 END) AS BIGINT) AS retried_sends,
+       max(gap) AS max_retry_gap
+FROM (SELECT producer_id, producer_seq, count(*) AS copies, max(seq) - min(seq) AS gap
+      FROM (SELECT DISTINCT producer_id, producer_seq, seq FROM txn_log)
+      GROUP BY producer_id, producer_seq)
+GROUP BY producer_id"""

@@ -136,3 +136,9 @@ def test_generated_transactions(spark, fx):
     assert sorted(map(str, rows)) == sorted(map(str, again))
     zero = next(r for r in rows if r["seq"] == 0)
     assert json.loads(zero["value"])["time"] == "2026-03-02T00:00:00Z"
+
+
+def test_producer_retry_report(spark, fx):
+    rows = {r["producer_id"]: (r["sends"], r["records"], r["retried_sends"], r["max_retry_gap"])
+            for r in as_dicts(balances.producer_retry_report(spark, fx))}
+    assert rows == {1: (6, 7, 1, 4), 2: (10, 10, 0, 0), 3: (3, 3, 0, 0)}
