@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import sys
+from contextlib import contextmanager
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
@@ -31,6 +32,19 @@ def use_streaming_settings(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start streaming queries with ``n`` state partitions (default: the cluster's
+    parallelism). A query keeps the number it first started with in its checkpoint,
+    so the session's own shuffle setting is restored afterwards."""
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def ship_package_by_value() -> None:
     """Let Python workers run this package's state functions without having the
     package installed: functions of ``keyflow`` are pickled by value."""

@@ -40,6 +40,7 @@ from keyflow.streaming.feed import (
     run_once,
     seq_cuts,
     ship_package_by_value,
+    state_partitions,
     use_streaming_settings,
 )
 
@@ -116,8 +117,10 @@ def _run_split(
         rounds = [range(i, i + 1) for i in range(total)]
     else:
         rounds = [range(stop_after), range(stop_after, total)]
-    for segments in rounds:
-        run_once(feeds, starters, segments)
+    spark = feeds[0].log.sparkSession
+    with state_partitions(spark):
+        for segments in rounds:
+            run_once(feeds, starters, segments)
 
 
 def _feed(run: _Run, name: str, parts: int = SEGMENTS, cuts=None) -> LogFeed:
@@ -258,12 +261,13 @@ def account_balances_exactly_once(
             .trigger(availableNow=True).start()
         )
 
-    for i in range(feed.segments):
-        feed.publish(i)
-        try:
-            start().awaitTermination()
-        except StreamingQueryException:
-            start().awaitTermination()
+    with state_partitions(spark):
+        for i in range(feed.segments):
+            feed.publish(i)
+            try:
+                start().awaitTermination()
+            except StreamingQueryException:
+                start().awaitTermination()
     last = latest_per_key(read_changelog(spark, out), ["account"], ["batch_id"])
     return last.select("account", *decode_balance_value(F.col("value")))
 
