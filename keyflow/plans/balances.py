@@ -358,6 +358,22 @@ def changelog_balances(changes: DataFrame) -> DataFrame:
     return last.select(F.col("key").alias("account"), *decode_balance_value(F.col("value")))
 
 
+def balances_as_of(spark: SparkSession, tables_dir: str, as_of: int | None = None) -> DataFrame:
+    """Each account's count, balance and latest time as they stood just after log
+    position ``as_of`` (default: the median seq).
+
+    The cut is a filter on the raw log, so it reaches the Parquet scan. A retry
+    never comes before its first copy, so cutting before the de-duplication counts
+    each send from its first arrival, as the whole-log balances do.
+    """
+    apply_job_settings(spark)
+    log = _txn_log(spark, tables_dir)
+    if as_of is None:
+        as_of = log.agg(F.percentile_approx("seq", 0.5, 10000)).first()[0]
+    cut = log.where(F.col("seq") <= F.lit(as_of))
+    return balances_of(transactions(cut)).withColumn("as_of_seq", F.lit(as_of).cast("long"))
+
+
 def producer_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each producer retried its sends, and how far apart the copies came.
 

@@ -142,3 +142,11 @@ def test_producer_retry_report(spark, fx):
     rows = {r["producer_id"]: (r["sends"], r["records"], r["retried_sends"], r["max_retry_gap"])
             for r in as_dicts(balances.producer_retry_report(spark, fx))}
     assert rows == {1: (6, 7, 1, 4), 2: (10, 10, 0, 0), 3: (3, 3, 0, 0)}
+
+
+def test_balances_as_of(spark, fx):
+    at_three = _final(balances.balances_as_of(spark, fx, as_of=3).collect())
+    assert at_three == {"ann": (3, 114, T(2024, 1, 1, 0, 0, 1, 500000)), "ben": (1, 0, T(2024, 1, 1, 0, 0, 2))}
+    assert _final(balances.balances_as_of(spark, fx, as_of=2).collect())["ann"] == (
+        2, 109, T(2024, 1, 1, 0, 0, 1, 500000))
+    assert _final(balances.balances_as_of(spark, fx, as_of=10**9).collect()) == EXPECTED
