@@ -57,7 +57,7 @@ def write_batch(df: DataFrame, log_path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(log_path, batch_id))
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -65,7 +65,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def completed_batches(spark: SparkSession, log_path: str) -> list[tuple[int, str]]:
     """The batches of a changelog whose write committed, as (batch_id, path)."""
-    fs, root = _hadoop_fs(spark, log_path)
+    fs, root = hadoop_fs(spark, log_path)
     if not fs.exists(root):
         return []
     done = []

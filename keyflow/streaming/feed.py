@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyflow.sources.file_log import _hadoop_fs, append_log
+from keyflow.sources.file_log import append_log, hadoop_fs
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -73,7 +73,7 @@ class LogFeed:
         self.log = log
         self.path = path
         self.bounds = [None, *cuts, None]
-        fs, hpath = _hadoop_fs(log.sparkSession, path)
+        fs, hpath = hadoop_fs(log.sparkSession, path)
         fs.mkdirs(hpath)
 
     @property

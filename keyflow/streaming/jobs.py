@@ -20,6 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.errors import StreamingQueryException
@@ -32,7 +33,7 @@ from keyflow.plans.enrichment import purchases_of
 from keyflow.plans.preferences import choices_of
 from keyflow.plans.profiles import profiles_of
 from keyflow.session import apply_job_settings, run_folder
-from keyflow.sources.file_log import latest_per_key, read_changelog, save_table, write_batch
+from keyflow.sources.file_log import hadoop_fs, latest_per_key, read_changelog, save_table, write_batch
 from keyflow.sources.logs import SCHEMAS, read_log, records
 from keyflow.streaming import state as st
 from keyflow.streaming.feed import (
@@ -56,11 +57,12 @@ BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 class _Run:
     """Folders of one run of a streaming job."""
 
-    def __init__(self, spark: SparkSession, job: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, job: str):
         apply_job_settings(spark)
         use_streaming_settings(spark)
         ship_package_by_value()
         self.spark = spark
+        self.tables_dir = tables_dir
         self.folder = run_folder(spark, job)
 
     def path(self, name: str) -> str:
@@ -131,9 +133,7 @@ def _feed(run: _Run, name: str, parts: int = SEGMENTS, cuts=None) -> LogFeed:
 
 
 def _prepare(spark: SparkSession, tables_dir: str, job: str) -> _Run:
-    run = _Run(spark, job)
-    run.tables_dir = tables_dir
-    return run
+    return _Run(spark, tables_dir, job)
 
 
 # --- word counts ------------------------------------------------------------------
@@ -299,8 +299,6 @@ def running_balances_streaming(spark: SparkSession, tables_dir: str) -> DataFram
     keeps each account's count, balance and latest time in state, emitting the state
     after every transaction.
     """
-    from pyspark.sql import types as T
-
     run = _prepare(spark, tables_dir, "running_balances_streaming")
     feed = _feed(run, "txn_log")
     raw = T.StructType([f for f in SCHEMAS["txn_log"].fields if f.name != "ts"])
@@ -326,9 +324,7 @@ def running_balances_streaming(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _make_dirs(spark: SparkSession, path: str) -> None:
-    from keyflow.sources.file_log import _hadoop_fs
-
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     fs.mkdirs(hpath)
 
 
