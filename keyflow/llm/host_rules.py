@@ -11,8 +11,7 @@ the row, so no text or window is shuffled.
 
 Defined results for odd rows: a null, empty or blank text has no words and fails; null
 hosts are judged as one host; repeated rows count as often as they occur; an empty table
-gives no rows; with a single host, or hosts that all fail alike, the prior has the
-weight of ``PRIOR_DOCUMENTS`` documents.
+gives no rows; a single host shrinks to its own rate.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.llm.shrinkage import beta_prior
 from keyflow.llm.tables import read_table, store, word_array
 
 SYMBOLS = "#*$%&|<>"
@@ -32,8 +32,6 @@ MAX_SYMBOLS_PER_WORD = 0.5
 MAX_DUPLICATE_LINE_SHARE = 0.5
 # Above this rate most of a host's documents fail.
 DEFAULT_MAX_HOST_RATE = 0.5
-PRIOR_DOCUMENTS = 10.0
-MAX_PRIOR_DOCUMENTS = 1000.0
 
 
 def let(value: Column, use) -> Column:
@@ -111,31 +109,15 @@ def measure(docs: DataFrame, host: str) -> DataFrame:
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
-    """Shrunken failure rate per host: ``host, documents, failures, host_rate``.
-
-    The prior's mean is the overall rate. Its weight follows from how far host rates
-    scatter beyond what their sizes explain.
-    """
+    """Shrunken failure rate per host: ``host, documents, failures, host_rate``."""
     hosts = store(
         measured.groupBy("host").agg(
             F.count(F.lit(1)).alias("documents"), F.sum(F.col("failed").cast("long")).alias("failures")
         ),
         "host_rules",
     )
-    total = hosts.agg(F.sum("documents").alias("n"), F.sum("failures").alias("f"), F.count(F.lit(1)).alias("k")).first()
-    mean = (total["f"] or 0) / (total["n"] or 1)
-    spread = hosts.agg(
-        F.sum(F.col("documents") * F.pow(F.col("failures") / F.col("documents") - mean, 2)).alias("between"),
-        F.sum(F.pow("documents", 2)).alias("squares"),
-    ).first()
-    weight = PRIOR_DOCUMENTS
-    if total["k"] > 1 and 0 < mean < 1:
-        noise = mean * (1 - mean)
-        scale = total["n"] - spread["squares"] / total["n"]
-        variance = (spread["between"] - (total["k"] - 1) * noise) / scale
-        weight = min(max(noise / variance - 1, 1.0), MAX_PRIOR_DOCUMENTS) if variance > 0 else MAX_PRIOR_DOCUMENTS
-    rate = (F.col("failures") + weight * mean) / (F.col("documents") + weight)
-    return hosts.withColumn("host_rate", rate)
+    mean, weight = beta_prior(hosts, "documents", "failures")
+    return hosts.withColumn("host_rate", (F.col("failures") + weight * mean) / (F.col("documents") + weight))
 
 
 def judge(docs: DataFrame, host: str = "source", max_host_rate: float = DEFAULT_MAX_HOST_RATE) -> DataFrame:
