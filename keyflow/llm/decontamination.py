@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 from keyflow.llm.tables import read_table, store
 
 DEFAULT_WINDOW = 10
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 1 << 20
+ROW_GROUP_BYTES = 8 << 20
 BLOCK_WORDS = 1_000_000
 DOCUMENT_GAP = 64  # unused positions between documents, so that no match spans two
 MAX_SLOP = 31
@@ -103,7 +104,7 @@ def build_index(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist([_invert(segment, ids, texts)], schema)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return store(rows.mapInArrow(scan, INDEX_SCHEMA), "decontamination")
+    return store(rows.mapInArrow(scan, INDEX_SCHEMA), "decontamination", ROW_GROUP_BYTES)
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -17,13 +17,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def store(df: DataFrame, job: str) -> DataFrame:
+def store(df: DataFrame, job: str, row_group_bytes: int | None = None) -> DataFrame:
     """Write ``df`` to a new folder on shared storage and read it back.
 
     Later steps then start from files that outlive a lost executor, and the planner
     knows the table's real size, so it broadcasts a side only below its threshold.
+    ``row_group_bytes`` bounds what a reader of very wide rows holds at once.
     """
-    return save_table(df, f"{run_folder(df.sparkSession, job)}/table")
+    path = f"{run_folder(df.sparkSession, job)}/table"
+    if row_group_bytes is None:
+        return save_table(df, path)
+    df.write.option("parquet.block.size", row_group_bytes).parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def word_array(text: Column) -> Column:
