@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import read_table, store
+from keyflow.llm.tables import read_table, store, without
 
 DEFAULT_WINDOW = 10
 SEGMENT_BYTES = 1 << 20
@@ -289,8 +289,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = DEFAULT_WINDO
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` in which no window of an item occurs."""
-    hit = contamination(docs, items, **options).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, contamination(docs, items, **options).where("n_hit > 0"), "decontamination")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import read_table, store
+from keyflow.llm.tables import read_table, store, without
 
 UNDETERMINED = "und"
 MAX_LETTERS = 32
@@ -232,7 +232,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 def drop_undetermined(docs: DataFrame, model: Model, min_score: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose language is found with at least ``min_score``."""
     rejected = identify(docs, model).where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score))
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, rejected, "language_id")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

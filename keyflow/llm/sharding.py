@@ -64,7 +64,7 @@ def _number(c: Column, kind: str) -> Column:
     return F.coalesce(F.nanvl(value, F.lit(0.0)), F.lit(0.0))
 
 
-def points(docs: DataFrame, dimensions: list[str], shards: int, id_column: str = "doc_id") -> DataFrame:
+def points(docs: DataFrame, dimensions: list[str], shards: int, id_column: str) -> DataFrame:
     """One narrow row per document: size, text hash, piece and a number per dimension.
     Copies of a text share the smallest value of each dimension."""
     kinds = dict(docs.dtypes)
@@ -212,6 +212,7 @@ def shard_documents(
     dimensions: list[str],
     shards: int = DEFAULT_SHARDS,
     target_bytes: int | None = None,
+    id_column: str = "doc_id",
 ) -> DataFrame:
     """Shard and slot of every document: ``doc_id, size, text_crc32, shard, slot``.
 
@@ -220,7 +221,7 @@ def shard_documents(
     if target_bytes:
         total = docs.agg(F.sum(document_size(F.col("text")))).first()[0] or 0
         shards = max(1, math.ceil(total / target_bytes))
-    table = points(docs, dimensions, shards)
+    table = points(docs, dimensions, shards, id_column)
     placed = grow_tree(table, len(dimensions), shards).select("__id", "__size", "__crc", "shard")
     return number_rows(placed, "shard", "__id", table.count(), shards).select(
         F.col("__id").alias("doc_id"), F.col("__size").alias("size"),
@@ -228,6 +229,16 @@ def shard_documents(
     )
 
 
+def into_shards(docs: DataFrame, dimensions: list[str], **options) -> DataFrame:
+    """The rows of ``docs`` with their ``shard`` and ``slot``. Rows are told apart by a
+    stored number, so repeated documents each get a slot of their own."""
+    rows = store(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("__row"), F.monotonically_increasing_id().alias("__key")), "sharding")
+    flat = rows.select("__key", "__row.text", *[F.col(f"__row.{c}").alias(c) for c in dimensions])
+    placed = shard_documents(flat, dimensions, id_column="__key", **options).select(F.col("doc_id").alias("__key"), "shard", "slot")
+    kept = [F.col(f"__row.{c}").alias(c) for c in docs.columns if c not in ("shard", "slot")]
+    return rows.join(placed, "__key").select(*kept, "shard", "slot")
+
+
 def shards_by_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 24 shards of near equal bytes, clustered by source, language
     and length."""

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import connected_components
-from keyflow.llm.tables import read_table, store
+from keyflow.llm.tables import read_table, store, without
 
 DEFAULT_SHINGLE_WORDS = 3
 DEFAULT_MAX_BITS = 2
@@ -166,8 +166,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` without those whose group has a document of smaller id.
     Rows that share an id are one document: they stay or go together."""
-    extra = near_duplicate_groups(docs, **options).where("component_id <> doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, near_duplicate_groups(docs, **options).where("component_id <> doc_id"), "simhash")
 
 
 def near_duplicates_by_simhash(spark: SparkSession, tables_dir: str) -> DataFrame:

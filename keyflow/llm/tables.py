@@ -31,6 +31,16 @@ def store(df: DataFrame, job: str, row_group_bytes: int | None = None) -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
+def without(docs: DataFrame, rejected: DataFrame, job: str) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not among the ``rejected`` ones.
+
+    The ids are stored first: if they are few, the planner sends them to where the texts
+    are, and no text is shuffled.
+    """
+    ids = store(rejected.select(F.col("doc_id").alias("__rejected")).distinct(), job)
+    return docs.join(ids, docs["doc_id"] == ids["__rejected"], "left_anti")
+
+
 def word_array(text: Column) -> Column:
     """The words of a text (runs without ASCII white space); null has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
