@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted transaction time text: YYYY-MM-DDThh:mm, optionally :ss with an optional
-# fraction of 1 to 9 digits, then Z.
-INSTANT_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?Z$"
+# Accepted transaction time text: YYYY-MM-DDThh:mm:ss, an optional fraction of 1 to 9
+# digits, then Z and nothing more.
+INSTANT_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
+# Text that holds a number: whole with optional decimals, or any form with an exponent.
+WHOLE_NUMBER = r"^([+-]?\d+)(\.\d*)?\z"
+ANY_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 EPOCH = "1970-01-01 00:00:00"
 
 
@@ -36,18 +39,18 @@ def bytes_to_long(data: Column) -> Column:
 
 # --- JSON ----------------------------------------------------------------------------
 
-def parse_json_lenient(text: Column) -> Column:
-    """Variant of a JSON text, or null when the text is not JSON."""
-    return F.try_parse_json(text)
+def parse_json_object(text: Column) -> Column:
+    """Variant of a text that is one JSON object and nothing else, or null.
 
-
-def is_json_object(v: Column, text: Column | None = None) -> Column:
-    """Whether a parsed JSON value is an object. Given the source text, a value that
-    parsed and whose text opens with '{' is one, which avoids building a map of
-    every field."""
-    if text is not None:
-        return v.isNotNull() & text.rlike(r"^[ \t\n\r]*\{")
-    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+    Spark's parser ignores what follows the first value. The text is therefore parsed
+    as the first of two elements, the second being the text's hash: anything behind the
+    object shifts or hides it. An object that repeats a field is not accepted, as
+    readers disagree on which of its values counts.
+    """
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(pair, "$[1]", "bigint") == mark) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(text.rlike(r"^[ \t\n\r]*\{") & alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def json_field(v: Column, field: str) -> Column:
@@ -70,11 +73,16 @@ def json_as_long(v: Column) -> Column:
 
     An integer stays as is; a decimal, or a string holding a number, is truncated
     toward zero ('12' -> 12, 7.9 and '7.9' -> 7); true -> 1, false -> 0; null,
-    other text and values out of the 64-bit range -> 0.
+    other text and values out of the 64-bit range -> 0. The digits before the point are
+    read as text, so long decimals lose nothing.
     """
-    as_long = F.try_variant_get(v, "$", "bigint")
-    as_double = F.try_variant_get(v, "$", "double")
-    return F.coalesce(as_long, as_double.try_cast("long"), F.lit(0).cast("long"))
+    text = F.trim(F.try_variant_get(v, "$", "string"))
+    number = (
+        F.when(json_type(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("long"))
+        .when(text.rlike(WHOLE_NUMBER), F.regexp_extract(text, WHOLE_NUMBER, 1).try_cast("long"))
+        .when(text.rlike(ANY_NUMBER), text.try_cast("decimal(38,18)").try_cast("long"))
+    )
+    return F.coalesce(number, F.lit(0).cast("long"))
 
 
 # --- Instants ----------------------------------------------------------------------
@@ -86,9 +94,7 @@ def parse_instant(text: Column) -> Column:
     instant (such as February 30th).
     """
     ok_shape = text.rlike(INSTANT_TEXT)
-    # Spark's cast needs seconds before the zone, and is given at most 3 digits.
-    with_seconds = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})Z$", "$1:00Z")
-    cut = F.regexp_replace(with_seconds, r"(\.\d{3})\d+Z$", "$1Z")
+    cut = F.regexp_replace(text, r"(\.\d{3})\d+Z$", "$1Z")
     return F.when(ok_shape, cut.try_cast("timestamp"))
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.operators.ordered import Agg, running
-from keyflow.operators.tables import table_from_log
 
 
 def snapshot_lookup(
@@ -42,7 +41,7 @@ def asof_lookup(
     records: DataFrame,
     changes: DataFrame,
     *,
-    width: int | None,
+    width: int,
     key: str = "key",
     order: str = "seq",
     value: str = "value",
@@ -70,6 +69,3 @@ def asof_lookup(
     )
     return ran.where(F.col("__side") == 1).drop("__rec", "__side")
 
-
-def current_table(changes: DataFrame, key: str = "key", order: str = "seq", value: str = "value") -> DataFrame:
-    return table_from_log(changes, key, order, value)

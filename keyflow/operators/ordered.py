@@ -17,9 +17,6 @@ and joins 1 with 3 on (key, bucket). The aggregates must be associative
 (``sum``, ``count``, ``max``, ``min``); ``max`` over ``struct(seq, value)`` gives
 "the latest value so far", which expresses lag, lead and as-of lookups.
 
-When the whole log fits in one bucket, a plain window is used: every key then has
-at most ``rows_per_bucket`` rows.
-
 Keys must not be null.
 """
 
@@ -50,19 +47,22 @@ class Agg:
 
 
 def bucket_width(
-    log: DataFrame, position: str = "seq", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
-) -> int | None:
-    """Width in ``position`` units of buckets holding about ``rows_per_bucket`` rows,
-    or None when the whole log fits in one bucket.
+    log: DataFrame,
+    position: str = "seq",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows: Column | None = None,
+) -> int:
+    """Width in ``position`` units of buckets holding about ``rows_per_bucket`` rows.
 
     Reads only the ``position`` column of ``log``; pass the raw log, not a derived
-    plan, so that the scan is cheap.
+    plan, so that the scan is cheap. ``rows`` says how many rows a record becomes
+    before the running aggregate (default: one).
     """
-    lo, hi, n = log.agg(F.min(position), F.max(position), F.count(F.lit(1))).first()
-    if not n or n <= rows_per_bucket:
-        return None
-    buckets = math.ceil(n / rows_per_bucket)
-    return max(1, math.ceil((hi - lo + 1) / buckets))
+    size = F.count(F.lit(1)) if rows is None else F.sum(rows)
+    lo, hi, n = log.agg(F.min(position), F.max(position), size).first()
+    if not n:
+        return 1
+    return max(1, math.ceil((hi - lo + 1) / math.ceil(n / rows_per_bucket)))
 
 
 def _aggregate(kind: str, col: Column) -> Column:
@@ -96,7 +96,7 @@ def running(
     order: Sequence[str],
     aggs: Sequence[Agg],
     *,
-    width: int | None,
+    width: int,
     position: str = "seq",
     include_current: bool = True,
     descending: bool = False,
@@ -114,14 +114,6 @@ def running(
     sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     end = Window.currentRow if include_current else -1
 
-    if width is None:
-        w = Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, end)
-        out = df.select("*", *[_aggregate(a.kind, a.column).over(w).alias(a.name) for a in aggs])
-        for a in aggs:
-            if a.kind in ("sum", "count"):
-                out = out.withColumn(a.name, F.coalesce(F.col(a.name), F.lit(0)))
-        return out
-
     bucketed = df.withColumn(_BUCKET, F.floor(F.col(position) / F.lit(width)))
     w_local = (
         Window.partitionBy(*keys, _BUCKET).orderBy(*sort).rowsBetween(Window.unboundedPreceding, end)
@@ -153,7 +145,7 @@ def previous_in_key(
     order: Sequence[str],
     values: Sequence[str],
     *,
-    width: int | None,
+    width: int,
     name: str = "previous",
 ) -> DataFrame:
     """Add ``name``: struct(order..., values...) of the row just before, in the
@@ -171,7 +163,7 @@ def next_in_key(
     order: Sequence[str],
     values: Sequence[str],
     *,
-    width: int | None,
+    width: int,
     name: str = "next",
 ) -> DataFrame:
     """Add ``name``: struct(order..., values...) of the row just after, in the same

@@ -27,7 +27,7 @@ def deleted_keys(log: DataFrame, key: str = "key", order: str = "seq", value: st
 
 
 def regroup_deltas(
-    choices: DataFrame, key: str, group: str, *, width: int | None, order: str = "seq"
+    choices: DataFrame, key: str, group: str, *, width: int, order: str = "seq"
 ) -> DataFrame:
     """Turn updates of a table into count changes of its groups.
 
@@ -46,9 +46,3 @@ def regroup_deltas(
         order, "delta", key, F.col("g").alias(group)
     )
 
-
-def count_groups(deltas: DataFrame, group: str, delta: str = "delta", keep_empty: bool = True) -> DataFrame:
-    """Current number of keys per group: the sum of its deltas. Groups whose keys
-    all moved away keep a row with 0 unless ``keep_empty`` is False."""
-    counts = deltas.groupBy(group).agg(F.sum(delta).cast("long").alias("n"))
-    return counts if keep_empty else counts.where(F.col("n") > 0)

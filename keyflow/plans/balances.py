@@ -15,12 +15,12 @@ from keyflow.functions.generate import random_int, stamp_time
 from keyflow.functions.wire import (
     floor_at_epoch,
     format_instant,
-    is_json_object,
     json_as_long,
     json_field,
     json_text,
     millis,
     parse_instant,
+    parse_json_object,
 )
 from keyflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Agg, bucket_width, running
 from keyflow.session import apply_job_settings, run_folder, shared_root
@@ -52,11 +52,11 @@ def decode(txns: DataFrame) -> DataFrame:
     not_json_object, missing_amount, missing_time, bad_time. The JSON text is parsed
     once per row.
     """
-    parsed = txns.withColumn("__v", F.try_parse_json(F.col("value")))
+    parsed = txns.withColumn("__v", parse_json_object(F.col("value")))
     v = F.col("__v")
     fields = parsed.select(
         "*",
-        is_json_object(v, F.col("value")).alias("__obj"),
+        v.isNotNull().alias("__obj"),
         json_field(v, "amount").alias("__amount"),
         json_text(json_field(v, "time")).alias("__time"),
         json_text(json_field(v, "name")).alias("name"),
@@ -89,16 +89,18 @@ def first_send(txns: DataFrame) -> DataFrame:
 
 
 def sends(txn_log: DataFrame) -> DataFrame:
-    """Every sent transaction once, decoded, with its ``reason`` (null when valid).
+    """Every sent transaction once, decoded, with its ``reason`` (null when valid) and,
+    if invalid, the raw ``value``, so that it can be inspected and replayed.
 
     The identity shuffle comes first: decoding then runs in parallel after it, once
     per transaction rather than once per copy."""
-    return decode(first_send(txn_log)).select(*DECODED_COLUMNS, "name", "reason")
+    raw = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return decode(first_send(txn_log)).select(*DECODED_COLUMNS, "name", "reason", raw)
 
 
 def transactions(txn_log: DataFrame) -> DataFrame:
     """Valid, decoded, de-duplicated transactions: the input of every balance."""
-    return sends(txn_log).where(F.col("reason").isNull()).drop("reason")
+    return sends(txn_log).where(F.col("reason").isNull()).drop("reason", "value")
 
 
 def balances_of(txns: DataFrame) -> DataFrame:
@@ -134,7 +136,7 @@ def decode_balance_value(value: Column) -> list[Column]:
     ]
 
 
-def running_of(txns: DataFrame, width: int | None) -> DataFrame:
+def running_of(txns: DataFrame, width: int) -> DataFrame:
     """Each account's state after every transaction, in seq order."""
     ran = running(
         txns,
@@ -154,7 +156,7 @@ def running_of(txns: DataFrame, width: int | None) -> DataFrame:
     )
 
 
-def late_of(txns: DataFrame, width: int | None) -> DataFrame:
+def late_of(txns: DataFrame, width: int) -> DataFrame:
     """Transactions dated before the latest earlier-arrived one of their account."""
     ran = running(
         txns, ["account"], ["seq"], [Agg("prior_time", "max", F.col("txn_time"))],
@@ -178,6 +180,29 @@ def merge_balances(base: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def merge_transactions(spark: SparkSession, folder: str, batch_id: int, batch: DataFrame) -> None:
+    """Merge a numbered batch of raw transactions into the balance table in ``folder``.
+
+    A retry may fall in a later batch than its first copy, so the identities counted are
+    kept as well: one folder per batch, written before the balances. A batch looks up
+    the folders below its own number only. After a crash between the two writes the
+    batch is thus merged again as if for the first time; once its balances are stored,
+    merging it again changes nothing.
+    """
+    balances = VersionedTable(spark, f"{folder}/balances")
+    current = balances.current_version()
+    if current is not None and batch_id <= current:
+        return
+    sent = sends(batch)
+    identities = f"{folder}/sends"
+    if completed_batches(spark, identities):
+        known = read_changelog(spark, identities).where(F.col("batch_id") < batch_id)
+        sent = sent.join(known, ["producer_id", "producer_seq"], "left_anti")
+    write_batch(sent.select("producer_id", "producer_seq"), identities, batch_id)
+    added = balances_of(sent.where(F.col("reason").isNull()))
+    balances.merge(batch_id, lambda base: added if base is None else merge_balances(base, added))
+
+
 # --- jobs ----------------------------------------------------------------------------
 
 def _txn_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,7 +244,10 @@ def account_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_job_settings(spark)
     folder = run_folder(spark, "account_balances")
     decoded = save_table(sends(_txn_log(spark, tables_dir)), f"{folder}/sends")
-    save_table(decoded.where(F.col("reason").isNotNull()), f"{folder}/quarantine")
+    save_table(
+        decoded.where(F.col("reason").isNotNull()).select("seq", F.col("account").alias("key"), "value", "reason"),
+        f"{folder}/quarantine",
+    )
     valid = decoded.where(F.col("reason").isNull())
     return save_table(balances_of(valid), f"{folder}/balances")
 
@@ -292,34 +320,17 @@ def name_key_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def balances_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a stored balance table current by merging each new batch into it.
 
-    The log is cut at its median seq into batches 1 and 2. Alongside the balances
-    the job stores the identities already counted, so a retry whose copies fall in
-    different batches counts once. Merging batch 2 again is a no-op.
+    The log is cut at its median seq into batches 1 and 2; merging batch 2 again is a
+    no-op.
     """
     apply_job_settings(spark)
     folder = run_folder(spark, "balances_upsert")
     log = _txn_log(spark, tables_dir)
     cut = log.agg(F.percentile_approx("seq", 0.5, 10000)).first()[0]
-    balances = VersionedTable(spark, f"{folder}/balances")
-    seen = VersionedTable(spark, f"{folder}/seen_sends")
-
-    first = sends(log.where(F.col("seq") <= cut))
-    seen.create(first.select("producer_id", "producer_seq"), batch_id=1)
-    balances.create(balances_of(first.where(F.col("reason").isNull())), batch_id=1)
-
-    def merge_batch(batch_id: int, batch: DataFrame) -> None:
-        if balances.current_version() is not None and batch_id <= balances.current_version():
-            return
-        known = seen.read()
-        fresh = sends(batch).join(known, ["producer_id", "producer_seq"], "left_anti")
-        fresh_balances = balances_of(fresh.where(F.col("reason").isNull()))
-        balances.merge(batch_id, lambda base: merge_balances(base, fresh_balances))
-        seen.merge(batch_id, lambda base: base.unionByName(fresh.select("producer_id", "producer_seq")))
-
-    second = log.where(F.col("seq") > cut)
-    merge_batch(2, second)
-    merge_batch(2, second)
-    return balances.read()
+    for batch_id, batch in ((1, log.where(F.col("seq") <= cut)), (2, log.where(F.col("seq") > cut))):
+        merge_transactions(spark, folder, batch_id, batch)
+    merge_transactions(spark, folder, 2, log.where(F.col("seq") > cut))
+    return VersionedTable(spark, f"{folder}/balances").read()
 
 
 def balances_from_changelog(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
@@ -462,9 +473,8 @@ fields AS (
   FROM decoded),
 typed AS (
   SELECT *,
-    CASE WHEN regexp_matches(time_text, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?Z$')
-         THEN TRY_CAST(regexp_replace(regexp_replace(time_text, '^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})Z$', '\1:00Z'),
-                                      '(\.\d{3})\d+Z$', '\1Z') AS TIMESTAMPTZ) END AS txn_time,
+    CASE WHEN regexp_full_match(time_text, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z')
+         THEN TRY_CAST(regexp_replace(time_text, '(\.\d{3})\d+Z$', '\1Z') AS TIMESTAMPTZ) END AS txn_time,
     CASE json_type(amount_json)
       WHEN 'BIGINT' THEN CAST(json_extract_string(amount_json, '$') AS BIGINT)
       WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(amount_json, '$') AS BIGINT)

@@ -62,12 +62,12 @@ def counts_of(choices: DataFrame, keep_empty: bool = True) -> DataFrame:
     return chosen.join(current, "colour", "left").select("colour", F.coalesce("n", F.lit(0)).alias("n"))
 
 
-def deltas_of(choices: DataFrame, width: int | None) -> DataFrame:
+def deltas_of(choices: DataFrame, width: int) -> DataFrame:
     """(seq, delta, user, colour): +1 for a choice, -1 for the colour it replaces."""
     return regroup_deltas(choices, "user", "colour", width=width)
 
 
-def running_counts_of(deltas: DataFrame, width: int | None) -> DataFrame:
+def running_counts_of(deltas: DataFrame, width: int) -> DataFrame:
     """A colour's count after every change; within one seq the -1 comes first."""
     ran = running(deltas, ["colour"], ["seq", "delta"], [Agg("n", "sum", F.col("delta"))], width=width)
     return ran.select("seq", "delta", "colour", F.col("n").cast("long").alias("n"))
@@ -129,6 +129,13 @@ def current_colour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts_of(choices_of(_lines(spark, tables_dir)), keep_empty=False)
 
 
+def _running_counts(log: DataFrame, path: str, rows_per_bucket: int) -> DataFrame:
+    """Running counts of a choice log. The count changes are stored at ``path`` first:
+    both running aggregates read their input more than once."""
+    width = bucket_width(log, rows_per_bucket=rows_per_bucket)
+    return running_counts_of(save_table(deltas_of(choices_of(records(log, "value")), width), path), width)
+
+
 def running_colour_counts(
     spark: SparkSession, tables_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
@@ -139,8 +146,7 @@ def running_colour_counts(
     """
     apply_job_settings(spark)
     log = read_log(spark, tables_dir, "choice_log")
-    width = bucket_width(log, rows_per_bucket=rows_per_bucket)
-    return running_counts_of(deltas_of(choices_of(records(log, "value")), width), width)
+    return _running_counts(log, f"{run_folder(spark, 'running_colour_counts')}/changes", rows_per_bucket)
 
 
 def preference_count_update_log(
@@ -150,14 +156,12 @@ def preference_count_update_log(
     count as 8 big-endian bytes."""
     apply_job_settings(spark)
     log = read_log(spark, tables_dir, "choice_log")
-    width = bucket_width(log, rows_per_bucket=rows_per_bucket)
-    ran = running_counts_of(deltas_of(choices_of(records(log, "value")), width), width)
+    folder = run_folder(spark, "preference_count_update_log")
+    ran = _running_counts(log, f"{folder}/changes", rows_per_bucket)
     updates = ran.select(
         "seq", "delta", to_utf8(F.col("colour")).alias("key"), long_to_bytes(F.col("n")).alias("value")
     )
-    return write_keyed_log(
-        updates, f"{run_folder(spark, 'preference_count_update_log')}/log", order_by=("seq", "delta")
-    )
+    return write_keyed_log(updates, f"{folder}/log", order_by=("seq", "delta"))
 
 
 # --- SQL stating the result (DuckDB over the raw logs, registered as views) ----------------------

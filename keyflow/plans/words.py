@@ -54,7 +54,7 @@ def top_k(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "word", "n")
 
 
-def running_counts(tokens: DataFrame, width: int | None) -> DataFrame:
+def running_counts(tokens: DataFrame, width: int) -> DataFrame:
     """For every word occurrence in (seq, pos) order, the word's count so far."""
     return running(
         tokens, ["word"], ["seq", "pos"], [Agg("n", "count", F.lit(1))], width=width
@@ -109,7 +109,7 @@ def running_word_counts(
     """Every word occurrence in log order with that word's count so far."""
     apply_job_settings(spark)
     log = read_log(spark, tables_dir, "line_log")
-    width = bucket_width(log, rows_per_bucket=rows_per_bucket)
+    width = bucket_width(log, rows_per_bucket=rows_per_bucket, rows=F.size(tokenize(F.col("value"))))
     return running_counts(tokens_of(records(log, "value")), width)
 
 

@@ -80,7 +80,7 @@ TXNS = [
     (10, None, _txn("x", 3, "2024-01-01T00:00:00Z"), 2, 2),
     (11, "dee", None, 2, 3),
     (12, "dee", _txn(..., "12", "2024-01-02"), 2, 4),
-    (13, "eve", _txn(..., "7.9", "2024-01-01T00:00Z"), 2, 5),
+    (13, "eve", _txn(..., "7.9", "2024-01-01T00:00:00Z"), 2, 5),
     (14, "eve", '{"time": "2024-01-01T00:00:00Z", "amount": true, "name": "EVE"}', 2, 6),
     (15, "eve", _txn(..., None, "2024-01-01T00:00:00.1Z"), 2, 7),
     (16, "eve", _txn(..., 5, 12), 2, 8),

@@ -6,10 +6,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import as_dicts, assert_same_rows
-from keyflow.functions.wire import format_instant, json_as_long, parse_instant
+from keyflow.functions.wire import format_instant, json_as_long, parse_instant, parse_json_object
 from keyflow.plans import balances, custom
 
 T = dt.datetime
@@ -30,24 +31,64 @@ EXPECTED = {
 
 def test_amount_coercion(spark):
     values = ['{"a":46}', '{"a":"12"}', '{"a":7.9}', '{"a":"7.9"}', '{"a":true}', '{"a":false}',
-              '{"a":null}', '{"a":"x"}', '{"a":-7.9}', '{"a":1999999999}']
+              '{"a":null}', '{"a":"x"}', '{"a":-7.9}', '{"a":1999999999}', '{"a":"5d"}', '{"a":"0x1p3"}',
+              '{"a":"9007199254740993.9"}', '{"a":9007199254740993.9}', '{"a":9223372036854775808}', '{"a":"true"}',
+              '{"a":"1.5e3"}', '{"a":" 12 "}', '{"a":".5"}', '{"a":{"b":1}}', '{"a":-9223372036854775808}']
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(json_as_long(F.try_variant_get(F.try_parse_json("v"), "$.a", "variant"))).collect()]
-    assert got == [46, 12, 7, 7, 1, 0, 0, 0, -7, 1999999999]
+    assert got == [46, 12, 7, 7, 1, 0, 0, 0, -7, 1999999999, 0, 0, 9007199254740993, 9007199254740993, 0, 0, 1500, 12, 0, 0, -(2**63)]
 
 
 def test_instant_text(spark):
     texts = ["2024-01-01T00:00Z", "2024-01-01T00:00:01.123999999Z", "1970-01-01T00:00:01.5Z", "2024-01-02",
-             "2024-02-30T00:00:00Z", "2024-01-01 00:00:00Z", "2024-01-01T00:00:00.1234567890Z", None]
+             "2024-02-30T00:00:00Z", "2024-01-01 00:00:00Z", "2024-01-01T00:00:00.1234567890Z", None,
+             "2024-01-01T00:00:00Z\n", "2024-01-01T00:00.5Z"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_instant(F.col("t"))).collect()]
-    assert got == [T(2024, 1, 1), T(2024, 1, 1, 0, 0, 1, 123000), T(1970, 1, 1, 0, 0, 1, 500000),
-                   None, None, None, None, None]
+    assert got == [None, T(2024, 1, 1, 0, 0, 1, 123000), T(1970, 1, 1, 0, 0, 1, 500000), *[None] * 7]
     ms = spark.createDataFrame([(0,), (1500,), (86400001,)], "ms long")
     text = [r[0] for r in ms.select(format_instant(F.timestamp_millis("ms"))).collect()]
     assert text == ["1970-01-01T00:00:00Z", "1970-01-01T00:00:01.500Z", "1970-01-02T00:00:00.001Z"]
 
 
+def test_only_one_whole_object_is_accepted(spark):
+    good = ['{}', ' {"a": [1, {"b": "]"}]}\n', '{"a":"},{"}']
+    bad = ['{"a":3} x', '{"a":3}{"a":4}', '{"a":3},{"a":4}', '{"a":3},0] x', '{"a":3}]', '[{}]', '7', '', '{"a":3', '{"a":1,"a":2}', None]
+    df = spark.createDataFrame([(v,) for v in good + bad], "v string")
+    got = [r[0] for r in df.select(parse_json_object(F.col("v")).isNotNull()).collect()]
+    assert got == [True] * len(good) + [False] * len(bad)
+
+
+def test_crash_between_identities_and_balances(spark, tmp_path, monkeypatch):
+    """A retry in a third batch is recognised although the second batch crashed once."""
+    value = '{"name":"a","amount":5,"time":"2024-01-01T00:00:00Z"}'
+    columns = "seq long, key string, value string, ts timestamp, producer_id long, producer_seq long"
+    batch = lambda *ids: spark.createDataFrame([(i, "a", value, None, 1, p) for i, p in ids], columns)
+    balances.merge_transactions(spark, str(tmp_path), 1, batch((1, 1)))
+
+    def crash(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(balances.VersionedTable, "merge", crash)
+        with pytest.raises(OSError):
+            balances.merge_transactions(spark, str(tmp_path), 2, batch((2, 2), (3, 1)))
+    balances.merge_transactions(spark, str(tmp_path), 2, batch((2, 2), (3, 1)))
+    balances.merge_transactions(spark, str(tmp_path), 3, batch((4, 2), (5, 3)))
+    row = balances.VersionedTable(spark, f"{tmp_path}/balances").read().first()
+    assert (row["txn_count"], row["balance"]) == (3, 15)
+
+
+def test_quarantine_keeps_the_raw_record(spark, fx, monkeypatch, tmp_path):
+    monkeypatch.setattr(balances, "run_folder", lambda spark, job: f"{tmp_path}/{job}")
+    balances.account_balances(spark, fx)
+    rows = as_dicts(spark.read.parquet(f"{tmp_path}/account_balances/quarantine"))
+    assert {tuple(r) for r in rows} == {("seq", "key", "value", "reason")}
+    assert {(r["seq"], r["key"], r["value"], r["reason"]) for r in rows} == {
+        tuple(r) for r in balances.bad_transactions(spark, fx).select("seq", "key", "value", "reason").collect()
+    }
+
+
 def test_bad_transactions_have_first_reason(spark, fx):
     got = {r["seq"]: r["reason"] for r in as_dicts(balances.bad_transactions(spark, fx))}
     assert got == {8: "missing_amount", 9: "not_json_object", 10: "null_key", 11: "null_value",

@@ -66,8 +66,10 @@ def test_asof_lookup_tells_deleted_from_unseen(spark):
 
 def test_bucket_width(spark):
     log = spark.range(0, 1000).select((F.col("id") * 10).alias("seq"))
-    assert bucket_width(log, rows_per_bucket=5000) is None
+    assert bucket_width(log, rows_per_bucket=5000) == 9991
     assert bucket_width(log, rows_per_bucket=100) == 1000
+    assert bucket_width(log, rows_per_bucket=100, rows=F.lit(10)) == 100
+    assert bucket_width(log.limit(0)) == 1
 
 
 def test_changelog_reads_only_completed_batches(spark):
