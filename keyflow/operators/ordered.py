@@ -82,7 +82,7 @@ def _merge_totals(kind: str, col: Column) -> Column:
     return F.sum(col) if kind in ("sum", "count") else _aggregate(kind, col)
 
 
-def _combine(kind: str, carry: Column, local: Column) -> Column:
+def combine(kind: str, carry: Column, local: Column) -> Column:
     if kind in ("sum", "count"):
         return F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
     if kind == "max":
@@ -134,7 +134,7 @@ def running(
     joined = local.join(carry, on=[*keys, _BUCKET], how="left")
     out = joined.select(
         *[F.col(c) for c in df.columns],
-        *[_combine(a.kind, F.col(f"__c_{a.name}"), F.col(f"__l_{a.name}")).alias(a.name) for a in aggs],
+        *[combine(a.kind, F.col(f"__c_{a.name}"), F.col(f"__l_{a.name}")).alias(a.name) for a in aggs],
     )
     return out
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyflow.sources.file_log import append_log, hadoop_fs
+from keyflow.sources.file_log import hadoop_fs
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -57,55 +57,83 @@ def ship_package_by_value() -> None:
 ROWS_PER_SEGMENT = 20_000_000
 
 
-def seq_cuts(logs: Sequence[DataFrame], parts: int, rows_per_segment: int = ROWS_PER_SEGMENT) -> list[float]:
-    """Cut points splitting the union of the logs' seq values into at least
-    ``parts`` parts of about equal size, and more when a part would hold over
-    ``rows_per_segment`` rows."""
-    seqs = reduce(DataFrame.unionByName, [log.select("seq") for log in logs])
-    parts = max(parts, math.ceil(seqs.count() / rows_per_segment))
-    return seqs.approxQuantile("seq", [i / parts for i in range(1, parts)], 0.0001)
+# Buckets counted at a time when looking for the record at a given rank.
+RANK_BUCKETS = 4096
+
+
+def seq_at_rank(seqs: DataFrame, rank: int) -> int:
+    """The ``rank``-th smallest distinct ``seq`` (from 1). Counts the values in equal
+    ranges and refines the range that holds the rank, so the driver sees few rows."""
+    low, high = seqs.agg(F.min("seq"), F.max("seq")).first()
+    while low < high:
+        width = math.ceil((high - low + 1) / RANK_BUCKETS)
+        inside = seqs.where(F.col("seq").between(low, high))
+        counts = inside.groupBy(F.floor((F.col("seq") - low) / width).alias("b")).agg(F.count(F.lit(1))).collect()
+        for bucket, n in sorted(map(tuple, counts)):
+            if rank <= n:
+                break
+            rank -= n
+        low, high = low + bucket * width, min(high, low + (bucket + 1) * width - 1)
+    return low
+
+
+def seq_cuts(logs: Sequence[DataFrame], parts: int, rows_per_segment: int | None = None) -> list[int]:
+    """The last ``seq`` of every part but the last when the logs' distinct seq values are
+    cut into ``parts`` equal parts. Parts of more than ``rows_per_segment`` values are cut
+    further, so the same cuts stay, however large the log is."""
+    seqs = reduce(DataFrame.unionByName, [log.select("seq") for log in logs]).distinct()
+    size = seqs.count()
+    parts *= max(1, math.ceil(size / parts / (rows_per_segment or ROWS_PER_SEGMENT)))
+    ranks = sorted({math.ceil(i * size / parts) for i in range(1, parts)} - {0, size})
+    return [seq_at_rank(seqs, rank) for rank in ranks]
 
 
 class LogFeed:
-    """Appends a stored log to a file log in seq-ordered segments."""
-
-    def __init__(self, log: DataFrame, path: str, cuts: Sequence[float]):
-        self.log = log
-        self.path = path
-        self.bounds = [None, *cuts, None]
-        fs, hpath = hadoop_fs(log.sparkSession, path)
-        fs.mkdirs(hpath)
-
-    @property
-    def segments(self) -> int:
-        return len(self.bounds) - 1
-
-    def segment(self, i: int) -> DataFrame:
-        lo, hi = self.bounds[i], self.bounds[i + 1]
-        part = self.log
-        if lo is not None:
-            part = part.where(F.col("seq") > F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col("seq") <= F.lit(hi))
-        return part
+    """Appends a stored log to a file log in seq-ordered segments.
+
+    The log is cut into its segments in one pass; publishing a segment only moves its
+    files to where the stream looks for them.
+    """
+
+    def __init__(self, log: DataFrame, path: str, cuts: Sequence[int]):
+        self.log, self.path, self.segments = log, path, len(cuts) + 1
+        self.staging = f"{path}-segments"
+        self.fs, folder = hadoop_fs(log.sparkSession, path)
+        self.fs.mkdirs(folder)
+        segment = F.lit(0)
+        for cut in cuts:
+            segment = segment + (F.col("seq") > cut).cast("int")
+        log.withColumn("__segment", segment).sortWithinPartitions("__segment", "seq").write.partitionBy("__segment").parquet(self.staging)
 
     def publish(self, i: int) -> None:
-        append_log(self.segment(i), self.path)
+        _, source = hadoop_fs(self.log.sparkSession, f"{self.staging}/__segment={i}")
+        if not self.fs.exists(source):
+            return
+        folder = self.log.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for status in self.fs.listStatus(source):
+            target = folder(f"{self.path}/{i:06d}-{status.getPath().getName()}")
+            if not self.fs.rename(status.getPath(), target):
+                raise OSError(f"could not publish {target}")
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The file log as a stream, from its first file."""
-        return spark.readStream.schema(self.log.schema).parquet(self.path)
+        return read_stream(spark, self.path, self.log.schema)
+
+
+def read_stream(spark: SparkSession, path: str, schema, source: str = "parquet", **options: str) -> DataFrame:
+    """A log as a stream from its earliest record. ``source`` and ``options`` are those of
+    ``spark.readStream``, so any connector that yields these columns will do."""
+    return spark.readStream.format(source).schema(schema).options(**options).load(path)
 
 
-def run_once(
-    feeds: Iterable[LogFeed], starters: Sequence[Callable[[], StreamingQuery]], segments: Iterable[int]
-) -> None:
-    """Publish the given segments to every feed, then start each query (in order,
-    so a query that reads another's output runs after it) to process everything
-    available and stop."""
+def run_segments(feeds: Iterable[LogFeed], starters: Sequence[Callable[[], StreamingQuery]]) -> None:
+    """Publish the feeds segment by segment. After each, start every query in order (one
+    that reads another's output runs after it), let it process what is available and
+    stop: every segment is a restart from the checkpoint, and none exceeds the cap."""
     feeds = list(feeds)
-    for i in segments:
-        for feed in feeds:
-            feed.publish(i)
-    for start in starters:
-        start().awaitTermination()
+    with state_partitions(feeds[0].log.sparkSession):
+        for i in range(feeds[0].segments):
+            for feed in feeds:
+                feed.publish(i)
+            for start in starters:
+                start().awaitTermination()

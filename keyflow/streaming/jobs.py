@@ -1,44 +1,37 @@
-"""The jobs on Structured Streaming.
-
-Every job reads its input as a stream from the earliest record (a file log fed in
-seq-ordered segments, see :mod:`keyflow.streaming.feed`), keeps its keyed state in
-a checkpoint, and writes either an append-only log or a changelog of numbered
-batches (``foreachBatch`` overwriting ``batch_id=N``, so a replayed batch replaces
-its own output). Each function returns what its sink holds at the end: the final
-table of a changelog, or every row an append sink received.
-
-Native streaming operators are used wherever they express the job (de-duplication,
-aggregation in update mode, stream-static joins); ``applyInPandasWithState`` only
-where state must emit something other than an aggregate (retractions, per-record
-updates, as-of enrichment). One Python state operator per query; two stages chain
-through an intermediate log with their own checkpoints.
+"""The streaming jobs run over stored logs.
+
+Every job publishes its log in seq-ordered segments (see :mod:`keyflow.streaming.feed`)
+and runs the application of :mod:`keyflow.streaming.apps` over them, restarting it from
+its checkpoint after every segment. Each function returns what the output holds at the
+end: the final table of a changelog, or every row of an append log.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.errors import StreamingQueryException
 
 from keyflow.functions.enrich import format_enriched
-from keyflow.functions.text import tokenize
-from keyflow.functions.wire import bytes_to_long, floor_at_epoch, long_to_bytes, to_utf8
+from keyflow.functions.wire import bytes_to_long, floor_at_epoch, format_instant, long_to_bytes, to_utf8
+from keyflow.operators.ordered import Agg
 from keyflow.plans.balances import balance_json, decode, decode_balance_value
 from keyflow.plans.enrichment import purchases_of
-from keyflow.plans.preferences import choices_of
 from keyflow.plans.profiles import profiles_of
 from keyflow.session import apply_job_settings, run_folder
-from keyflow.sources.file_log import hadoop_fs, latest_per_key, read_changelog, save_table, write_batch
+from keyflow.sources.file_log import hadoop_fs, read_changelog, save_table, write_batch
 from keyflow.sources.logs import SCHEMAS, read_log, records
+from keyflow.streaming import apps
 from keyflow.streaming import state as st
 from keyflow.streaming.feed import (
     LogFeed,
-    run_once,
+    read_stream,
+    run_segments,
     seq_cuts,
     ship_package_by_value,
     state_partitions,
@@ -47,8 +40,8 @@ from keyflow.streaming.feed import (
 
 # Segments the replayed log is published in; each is one or more micro-batches.
 SEGMENTS = 3
-# Resumed jobs use quarter segments and stop after two, at the median seq.
-RESUME_SEGMENTS = 4
+# Resumed jobs stop at the median seq.
+HALVES = 2
 # Largest lookup table, in bytes of key and value text, that is broadcast to every
 # executor; a larger one is joined by shuffling the stream instead.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
@@ -61,173 +54,107 @@ class _Run:
         apply_job_settings(spark)
         use_streaming_settings(spark)
         ship_package_by_value()
-        self.spark = spark
-        self.tables_dir = tables_dir
-        self.folder = run_folder(spark, job)
+        self.spark, self.tables_dir, self.folder = spark, tables_dir, run_folder(spark, job)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def checkpoint(self, name: str) -> str:
-        return f"{self.folder}/checkpoints/{name}"
-
-
-def _changelog_sink(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
-
-    return write
-
-
-def _start_changelog(stream: DataFrame, run: _Run, name: str, mode: str = "update") -> Callable[[], StreamingQuery]:
-    def start() -> StreamingQuery:
-        return (
-            stream.writeStream.outputMode(mode)
-            .foreachBatch(_changelog_sink(run.path(name)))
-            .option("checkpointLocation", run.checkpoint(name))
-            .trigger(availableNow=True)
-            .start()
-        )
-
-    return start
-
-
-def _start_append(stream: DataFrame, run: _Run, name: str) -> Callable[[], StreamingQuery]:
-    def start() -> StreamingQuery:
-        return (
-            stream.writeStream.outputMode("append")
-            .format("parquet")
-            .option("path", run.path(name))
-            .option("checkpointLocation", run.checkpoint(name))
-            .trigger(availableNow=True)
-            .start()
-        )
-
-    return start
-
-
-def _run_split(
-    feeds: list[LogFeed], starters: list[Callable[[], StreamingQuery]], stop_after: int | None = None
-) -> None:
-    """Publish the log segment by segment and, after each, run every query over what
-    is available, from its checkpoint. Each run lists the log only after the segment
-    is fully written, so a micro-batch never sees half a segment. With
-    ``stop_after``, the first run sees that many segments and the second, started on
-    the same checkpoints, the rest: a stop and resume at that point."""
-    total = feeds[0].segments
-    if stop_after is None:
-        rounds = [range(i, i + 1) for i in range(total)]
-    else:
-        rounds = [range(stop_after), range(stop_after, total)]
-    spark = feeds[0].log.sparkSession
-    with state_partitions(spark):
-        for segments in rounds:
-            run_once(feeds, starters, segments)
-
+    def feed(self, name: str, parts: int = SEGMENTS) -> LogFeed:
+        log = read_log(self.spark, self.tables_dir, name)
+        return LogFeed(log, self.path(f"source/{name}"), seq_cuts([log], parts))
 
-def _feed(run: _Run, name: str, parts: int = SEGMENTS, cuts=None) -> LogFeed:
-    log = read_log(run.spark, run.tables_dir, name)
-    if cuts is None:
-        cuts = seq_cuts([log], parts)
-    return LogFeed(log, run.path(f"source/{name}"), cuts)
+    def enrichment_feed(self, parts: int = SEGMENTS) -> LogFeed:
+        """Both logs as one file log: a segment of purchases and the profile changes of the
+        same seq range are published together, so each user's records reach the query in
+        seq order."""
+        purchases, profiles = (read_log(self.spark, self.tables_dir, n) for n in ("purchase_log", "profile_log"))
+        cuts = seq_cuts([purchases, profiles], parts)
+        return LogFeed(apps.both_sides(purchases, profiles), self.path("source/purchases_and_profiles"), cuts)
 
+    def starter(self, app: Callable[..., StreamingQuery], stream: DataFrame, name: str) -> Callable[[], StreamingQuery]:
+        """Starts ``app`` with the same paths each time."""
+        return lambda: app(stream, self.path(f"checkpoints/{name}"), self.path(name))
 
-def _prepare(spark: SparkSession, tables_dir: str, job: str) -> _Run:
-    return _Run(spark, tables_dir, job)
 
-
-# --- word counts ------------------------------------------------------------------
-
-def _word_counts(lines: DataFrame) -> DataFrame:
-    words = (
-        lines.dropDuplicates(["seq"])
-        .where(F.col("value").isNotNull())
-        .select(F.explode(tokenize(F.col("value"))).alias("word"))
+def _append_log(rows: DataFrame, checkpoint: str, output: str) -> StreamingQuery:
+    """Append a stream to a file log; the sink's commit log makes every file count once."""
+    return (
+        rows.writeStream.outputMode("append").format("parquet").option("path", output)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-
 
-def _final_counts(spark: SparkSession, path: str) -> DataFrame:
-    return latest_per_key(read_changelog(spark, path).select("batch_id", "word", "n"), ["word"], ["batch_id"]).select(
-        "word", "n"
-    )
 
+# --- word counts ------------------------------------------------------------------
 
-def _streaming_word_count(spark: SparkSession, tables_dir: str, job: str, stop_after: int | None) -> DataFrame:
-    run = _prepare(spark, tables_dir, job)
-    feed = _feed(run, "line_log", RESUME_SEGMENTS if stop_after else SEGMENTS)
-    counts = _word_counts(feed.stream(spark))
-    _run_split([feed], [_start_changelog(counts, run, "counts")], stop_after)
-    return _final_counts(spark, run.path("counts"))
+def _streaming_word_count(spark: SparkSession, tables_dir: str, job: str, parts: int) -> DataFrame:
+    run = _Run(spark, tables_dir, job)
+    feed = run.feed("line_log", parts)
+    run_segments([feed], [run.starter(apps.word_count, feed.stream(spark), "counts")])
+    return apps.word_count_table(spark, run.path("counts"))
 
 
 def word_count_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts kept current while the text log streams in; each batch's changed
     counts go to a changelog, whose final table is returned."""
-    return _streaming_word_count(spark, tables_dir, "word_count_streaming", None)
+    return _streaming_word_count(spark, tables_dir, "word_count_streaming", SEGMENTS)
 
 
 def word_count_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The streaming word count stopped after half the log and resumed from its
+    """The streaming word count stopped at the median seq and resumed from its
     checkpoint: nothing is read twice or skipped."""
-    return _streaming_word_count(spark, tables_dir, "word_count_resume", RESUME_SEGMENTS // 2)
+    return _streaming_word_count(spark, tables_dir, "word_count_resume", HALVES)
 
 
 def word_count_update_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word count's output log as the streaming job emits it: per batch, every
     changed count keyed by word (UTF-8) with the count as 8 big-endian bytes."""
-    run = _prepare(spark, tables_dir, "word_count_update_log")
-    feed = _feed(run, "line_log")
-    updates = _word_counts(feed.stream(spark)).select(
+    run = _Run(spark, tables_dir, "word_count_update_log")
+    feed = run.feed("line_log")
+    updates = apps.word_counts(feed.stream(spark)).select(
         "word", "n", to_utf8(F.col("word")).alias("key"), long_to_bytes(F.col("n")).alias("value")
     )
-    _run_split([feed], [_start_changelog(updates, run, "updates")], None)
+    run_segments([feed], [run.starter(_changelog, updates, "updates")])
     log = read_changelog(spark, run.path("updates"))
     return log.select("batch_id", "word", bytes_to_long(F.col("value")).alias("n"), "key", "value")
 
 
+def _changelog(changes: DataFrame, checkpoint: str, output: str) -> StreamingQuery:
+    return apps.start(changes, checkpoint, apps.to_changelog(output))
+
+
 def stream_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the text log unchanged into another log, stopping half way and resuming
-    from the checkpoint; the file sink's commit log makes every file count once."""
-    run = _prepare(spark, tables_dir, "stream_copy")
-    feed = _feed(run, "line_log", RESUME_SEGMENTS)
-    _run_split([feed], [_start_append(feed.stream(spark), run, "copy")], RESUME_SEGMENTS // 2)
+    from the checkpoint."""
+    run = _Run(spark, tables_dir, "stream_copy")
+    feed = run.feed("line_log", HALVES)
+    run_segments([feed], [run.starter(_append_log, feed.stream(spark), "copy")])
     return spark.read.schema(SCHEMAS["line_log"]).parquet(run.path("copy"))
 
 
 # --- balances -----------------------------------------------------------------------
 
-def _balance_changes(txns: DataFrame) -> DataFrame:
-    # Every copy of a send carries the same key and value, so which copy the
-    # de-duplication keeps does not change a balance. Decoding after its shuffle
-    # runs in parallel, once per send.
-    sent = txns.dropDuplicates(["producer_id", "producer_seq"])
-    valid = decode(sent).where(F.col("reason").isNull())
-    return valid.groupBy("account").agg(
-        F.count(F.lit(1)).alias("txn_count"),
-        F.sum("amount").cast("long").alias("balance"),
-        floor_at_epoch(F.max("txn_time")).alias("last_time"),
-    )
-
-
 def _quarantine(txns: DataFrame) -> DataFrame:
-    bad = decode(txns.dropDuplicates(["seq"])).where(F.col("reason").isNotNull())
-    return bad.select("seq", "key", "value", "reason")
+    """Records that cannot be decoded. Only they stay in the de-duplication's state."""
+    bad = decode(txns).where(F.col("reason").isNotNull())
+    return bad.select("seq", "key", "value", "reason").dropDuplicates(["seq"])
 
 
 def account_balances_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balances kept current while the transaction log streams in. Retries are
     recognised however far apart (their identities stay in state), invalid records
     go to a quarantine log, and each batch's changed balances to a changelog."""
-    run = _prepare(spark, tables_dir, "account_balances_streaming")
-    feed = _feed(run, "txn_log")
+    run = _Run(spark, tables_dir, "account_balances_streaming")
+    feed = run.feed("txn_log")
     txns = feed.stream(spark)
-    _run_split(
+    run_segments(
         [feed],
-        [_start_changelog(_balance_changes(txns), run, "balances"), _start_append(_quarantine(txns), run, "quarantine")],
+        [run.starter(apps.account_balances, txns, "balances"), run.starter(_append_log, _quarantine(txns), "quarantine")],
     )
-    last = latest_per_key(read_changelog(spark, run.path("balances")).drop("seq"), ["account"], ["batch_id"])
-    return last.select("account", "txn_count", "balance", "last_time")
+    return apps.account_balances_table(spark, run.path("balances"))
+
+
+class PlannedStop(RuntimeError):
+    """Ends a run between writing a batch and committing it."""
 
 
 def account_balances_exactly_once(
@@ -240,36 +167,34 @@ def account_balances_exactly_once(
     batch is committed, then restarts from its checkpoint: the batch is replayed from
     the same offsets and state, and its folder is overwritten, not appended to.
     """
-    run = _prepare(spark, tables_dir, "account_balances_exactly_once")
-    feed = _feed(run, "txn_log")
-    encoded = _balance_changes(feed.stream(spark)).select(
+    return _exactly_once(_Run(spark, tables_dir, "account_balances_exactly_once"), fail_after_batch)[0]
+
+
+def _exactly_once(run: _Run, fail_after_batch: int | None) -> tuple[DataFrame, list[int]]:
+    """The final balances, and the batches that were written but not committed."""
+    feed, out, stopped = run.feed("txn_log"), run.path("balances"), []
+    encoded = apps.balance_changes(feed.stream(run.spark)).select(
         "account", balance_json(F.col("txn_count"), F.col("balance"), F.col("last_time")).alias("value")
     )
-    out = run.path("balances")
-    crashed = {"done": fail_after_batch is None}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
-        if not crashed["done"] and batch_id >= fail_after_batch:
-            crashed["done"] = True
-            raise RuntimeError(f"stopping after writing batch {batch_id}, before its commit")
-
-    def start() -> StreamingQuery:
-        return (
-            encoded.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", run.checkpoint("balances"))
-            .trigger(availableNow=True).start()
-        )
+        if fail_after_batch is not None and not stopped and batch_id >= fail_after_batch:
+            stopped.append(batch_id)
+            raise PlannedStop(f"stopping after writing batch {batch_id}, before its commit")
 
-    with state_partitions(spark):
+    with state_partitions(run.spark):
         for i in range(feed.segments):
             feed.publish(i)
+            before = len(stopped)
             try:
-                start().awaitTermination()
+                apps.start(encoded, run.path("checkpoints/balances"), write).awaitTermination()
             except StreamingQueryException:
-                start().awaitTermination()
-    last = latest_per_key(read_changelog(spark, out), ["account"], ["batch_id"])
-    return last.select("account", *decode_balance_value(F.col("value")))
+                if len(stopped) == before:
+                    raise
+                apps.start(encoded, run.path("checkpoints/balances"), write).awaitTermination()
+    last = apps.latest_rows(run.spark, out, "account")
+    return last.select("account", *decode_balance_value(F.col("value"))), stopped
 
 
 def _first_sends(txns: DataFrame, columns: list[str], schema) -> DataFrame:
@@ -283,43 +208,77 @@ def dedupe_transactions_streaming(spark: SparkSession, tables_dir: str) -> DataF
     """Drop retries and repeated deliveries as the transaction log streams in: the
     first row (smallest seq) of each identity is passed on, every later copy is
     dropped, however late. Seen identities are kept in checkpointed state."""
-    run = _prepare(spark, tables_dir, "dedupe_transactions_streaming")
-    feed = _feed(run, "txn_log")
-    schema = SCHEMAS["txn_log"]
+    run = _Run(spark, tables_dir, "dedupe_transactions_streaming")
+    feed, schema = run.feed("txn_log"), SCHEMAS["txn_log"]
     passed = _first_sends(feed.stream(spark), schema.fieldNames(), schema)
-    _run_split([feed], [_start_append(passed, run, "passed")])
+    run_segments([feed], [run.starter(_append_log, passed, "passed")])
     return spark.read.schema(schema).parquet(run.path("passed"))
 
 
+def _running_balances(txns: DataFrame, checkpoint: str, output: str, **trigger) -> StreamingQuery:
+    decoded = decode(txns).where(F.col("reason").isNull()).select("seq", "account", "amount", "txn_time")
+    adds = [
+        Agg("txn_count", "count", F.lit(1)), Agg("balance", "sum", F.col("amount")), Agg("max_time", "max", F.col("txn_time"))
+    ]
+    return apps.running_updates(decoded, ["account"], ["seq"], adds, checkpoint, output, **trigger)
+
+
+def _running_balances_table(spark: SparkSession, output: str) -> DataFrame:
+    return apps.running_updates_table(spark, output).select(
+        "seq", "account", "amount", "txn_time", "txn_count", F.col("balance").cast("long").alias("balance"),
+        floor_at_epoch(F.col("max_time")).alias("last_time"),
+    )
+
+
 def running_balances_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One balance update per transaction, not per batch, while the log streams in.
 
     Stage 1 keeps the first send of every identity and appends the raw record to an
-    intermediate log; stage 2 reads that log as a stream, decodes it in parallel and
-    keeps each account's count, balance and latest time in state, emitting the state
-    after every transaction.
+    intermediate log; stage 2 reads that log as a stream and adds each transaction to
+    its account's count, balance and latest time.
     """
-    run = _prepare(spark, tables_dir, "running_balances_streaming")
-    feed = _feed(run, "txn_log")
-    raw = T.StructType([f for f in SCHEMAS["txn_log"].fields if f.name != "ts"])
-    sends = _first_sends(feed.stream(spark), raw.fieldNames(), raw)
-    stage1 = _start_append(sends, run, "sends")
+    run = _Run(spark, tables_dir, "running_balances_streaming")
+    feed = run.feed("txn_log")
+    raw = T.StructType([f for f in SCHEMAS["txn_log"].fields if f.name in ("seq", "key", "value", "producer_id", "producer_seq")])
+    stage1 = run.starter(_append_log, _first_sends(feed.stream(spark), raw.fieldNames(), raw), "sends")
     _make_dirs(spark, run.path("sends"))
-    sends_log = spark.readStream.schema(raw).parquet(run.path("sends"))
-    decoded = decode(sends_log).where(F.col("reason").isNull())
-    updates = (
-        decoded.select("seq", "account", "amount", F.unix_millis(F.col("txn_time")).alias("txn_ms"))
-        .groupBy("account")
-        .applyInPandasWithState(
-            st.balance_updates, st.BALANCE_UPDATE_SCHEMA, st.BALANCE_STATE, "append", GroupStateTimeout.NoTimeout
-        )
+    stage2 = run.starter(_running_balances, read_stream(spark, run.path("sends"), raw), "balances")
+    run_segments([feed], [stage1, stage2])
+    return _running_balances_table(spark, run.path("balances"))
+
+
+def live_balances(spark: SparkSession, tables_dir: str, rounds: int = 10) -> DataFrame:
+    """Make transactions and follow the balances at the same time.
+
+    Each round appends one transaction per account of the log, with a random amount and
+    the clock time at which it is made. The balance job runs meanwhile and writes an
+    update per transaction.
+    """
+    run = _Run(spark, tables_dir, "live_balances")
+    names = save_table(
+        read_log(spark, tables_dir, "txn_log").where(F.col("key").isNotNull()).select("key").distinct(), run.path("names")
     )
-    stage2 = _start_append(updates, run, "updates")
-    _run_split([feed], [stage1, stage2])
-    out = spark.read.schema(st.BALANCE_UPDATE_SCHEMA).parquet(run.path("updates"))
-    return out.select(
-        "seq", "account", "amount", F.timestamp_millis("txn_ms").alias("txn_time"), "txn_count", "balance",
-        floor_at_epoch(F.timestamp_millis("max_ms")).alias("last_time"),
+    source, schema = run.path("transactions"), "seq long, key string, value string"
+    _make_dirs(spark, source)
+    with state_partitions(spark):
+        job = _running_balances(
+            read_stream(spark, source, schema), run.path("checkpoints/balances"), run.path("balances"), processingTime="0 seconds"
+        )
+        try:
+            for i in range(rounds):
+                value = F.to_json(
+                    F.struct(
+                        F.col("key").alias("name"), F.floor(F.rand() * 100).cast("int").alias("amount"),
+                        format_instant(F.current_timestamp()).alias("time"),
+                    )
+                )
+                made = names.select(F.lit(i).cast("long").alias("seq"), "key", value.alias("value"))
+                made.repartition("key").write.mode("append").parquet(source)
+            job.processAllAvailable()
+        finally:
+            job.stop()
+    return _running_balances_table(spark, run.path("balances")).select(
+        "account", "txn_count", "amount", "txn_time", "balance", "last_time"
     )
 
 
@@ -330,32 +289,24 @@ def _make_dirs(spark: SparkSession, path: str) -> None:
 
 # --- colour preferences ---------------------------------------------------------------
 
-def _deltas(lines: DataFrame) -> DataFrame:
-    return choices_of(lines).groupBy("user").applyInPandasWithState(
-        st.colour_changes, st.DELTA_SCHEMA, st.CHOICE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _streaming_preferences(spark: SparkSession, tables_dir: str, job: str, stop_after: int | None) -> DataFrame:
-    run = _prepare(spark, tables_dir, job)
-    feed = _feed(run, "choice_log", RESUME_SEGMENTS if stop_after else SEGMENTS)
-    counts = _deltas(feed.stream(spark)).groupBy("colour").agg(F.sum("delta").cast("long").alias("n"))
-    _run_split([feed], [_start_changelog(counts, run, "counts")], stop_after)
-    last = latest_per_key(read_changelog(spark, run.path("counts")), ["colour"], ["batch_id"])
-    return last.select("colour", "n")
+def _streaming_preferences(spark: SparkSession, tables_dir: str, job: str, parts: int) -> DataFrame:
+    run = _Run(spark, tables_dir, job)
+    feed = run.feed("choice_log", parts)
+    run_segments([feed], [run.starter(apps.preference_counts, feed.stream(spark), "counts")])
+    return apps.preference_counts_table(spark, run.path("counts"))
 
 
 def preference_counts_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Colour counts kept current, with retraction, while the choice log streams in.
     Each user's current colour is keyed state; each batch's changed counts, zeros
     included, go to a changelog."""
-    return _streaming_preferences(spark, tables_dir, "preference_counts_streaming", None)
+    return _streaming_preferences(spark, tables_dir, "preference_counts_streaming", SEGMENTS)
 
 
 def preference_counts_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The streaming colour count stopped half way and resumed from its checkpoint;
-    choices after the restart still retract colours chosen before it."""
-    return _streaming_preferences(spark, tables_dir, "preference_counts_resume", RESUME_SEGMENTS // 2)
+    """The streaming colour count stopped at the median seq and resumed from its
+    checkpoint; choices after the restart still retract colours chosen before it."""
+    return _streaming_preferences(spark, tables_dir, "preference_counts_resume", HALVES)
 
 
 def running_colour_counts_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,102 +314,95 @@ def running_colour_counts_streaming(spark: SparkSession, tables_dir: str) -> Dat
 
     Stage 1 turns choices into count changes (state: each user's colour) and appends
     them to an intermediate log; stage 2 reads that log as a second stream, with its
-    own checkpoint, and keeps each colour's count, emitting it after every change.
+    own checkpoint, and adds each change to its colour's count.
     """
-    run = _prepare(spark, tables_dir, "running_colour_counts_streaming")
-    feed = _feed(run, "choice_log")
-    stage1 = _start_append(_deltas(feed.stream(spark)), run, "deltas")
+    run = _Run(spark, tables_dir, "running_colour_counts_streaming")
+    feed = run.feed("choice_log")
+    stage1 = run.starter(_append_log, apps.colour_changes(feed.stream(spark)), "deltas")
     _make_dirs(spark, run.path("deltas"))
-    deltas_log = spark.readStream.schema(st.DELTA_SCHEMA).parquet(run.path("deltas"))
-    counts = deltas_log.select("seq", "delta", "colour").groupBy("colour").applyInPandasWithState(
-        st.running_group_count, st.RUNNING_COUNT_SCHEMA, st.COUNT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    stage2 = _start_append(counts, run, "counts")
-    _run_split([feed], [stage1, stage2])
-    return spark.read.schema(st.RUNNING_COUNT_SCHEMA).parquet(run.path("counts"))
 
+    def count(deltas: DataFrame, checkpoint: str, output: str) -> StreamingQuery:
+        return apps.running_updates(deltas, ["colour"], ["seq", "delta"], [Agg("n", "sum", F.col("delta"))], checkpoint, output)
 
-# --- enrichment -------------------------------------------------------------------------
-
-def _enrichment_feed(run: _Run, parts: int) -> LogFeed:
-    """Both logs as one file log: a segment of purchases and the profile changes of
-    the same seq range are published together, so each user's records of both logs
-    reach the query in seq order."""
-    purchase_log = read_log(run.spark, run.tables_dir, "purchase_log")
-    profile_log = read_log(run.spark, run.tables_dir, "profile_log")
-    cuts = seq_cuts([purchase_log, profile_log], parts)
-    both = purchase_log.withColumn("side", F.lit(1)).unionByName(profile_log.withColumn("side", F.lit(0)))
-    return LogFeed(both, run.path("source/purchases_and_profiles"), cuts)
-
-
-def _streaming_enrichment(spark: SparkSession, tables_dir: str, job: str, stop_after: int | None) -> DataFrame:
-    run = _prepare(spark, tables_dir, job)
-    feed = _enrichment_feed(run, RESUME_SEGMENTS if stop_after else SEGMENTS)
-    records_ = feed.stream(spark)
-    kept = (F.col("side") == 0) | (F.col("key").isNotNull() & F.col("value").isNotNull())
-    enriched = (
-        records_.where(kept)
-        .select("seq", F.col("key").alias("user"), "side", "value")
-        .groupBy("user")
-        .applyInPandasWithState(
-            st.enrich_with_profile, st.ENRICHED_SCHEMA, st.PROFILE_STATE, "append", GroupStateTimeout.NoTimeout
-        )
-        .select("seq", "user", "purchase", "profile",
-                format_enriched(F.col("purchase"), F.col("profile")).alias("enriched"))
-    )
-    left_log, inner_log = run.path("left"), run.path("inner")
+    stage2 = run.starter(count, read_stream(spark, run.path("deltas"), st.DELTA_SCHEMA), "counts")
+    run_segments([feed], [stage1, stage2])
+    counts = apps.running_updates_table(spark, run.path("counts"))
+    return counts.select("seq", "delta", "colour", F.col("n").cast("long").alias("n"))
 
-    def write_both(batch: DataFrame, batch_id: int) -> None:
-        # One computation feeds both outputs; each branch overwrites its own batch.
-        batch.persist()
-        try:
-            write_batch(batch, left_log, batch_id)
-            write_batch(batch.where(F.col("profile").isNotNull()), inner_log, batch_id)
-        finally:
-            batch.unpersist()
 
-    def start() -> StreamingQuery:
-        return (
-            enriched.writeStream.outputMode("append").foreachBatch(write_both)
-            .option("checkpointLocation", run.checkpoint("enrichment"))
-            .trigger(availableNow=True).start()
-        )
+# --- enrichment -------------------------------------------------------------------------
 
-    _run_split([feed], [start], stop_after)
-    return read_changelog(spark, left_log).select("seq", "user", "purchase", "profile", "enriched")
+def _streaming_enrichment(spark: SparkSession, tables_dir: str, job: str, parts: int) -> DataFrame:
+    run = _Run(spark, tables_dir, job)
+    feed = run.enrichment_feed(parts)
+    run_segments([feed], [run.starter(apps.purchase_enrichment, feed.stream(spark), "enriched")])
+    return apps.purchase_enrichment_table(spark, run.path("enriched")).drop("in_inner")
 
 
 def purchase_enrichment_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases enriched from a profile table that changes while the job runs: both
     logs stream in as one, each user's current profile is keyed state, and the left
     and inner results go to two output logs."""
-    return _streaming_enrichment(spark, tables_dir, "purchase_enrichment_streaming", None)
+    return _streaming_enrichment(spark, tables_dir, "purchase_enrichment_streaming", SEGMENTS)
 
 
 def purchase_enrichment_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The streaming enrichment stopped half way and resumed from its checkpoint;
-    purchases after the restart still see profiles learned before it."""
-    return _streaming_enrichment(spark, tables_dir, "purchase_enrichment_resume", RESUME_SEGMENTS // 2)
+    """The streaming enrichment stopped at the median seq and resumed from its
+    checkpoint; purchases after the restart still see profiles learned before it."""
+    return _streaming_enrichment(spark, tables_dir, "purchase_enrichment_resume", HALVES)
 
 
 def enrich_purchases_streaming_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A purchase stream enriched from a profile table loaded once, in full, before
     the stream starts (a stream-static join). The table is stored first; it is
     broadcast only when its stored size is below ``BROADCAST_MAX_BYTES``."""
-    run = _prepare(spark, tables_dir, "enrich_purchases_streaming_snapshot")
+    run = _Run(spark, tables_dir, "enrich_purchases_streaming_snapshot")
     table = save_table(
         profiles_of(records(read_log(spark, tables_dir, "profile_log"), "key", "value")).select("user", "profile"),
         run.path("profiles"),
     )
     size = table.agg(
-        F.coalesce(F.sum(F.length("user") + F.coalesce(F.length("profile"), F.lit(0))), F.lit(0))
+        F.coalesce(F.sum(F.octet_length("user") + F.coalesce(F.octet_length("profile"), F.lit(0))), F.lit(0))
     ).first()[0]
     right = F.broadcast(table) if size <= BROADCAST_MAX_BYTES else table
-    feed = _feed(run, "purchase_log")
+    feed = run.feed("purchase_log")
     purchases = purchases_of(feed.stream(spark).dropDuplicates(["seq"]))
     enriched = purchases.join(right, "user", "left").select(
         "seq", "user", "purchase", "profile", format_enriched(F.col("purchase"), F.col("profile")).alias("enriched")
     )
-    _run_split([feed], [_start_append(enriched, run, "enriched")])
+    run_segments([feed], [run.starter(_append_log, enriched, "enriched")])
     schema = "seq bigint, user string, purchase string, profile string, enriched string"
     return spark.read.schema(schema).parquet(run.path("enriched"))
+
+
+# --- services -----------------------------------------------------------------------------
+
+def application_restarts(spark: SparkSession, tables_dir: str, starts: int = 3) -> DataFrame:
+    """Run the four applications as services, each started several times while its log
+    grows. From one start to the next only the input, checkpoint and output paths stay.
+
+    One row per application and start: the records read first in it, and the size and
+    total of the output table afterwards.
+    """
+    run = _Run(spark, tables_dir, "application_restarts")
+    applications = {
+        "word_count": (run.feed("line_log", starts), apps.word_count, apps.word_count_table, F.sum("n")),
+        "preference_counts": (run.feed("choice_log", starts), apps.preference_counts, apps.preference_counts_table, F.sum("n")),
+        "account_balances": (run.feed("txn_log", starts), apps.account_balances, apps.account_balances_table, F.sum("txn_count")),
+        "purchase_enrichment": (
+            run.enrichment_feed(starts), apps.purchase_enrichment, apps.purchase_enrichment_table, F.count_if("in_inner")),
+    }
+    report = []
+    with state_partitions(spark):
+        for name, (feed, app, table, total) in applications.items():
+            seen = 0
+            for i in range(starts):
+                if i < feed.segments:
+                    feed.publish(i)
+                stream = read_stream(spark, feed.path, feed.log.schema)
+                app(stream, run.path(f"checkpoints/{name}"), run.path(name)).awaitTermination()
+                arrived = spark.read.schema(feed.log.schema).parquet(feed.path).select("seq").distinct().count()
+                rows, sum_ = table(spark, run.path(name)).agg(F.count(F.lit(1)), total).first()
+                report.append((name, i + 1, arrived - seen, rows, sum_ or 0))
+                seen = arrived
+    return spark.createDataFrame(report, "application string, start_no int, n_records long, out_rows long, out_total long")

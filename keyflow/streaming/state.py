@@ -2,9 +2,7 @@
 
 Each function receives one key's rows of the current micro-batch (in chunks, in no
 particular order) and the key's state, and returns the rows to emit. Rows are
-concatenated and sorted by ``seq`` first. Each state remembers the last ``seq`` it
-applied, so a repeated delivery arriving in a later batch is ignored, and copies in
-one batch are dropped by ``seq``.
+concatenated and sorted by ``seq`` first.
 
 Per micro-batch a key's rows are bounded by the trigger size, so a hot key costs one
 task a bounded amount of work per batch.
@@ -23,24 +21,6 @@ def _rows(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
 
 
-def _in_seq_order(seqs: np.ndarray, *columns: np.ndarray, after=None):
-    """Sort by seq, drop repeated seqs, and keep only seqs above ``after``."""
-    if len(seqs) > 1:
-        order = np.argsort(seqs, kind="stable")
-        seqs = seqs[order]
-        columns = [c[order] for c in columns]
-        keep = np.empty(len(seqs), dtype=bool)
-        keep[0] = True
-        keep[1:] = seqs[1:] != seqs[:-1]
-        seqs = seqs[keep]
-        columns = [c[keep] for c in columns]
-    if after is not None:
-        newer = seqs > after
-        seqs = seqs[newer]
-        columns = [c[newer] for c in columns]
-    return (seqs, *columns)
-
-
 # --- de-duplication of sent records by identity -----------------------------------
 
 # Identities are (producer_id, producer_seq), producer_seq being each producer's send
@@ -86,106 +66,26 @@ DELTA_SCHEMA = T.StructType(
 
 
 def colour_changes(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """A user's choices in seq order become (previous colour, -1), (colour, +1)."""
-    rows = _rows(frames)
-    last_seq, current = state.get if state.exists else (None, None)
-    seqs, colours = _in_seq_order(
-        rows["seq"].to_numpy(dtype="int64"), rows["colour"].to_numpy(dtype=object), after=last_seq
-    )
-    if len(seqs) == 0:
-        return
-    out_seq, out_delta, out_colour = [], [], []
-    for seq, colour in zip(seqs.tolist(), colours.tolist()):
-        if current is not None:
-            out_seq.append(seq)
-            out_delta.append(-1)
-            out_colour.append(current)
-        out_seq.append(seq)
-        out_delta.append(1)
-        out_colour.append(colour)
-        current = colour
-    state.update((out_seq[-1], current))
-    yield pd.DataFrame(
-        {"seq": out_seq, "delta": np.array(out_delta, dtype="int32"), "user": key[0], "colour": out_colour}
-    )
-
+    """A user's choices in seq order become (previous colour, -1), (colour, +1).
 
-# --- running count per colour --------------------------------------------------------
-
-COUNT_STATE = T.StructType([T.StructField("n", T.LongType())])
-RUNNING_COUNT_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("delta", T.IntegerType()),
-        T.StructField("colour", T.StringType()),
-        T.StructField("n", T.LongType()),
-    ]
-)
-
-
-def running_group_count(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """A group's count after every change, changes ordered by (seq, delta)."""
+    The choice of greatest seq is the current one. A repeated delivery, or a choice that
+    arrives after a later one of the same user, therefore changes nothing.
+    """
     rows = _rows(frames)
-    seqs = rows["seq"].to_numpy(dtype="int64")
-    deltas = rows["delta"].to_numpy(dtype="int64")
-    order = np.lexsort((deltas, seqs))
-    seqs, deltas = seqs[order], deltas[order]
-    if len(seqs) > 1:
-        keep = np.ones(len(seqs), dtype=bool)
-        keep[1:] = (seqs[1:] != seqs[:-1]) | (deltas[1:] != deltas[:-1])
-        seqs, deltas = seqs[keep], deltas[keep]
-    if len(seqs) == 0:
-        return
-    start = state.get[0] if state.exists else 0
-    n = start + np.cumsum(deltas)
-    state.update((int(n[-1]),))
-    yield pd.DataFrame({"seq": seqs, "delta": deltas.astype("int32"), "colour": key[0], "n": n})
-
-
-# --- running balance per account ----------------------------------------------------
-
-BALANCE_STATE = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("balance", T.LongType()),
-        T.StructField("max_ms", T.LongType()),
-    ]
-)
-BALANCE_UPDATE_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("account", T.StringType()),
-        T.StructField("amount", T.LongType()),
-        T.StructField("txn_ms", T.LongType()),
-        T.StructField("txn_count", T.LongType()),
-        T.StructField("balance", T.LongType()),
-        T.StructField("max_ms", T.LongType()),
-    ]
-)
-
-
-def balance_updates(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """An account's count, balance and latest time after every transaction."""
-    rows = _rows(frames)
-    last_seq, count, balance, max_ms = state.get if state.exists else (None, 0, 0, None)
-    seqs, amounts, times = _in_seq_order(
-        rows["seq"].to_numpy(dtype="int64"),
-        rows["amount"].to_numpy(dtype="int64"),
-        rows["txn_ms"].to_numpy(dtype="int64"),
-        after=last_seq,
-    )
+    last_seq, current = state.get if state.exists else (None, None)
+    seqs, first = np.unique(rows["seq"].to_numpy(dtype="int64"), return_index=True)
+    colours = rows["colour"].to_numpy(dtype=object)[first]
+    if last_seq is not None:
+        seqs, colours = seqs[seqs > last_seq], colours[seqs > last_seq]
     if len(seqs) == 0:
         return
-    counts = count + np.arange(1, len(seqs) + 1, dtype="int64")
-    balances = balance + np.cumsum(amounts)
-    maxes = np.maximum.accumulate(times)
-    if max_ms is not None:
-        maxes = np.maximum(maxes, max_ms)
-    state.update((int(seqs[-1]), int(counts[-1]), int(balances[-1]), int(maxes[-1])))
+    state.update((int(seqs[-1]), colours[-1]))
+    before = np.concatenate([[current], colours[:-1]])
+    changes = np.column_stack([before, colours]).ravel()
+    real = np.array([c is not None for c in changes])
     yield pd.DataFrame(
-        {"seq": seqs, "account": key[0], "amount": amounts, "txn_ms": times,
-         "txn_count": counts, "balance": balances, "max_ms": maxes}
+        {"seq": np.repeat(seqs, 2)[real], "delta": np.tile(np.array([-1, 1], "int32"), len(seqs))[real],
+         "user": key[0], "colour": changes[real]}
     )
 
 
@@ -212,32 +112,27 @@ ENRICHED_SCHEMA = T.StructType(
 def enrich_with_profile(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Apply a user's profile changes and purchases in seq order; every purchase is
     emitted with the profile current at that point (null when none or deleted) and
-    ``seen``, whether any profile record came before it."""
+    ``seen``, whether any profile record came before it.
+
+    A purchase that arrives in a later batch than newer records gets the profile current
+    on its arrival. A profile change that arrives after a newer one is superseded.
+    Repeated deliveries must be dropped before.
+    """
     rows = _rows(frames)
-    last_seq, seen, profile = state.get if state.exists else (None, False, None)
-    seqs = rows["seq"].to_numpy(dtype="int64")
-    sides = rows["side"].to_numpy(dtype="int64")
-    values = rows["value"].to_numpy(dtype=object)
+    last_change, seen, profile = state.get if state.exists else (-1, False, None)
+    seqs, sides = rows["seq"].to_numpy(dtype="int64"), rows["side"].to_numpy(dtype="int64")
     order = np.lexsort((sides, seqs))
-    out_seq, out_purchase, out_profile, out_seen = [], [], [], []
-    previous = None
-    for i in order.tolist():
-        seq, side = int(seqs[i]), int(sides[i])
-        if (seq, side) == previous or (last_seq is not None and seq <= last_seq):
-            continue
-        previous = (seq, side)
-        value = values[i]
-        if side == 0:
-            seen, profile = True, (None if value is None or value is pd.NA else value)
-        else:
-            out_seq.append(seq)
-            out_purchase.append(value)
-            out_profile.append(profile)
-            out_seen.append(seen)
-    if previous is None:
-        return
-    state.update((previous[0], bool(seen), profile))
-    if out_seq:
+    seqs, sides = seqs[order], sides[order]
+    # Position 0 of the values is the profile known before this batch.
+    values = np.concatenate([[profile], rows["value"].to_numpy(dtype=object)[order]])
+    change = (sides == 0) & (seqs > last_change)
+    current = np.maximum.accumulate(np.where(change, np.arange(1, len(seqs) + 1), 0))
+    if change.any():
+        value = values[current[-1]]
+        state.update((int(seqs[change][-1]), True, None if pd.isna(value) else value))
+    bought = sides == 1
+    if bought.any():
         yield pd.DataFrame(
-            {"seq": out_seq, "user": key[0], "purchase": out_purchase, "profile": out_profile, "seen": out_seen}
+            {"seq": seqs[bought], "user": key[0], "purchase": values[1:][bought],
+             "profile": values[current[bought]], "seen": (current[bought] > 0) | bool(seen)}
         )
