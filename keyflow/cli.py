@@ -13,10 +13,10 @@ import argparse
 import inspect
 from collections.abc import Callable
 
-from keyflow.plans import balances, custom, enrichment, preferences, profiles, quality, words
+from keyflow.plans import balances, custom, enrichment, preferences, profiles, quality, topics, words
 from keyflow.streaming import jobs as streaming
 
-_MODULES = (words, balances, preferences, profiles, enrichment, quality, custom, streaming)
+_MODULES = (words, balances, preferences, profiles, enrichment, quality, topics, custom, streaming)
 
 
 def jobs() -> dict[str, Callable]:

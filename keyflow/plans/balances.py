@@ -23,6 +23,7 @@ from keyflow.functions.wire import (
     parse_json_object,
 )
 from keyflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Agg, bucket_width, running
+from keyflow.plans.strict import check
 from keyflow.session import apply_job_settings, run_folder, shared_root
 from keyflow.sources.file_log import (
     completed_batches,
@@ -239,11 +240,19 @@ def dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_keyed_log(deduped, f"{run_folder(spark, 'dedupe_transactions')}/log")
 
 
-def account_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+def undecodable(txn_log: DataFrame) -> DataFrame:
+    """Records that end a strict run: bad ones that have a key and a value."""
+    bad = decode(records(txn_log, "key", "value")).where(F.col("reason").isNotNull())
+    return bad.where(~F.col("reason").isin("null_key", "null_value")).select("seq", "value", "reason")
+
+
+def account_balances(spark: SparkSession, tables_dir: str, on_error: str = "skip") -> DataFrame:
     """Count, balance and latest time per account over the whole log."""
     apply_job_settings(spark)
+    log = _txn_log(spark, tables_dir)
+    check("account_balances", undecodable(log), on_error)
     folder = run_folder(spark, "account_balances")
-    decoded = save_table(sends(_txn_log(spark, tables_dir)), f"{folder}/sends")
+    decoded = save_table(sends(log), f"{folder}/sends")
     save_table(
         decoded.where(F.col("reason").isNotNull()).select("seq", F.col("account").alias("key"), "value", "reason"),
         f"{folder}/quarantine",
@@ -252,6 +261,26 @@ def account_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return save_table(balances_of(valid), f"{folder}/balances")
 
 
+def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and UTC day: opening balance, transactions, money in and out, closing
+    balance. Days are summed before the running balance, so a hot account costs one row
+    per day."""
+    apply_job_settings(spark)
+    amount = F.col("amount")
+    days = transactions(_txn_log(spark, tables_dir)).groupBy("account", F.to_date("txn_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.sum(F.greatest(amount, F.lit(0))).cast("long").alias("money_in"),
+        F.sum(F.least(amount, F.lit(0))).cast("long").alias("money_out"),
+    )
+    earlier = Window.partitionBy("account").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.coalesce(F.sum(F.col("money_in") + F.col("money_out")).over(earlier), F.lit(0))
+    statements = days.withColumn("opening_balance", opening).select(
+        "account", "day", "opening_balance", "txn_count", "money_in", "money_out",
+        (F.col("opening_balance") + F.col("money_in") + F.col("money_out")).alias("closing_balance"),
+    )
+    return save_table(statements, f"{run_folder(spark, 'account_statements')}/statements")
+
+
 def encode_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balances in the output wire format, written as a log keyed by account."""
     apply_job_settings(spark)
@@ -507,6 +536,19 @@ SELECT key AS account, count(*) AS txn_count, CAST(sum(amount) AS BIGINT) AS bal
 FROM sends WHERE reason IS NULL GROUP BY key"""
 )
 
+ACCOUNT_STATEMENTS_SQL = (
+    "WITH " + _DECODED_SQL + r""",
+sends AS (
+  SELECT * FROM checked
+  QUALIFY row_number() OVER (PARTITION BY producer_id, producer_seq ORDER BY seq) = 1),
+days AS (
+  SELECT key AS account, CAST(txn_time AS DATE) AS day, count(*) AS txn_count,
+         CAST(sum(greatest(amount, 0)) AS BIGINT) AS money_in, CAST(sum(least(amount, 0)) AS BIGINT) AS money_out
+  FROM sends WHERE reason IS NULL GROUP BY ALL)
+SELECT account, day, closing_balance - money_in - money_out AS opening_balance, txn_count, money_in, money_out, closing_balance
+FROM (SELECT *, CAST(sum(money_in + money_out) OVER (PARTITION BY account ORDER BY day) AS BIGINT) AS closing_balance FROM days)"""
+)
+
 PRODUCER_RETRY_REPORT_SQL = r"""
 SELECT producer_id, count(*) AS sends, CAST(sum(copies) AS BIGINT) AS records,
        CAST(sum(CASE WHEN copies > 1 THEN 1 ELSE 0 END) AS BIGINT) AS retried_sends,

@@ -8,13 +8,14 @@ new choice retracts the old one, and a colour whose users all left keeps a zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import contains_text, delimited_field, in_allow_list, lowercase
 from keyflow.functions.wire import long_to_bytes, to_utf8
-from keyflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Agg, bucket_width, running
+from keyflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Agg, bucket_width, previous_in_key, running
 from keyflow.operators.tables import regroup_deltas
+from keyflow.plans.strict import check
 from keyflow.session import apply_job_settings, run_folder
 from keyflow.sources.file_log import latest_per_key, save_table, write_keyed_log
 from keyflow.sources.logs import read_log, records
@@ -111,13 +112,22 @@ def colour_deltas(
     return deltas_of(choices_of(records(log, "value")), bucket_width(log, rows_per_bucket=rows_per_bucket))
 
 
-def preference_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def without_colour(lines: DataFrame) -> DataFrame:
+    """Lines that end a strict run: null ones, and those with nothing but commas after
+    the first comma."""
+    value = F.col("value")
+    reason = F.when(value.isNull(), "null_value").when(value.rlike(r"^[^,]*,+\z"), "no_colour")
+    return lines.select("seq", "value", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def preference_counts(spark: SparkSession, tables_dir: str, on_error: str = "skip") -> DataFrame:
     """Users per current colour, emptied colours at zero.
 
     Writes the cleaned choices as an intermediate log keyed by user, reads it back
     as the table of current choices and writes the counts keyed by colour.
     """
     apply_job_settings(spark)
+    check("preference_counts", without_colour(_lines(spark, tables_dir)), on_error)
     folder = run_folder(spark, "preference_counts")
     choices = write_keyed_log(choices_of(_lines(spark, tables_dir)), f"{folder}/choices", key="user")
     return save_table(counts_of(choices), f"{folder}/counts")
@@ -164,6 +174,42 @@ def preference_count_update_log(
     return write_keyed_log(updates, f"{folder}/log", order_by=("seq", "delta"))
 
 
+def daily_colour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users per current colour at the end of each UTC day.
+
+    Choices are reduced to each user's last one of a day. A day on which a user's colour
+    moves adds one to the new colour and takes one from the old; the counts are running
+    sums of these changes over the days.
+    """
+    apply_job_settings(spark)
+    lines = records(read_log(spark, tables_dir, "choice_log"), "value", "ts")
+    choices = check_choices(lines).where(F.col("reason").isNull()).select("seq", "user", "colour", F.to_date("ts").alias("day"))
+    daily = choices.groupBy("user", "day").agg(F.max(F.struct("seq", "colour")).alias("last"))
+    by_day = Window.partitionBy("user").orderBy("day")
+    held = F.max("last").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))["colour"]
+    before = F.max("last").over(by_day.rowsBetween(Window.unboundedPreceding, -1))["colour"]
+    moves = F.array(F.struct(held.alias("colour"), F.lit(1).alias("n")), F.struct(before.alias("colour"), F.lit(-1).alias("n")))
+    changes = daily.select("day", moves.alias("moves")).select("day", F.inline("moves")).where("colour is not null")
+    # Every day with a choice lists every colour ever chosen; both are few.
+    days = choices.groupBy("day").agg(F.lit(0).alias("n"))
+    colours = [r["colour"] for r in choices.select("colour").distinct().collect()]
+    grid = days.select("day", F.explode(F.array(*map(F.lit, colours)).cast("array<string>")).alias("colour"), "n")
+    sums = changes.unionByName(grid).groupBy("day", "colour").agg(F.sum("n").alias("n"))
+    return sums.select("day", "colour", F.sum("n").over(Window.partitionBy("colour").orderBy("day")).alias("n"))
+
+
+def colour_switch_rates(spark: SparkSession, tables_dir: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """How often each user's current colour changes to another, per week of the log."""
+    apply_job_settings(spark)
+    log = read_log(spark, tables_dir, "choice_log")
+    span = log.agg((F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / 1e6).first()[0]
+    width = bucket_width(log, rows_per_bucket=rows_per_bucket)
+    choices = previous_in_key(choices_of(records(log, "value")), ["user"], ["seq"], ["colour"], width=width)
+    switches = choices.groupBy("user").agg(F.count_if(F.col("previous.colour") != F.col("colour")).alias("n_switches"))
+    rate = F.col("n_switches") * 604800 / F.lit(span) if span else F.lit(None).cast("double")
+    return switches.withColumn("switches_per_week", rate)
+
+
 # --- SQL stating the result (DuckDB over the raw logs, registered as views) ----------------------
 
 _CHOICES_SQL = r"""
@@ -204,3 +250,20 @@ SELECT seq, CAST(delta AS INTEGER) AS delta, colour,
        CAST(sum(delta) OVER (PARTITION BY colour ORDER BY seq, delta
                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS n
 FROM deltas"""
+
+DAILY_COLOUR_COUNTS_SQL = r"""
+WITH choices AS (
+  SELECT DISTINCT seq, lower(split_part(value, ',', 1)) AS "user", lower(split_part(value, ',', 2)) AS colour, CAST(ts AS DATE) AS day
+  FROM choice_log WHERE contains(value, ',') AND lower(split_part(value, ',', 2)) IN ('green', 'blue', 'red')),
+held AS (
+  SELECT d.day, c."user", arg_max(c.colour, c.seq) AS colour
+  FROM (SELECT DISTINCT day FROM choices) d JOIN choices c ON c.day <= d.day GROUP BY ALL)
+SELECT d.day, k.colour, count(h."user") AS n
+FROM (SELECT DISTINCT day FROM choices) d CROSS JOIN (SELECT DISTINCT colour FROM choices) k
+LEFT JOIN held h ON h.day = d.day AND h.colour = k.colour GROUP BY ALL"""
+
+COLOUR_SWITCH_RATES_SQL = "WITH " + _CHOICES_SQL + r""",
+steps AS (SELECT "user", colour, lag(colour) OVER (PARTITION BY "user" ORDER BY seq) AS before FROM choices)
+SELECT "user", count(*) FILTER (WHERE before <> colour) AS n_switches,
+       n_switches * 604800 / ((SELECT epoch_us(max(ts)) - epoch_us(min(ts)) FROM choice_log) / 1e6) AS switches_per_week
+FROM steps GROUP BY ALL"""

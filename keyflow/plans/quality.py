@@ -1,4 +1,4 @@
-"""A profile of every raw log, taken before the jobs run."""
+"""Checks of the raw logs: a profile of each, and where strict runs stop."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.plans import balances, preferences, words
+from keyflow.plans.strict import BadRecord
 from keyflow.session import apply_job_settings, run_folder
 from keyflow.sources.file_log import save_table
 from keyflow.sources.logs import SCHEMAS, read_log
@@ -38,6 +40,23 @@ def profile_log(log: DataFrame, name: str) -> DataFrame:
     )
 
 
+def strict_run_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the jobs in strict mode and report the record that stopped each, with the
+    number of records before it. Jobs without such a record have no row."""
+    apply_job_settings(spark)
+    runs = (
+        ("line_log", words.word_count), ("choice_log", preferences.preference_counts), ("txn_log", balances.account_balances)
+    )
+    stops = []
+    for name, job in runs:
+        try:
+            job(spark, tables_dir, on_error="fail")
+        except BadRecord as bad:
+            before = read_log(spark, tables_dir, name).where(F.col("seq") < bad.seq).select("seq").distinct().count()
+            stops.append((bad.job, bad.seq, bad.value, bad.reason, before))
+    return spark.createDataFrame(stops, "job string, seq long, value string, reason string, n_before long")
+
+
 def log_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per raw log; written as a table."""
     apply_job_settings(spark)

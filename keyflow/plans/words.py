@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.text import tokenize, tokenize_unicode
 from keyflow.functions.wire import bytes_to_long, from_utf8, long_to_bytes, to_utf8
 from keyflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Agg, bucket_width, running
+from keyflow.plans.strict import check
 from keyflow.session import apply_job_settings, run_folder
 from keyflow.sources.file_log import save_table, write_keyed_log
 from keyflow.sources.logs import read_log, records
@@ -90,10 +91,12 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records(read_log(spark, tables_dir, "line_log"), "value")
 
 
-def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_count(spark: SparkSession, tables_dir: str, on_error: str = "skip") -> DataFrame:
     """Count every lower-cased word of the text log; writes the table keyed by word."""
     apply_job_settings(spark)
-    counts = count_words(_lines(spark, tables_dir))
+    lines = _lines(spark, tables_dir)
+    check("word_count", lines.where(F.col("value").isNull()).withColumn("reason", F.lit("null_value")), on_error)
+    counts = count_words(lines)
     return save_table(counts, f"{run_folder(spark, 'word_count')}/counts")
 
 
@@ -209,6 +212,27 @@ def line_log_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def trending_words(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """The k words of each UTC week (from Monday) whose use rose most against the week
+    before. A week's count also enters the next week as its count before, so one
+    aggregation yields both; Spark keeps k words per task before it ranks a week."""
+    apply_job_settings(spark)
+    log = read_log(spark, tables_dir, "line_log")
+    lines = records(log, "value", "ts").where(F.col("value").isNotNull())
+    week = F.date_trunc("week", "ts").cast("date")
+    words = lines.select(week.alias("week"), F.explode(tokenize(F.col("value"))).alias("word")).where("word <> ''")
+    counts = words.groupBy("week", "word").agg(F.count(F.lit(1)).alias("c"))
+    both = F.array(
+        F.struct("week", F.col("c").alias("n"), F.lit(0).alias("n_before")),
+        F.struct(F.date_add("week", 7).alias("week"), F.lit(0).alias("n"), F.col("c").alias("n_before")),
+    )
+    weeks = counts.select("word", F.inline(both)).groupBy("week", "word").agg(F.sum("n").alias("n"), F.sum("n_before").alias("n_before"))
+    first = log.agg(F.min(week)).first()[0]
+    rising = weeks.withColumn("rise", F.col("n") - F.col("n_before")).where((F.col("rise") >= 1) & (F.col("week") > F.lit(first)))
+    rank = F.row_number().over(Window.partitionBy("week").orderBy(F.desc("rise"), "word"))
+    return rising.withColumn("rank", rank).where(F.col("rank") <= k).select("week", "rank", "word", "n", "n_before", "rise")
+
+
 # --- SQL stating the result (DuckDB over the raw logs, registered as views) ----------------------
 
 WORD_COUNT_SQL = r"""
@@ -232,3 +256,16 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word,
 FROM counts ORDER BY n DESC, word LIMIT 20
 """
 
+
+TRENDING_WORDS_SQL = r"""
+WITH lines AS (SELECT DISTINCT seq, value, CAST(date_trunc('week', ts) AS DATE) AS week FROM line_log),
+counts AS (
+  SELECT week, word, count(*) AS n
+  FROM (SELECT week, unnest(regexp_extract_all(lower(value), '\w+')) AS word FROM lines WHERE value IS NOT NULL)
+  GROUP BY ALL),
+rises AS (
+  SELECT c.week, c.word, c.n, coalesce(b.n, 0) AS n_before, c.n - coalesce(b.n, 0) AS rise
+  FROM counts c LEFT JOIN counts b ON b.word = c.word AND b.week = c.week - 7
+  WHERE c.week > (SELECT min(week) FROM lines))
+SELECT week, CAST(row_number() OVER (PARTITION BY week ORDER BY rise DESC, word) AS INTEGER) AS rank, word, n, n_before, rise
+FROM rises WHERE rise >= 1 QUALIFY rank <= 20"""
