@@ -10,6 +10,7 @@ Arrow batches so no key has to fit in memory.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyflow.operators.ordered import bucket_width
 from keyflow.plans.balances import transactions
 from keyflow.plans.preferences import ALLOWED_COLOURS
 from keyflow.session import apply_job_settings
@@ -66,6 +68,10 @@ def flat_map_values(log: DataFrame, fn: SeriesFn) -> DataFrame:
     )
 
 
+# Rows of one key that a mergeable fold handles in one piece.
+ROWS_PER_PIECE = 1_000_000
+
+
 def fold_by_key(
     df: DataFrame,
     key: str,
@@ -74,6 +80,8 @@ def fold_by_key(
     step: Callable[[Any, dict], Any],
     finish: Callable[[Any], dict],
     schema: T.StructType,
+    merge: Callable[[Any, Any], Any] | None = None,
+    rows_per_piece: int = ROWS_PER_PIECE,
 ) -> DataFrame:
     """Fold each key's rows in ``order`` with a user initializer and step function.
 
@@ -81,28 +89,51 @@ def fold_by_key(
     single pass per partition: the accumulator of the current key is carried across
     Arrow batches and emitted (through ``finish``) when the key changes. Memory stays
     at one batch plus one accumulator, however large a key is.
+
+    Without ``merge`` a key is folded by one task. With it, ``merge(earlier, later)``
+    combines the accumulators of two stretches of a key; rows are then folded in pieces
+    of consecutive order, so a hot key is spread over many tasks, and the pieces'
+    accumulators are merged in order.
     """
     ship_package_by_value()
     key_field = schema[key].name
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, acc, out = None, None, []
+    def fold(batches: Iterator[pd.DataFrame], parts: list[str], start, advance) -> Iterator[tuple[tuple, Any]]:
+        current, acc = None, None
         for batch in batches:
             for row in batch.to_dict("records"):
-                k = row[key]
-                if k != current:
+                group = tuple(row[p] for p in parts)
+                if group != current:
                     if current is not None:
-                        out.append({key_field: current, **finish(acc)})
-                    current, acc = k, init()
-                acc = step(acc, row)
-            if out:
-                yield pd.DataFrame(out, columns=schema.fieldNames())
-                out = []
+                        yield current, acc
+                    current, acc = group, start()
+                acc = advance(acc, row)
         if current is not None:
-            yield pd.DataFrame([{key_field: current, **finish(acc)}], columns=schema.fieldNames())
+            yield current, acc
+
+    def finished(batches: Iterator[pd.DataFrame], start, advance) -> Iterator[pd.DataFrame]:
+        for (k,), acc in fold(batches, [key], start, advance):
+            yield pd.DataFrame([{key_field: k, **finish(acc)}], columns=schema.fieldNames())
+
+    if merge is None:
+        arranged = df.repartition(key).sortWithinPartitions(key, order)
+        return arranged.mapInPandas(lambda batches: finished(batches, init, step), schema)
+
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for (k, piece), acc in fold(batches, [key, "__piece"], init, step):
+            yield pd.DataFrame({key: [k], "__piece": [piece], "__acc": [pickle.dumps(acc)]})
+
+    def join(acc: Any, row: dict) -> Any:
+        later = pickle.loads(row["__acc"])
+        return later if acc is None else merge(acc, later)
 
-    arranged = df.repartition(key).sortWithinPartitions(key, order)
-    return arranged.mapInPandas(fold, schema)
+    width = bucket_width(df, order, rows_per_piece)
+    cut = df.withColumn("__piece", F.floor(F.col(order) / width)).repartition(key, "__piece")
+    partial = cut.sortWithinPartitions(key, "__piece", order).mapInPandas(
+        pieces, f"`{key}` {df.schema[key].dataType.simpleString()}, __piece long, __acc binary"
+    )
+    arranged = partial.repartition(key).sortWithinPartitions(key, "__piece")
+    return arranged.mapInPandas(lambda batches: finished(batches, lambda: None, join), schema)
 
 
 # --- examples of user functions, used by the jobs below ---------------------------------
@@ -170,6 +201,14 @@ def balance_step(acc: dict, row: dict) -> dict:
     }
 
 
+def balance_merge(earlier: dict, later: dict) -> dict:
+    return {
+        "count": earlier["count"] + later["count"],
+        "balance": earlier["balance"] + later["balance"],
+        "time": max(earlier["time"], later["time"]),
+    }
+
+
 def balance_finish(acc: dict) -> dict:
     return {"txn_count": acc["count"], "balance": acc["balance"], "last_ms": acc["time"]}
 
@@ -197,14 +236,19 @@ def custom_flat_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flat_map_values(lines, split_words).select("seq", "pos", F.col("value").alias("word"))
 
 
-def balance_custom_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
+def balance_custom_fold(
+    spark: SparkSession, tables_dir: str, rows_per_piece: int = ROWS_PER_PIECE
+) -> DataFrame:
     """Each account's transactions folded in seq order by user Python functions
     (count, sum, latest time); gives the rows of the built-in balances."""
     apply_job_settings(spark)
     txns = transactions(read_log(spark, tables_dir, "txn_log")).select(
         "account", "seq", "amount", F.unix_millis("txn_time").alias("txn_ms")
     )
-    folded = fold_by_key(txns, "account", "seq", balance_init, balance_step, balance_finish, BALANCE_FOLD_SCHEMA)
+    folded = fold_by_key(
+        txns, "account", "seq", balance_init, balance_step, balance_finish, BALANCE_FOLD_SCHEMA,
+        merge=balance_merge, rows_per_piece=rows_per_piece,
+    )
     return folded.select(
         "account", "txn_count", "balance",
         F.greatest(F.timestamp_millis("last_ms"), F.lit("1970-01-01 00:00:00").cast("timestamp")).alias("last_time"),

@@ -162,6 +162,22 @@ def test_upsert_and_changelog_equal_whole_balances(spark, fx):
 
 def test_custom_fold_equals_balances(spark, fx):
     assert _final(custom.balance_custom_fold(spark, fx).collect()) == EXPECTED
+    assert _final(custom.balance_custom_fold(spark, fx, rows_per_piece=2).collect()) == EXPECTED
+
+
+def test_merged_fold_keeps_the_order_of_rows(spark):
+    rows = spark.createDataFrame([(i, "hot" if i % 3 else "cold") for i in range(60)], "seq long, k string")
+    schema = "k string, n string"
+    from pyspark.sql.types import _parse_datatype_string
+
+    def run(**options):
+        folded = custom.fold_by_key(
+            rows, "k", "seq", lambda: "", lambda acc, row: f"{acc}{row['seq']},", lambda acc: {"n": acc},
+            _parse_datatype_string(schema), **options,
+        )
+        return sorted(map(tuple, folded.collect()))
+
+    assert run() == run(merge=lambda a, b: a + b, rows_per_piece=7)
 
 
 def test_generated_transactions(spark, fx):

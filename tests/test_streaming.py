@@ -3,12 +3,18 @@ log is cut into micro-batches, including across a stop and restart."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from keyflow.plans import balances, enrichment, preferences, words
+from keyflow.sources.file_log import read_changelog
 from keyflow.sources.logs import read_log
-from keyflow.streaming import jobs
+from keyflow.streaming import apps, jobs
+from keyflow.streaming import feed as feed_module
+from keyflow.streaming.feed import run_segments
 
 PAIRS = {
     "word_count_streaming": (jobs.word_count_streaming, words.word_count),
@@ -52,7 +58,90 @@ def test_word_count_update_log_never_decreases(spark, fx):
 
 
 def test_exactly_once_replays_into_the_same_batch(spark, tables):
-    """On real data the crash happens after a batch with changes; the replayed
-    batch overwrites its folder and the balances still match."""
-    got = jobs.account_balances_exactly_once(spark, tables, fail_after_batch=0)
+    """The planned stop happens after a batch is written; its replay replaces the folder,
+    so no account is in it twice."""
+    run = jobs._Run(spark, tables, "exactly_once_test")
+    got, stopped = jobs._exactly_once(run, fail_after_batch=0)
+    assert stopped == [0]
+    replayed = spark.read.parquet(f"{run.path('balances')}/batch_id=0")
+    assert 0 < replayed.count() == replayed.select("account").distinct().count()
     assert_same_rows(got.collect(), balances.account_balances(spark, tables).collect())
+
+
+def test_inner_log_holds_purchases_with_a_profile(spark, fx):
+    run = jobs._Run(spark, fx, "inner_log_test")
+    feed = run.enrichment_feed()
+    run_segments([feed], [run.starter(apps.purchase_enrichment, feed.stream(spark), "enriched")])
+    inner = read_changelog(spark, f"{run.path('enriched')}/inner").drop("batch_id")
+    assert_same_rows(inner.collect(), enrichment.enrich_purchases_asof_inner(spark, fx).select(*inner.columns).collect())
+
+
+def test_small_segments_cut_at_the_median(spark, fx, monkeypatch):
+    """However many segments the cap makes, one of them ends at the median seq."""
+    monkeypatch.setattr(feed_module, "ROWS_PER_SEGMENT", 2)
+    log = read_log(spark, fx, "line_log")
+    seqs = sorted({r["seq"] for r in log.select("seq").collect()})
+    cuts = feed_module.seq_cuts([log], 2)
+    assert len(cuts) > 1 and seqs[(len(seqs) + 1) // 2 - 1] in cuts
+    run = jobs._Run(spark, fx, "segments_test")
+    feed = run.feed("line_log", 2)
+    sizes = []
+
+    def count(batch, batch_id):
+        sizes.append(batch.select("seq").distinct().count())
+
+    def start():
+        return apps.start(feed.stream(spark), run.path("checkpoint"), count, "append")
+
+    run_segments([feed], [start])
+    assert sum(sizes) == len(seqs) and max(sizes) <= 2
+
+
+def test_seq_at_rank(spark, monkeypatch):
+    monkeypatch.setattr(feed_module, "RANK_BUCKETS", 3)
+    seqs = [5, 6, 7, 1000, 1001, 50_000]
+    table = spark.createDataFrame([(s,) for s in seqs], "seq long")
+    assert [feed_module.seq_at_rank(table, r + 1) for r in range(len(seqs))] == seqs
+
+
+def test_late_purchase_is_enriched_once(spark, tmp_path):
+    """A purchase that arrives after newer records of its user gets the profile current
+    on arrival; its repeated delivery adds nothing. A late profile change is superseded."""
+    schema = "seq long, key string, value string, side int"
+    batches = [[(10, "ann", "old", 0), (20, "ann", "new", 0)], [(5, "ann", "tea", 1), (15, "ann", "late", 0)], [(5, "ann", "tea", 1), (30, "ann", "jam", 1)]]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{tmp_path}/log")
+        stream = feed_module.read_stream(spark, f"{tmp_path}/log", schema)
+        apps.purchase_enrichment(stream, f"{tmp_path}/checkpoint", f"{tmp_path}/out").awaitTermination()
+    got = apps.purchase_enrichment_table(spark, f"{tmp_path}/out").collect()
+    assert sorted((r["seq"], r["profile"]) for r in got) == [(5, "new"), (30, "new")]
+
+
+def test_application_restarts(spark, fx):
+    rows = {(r["application"], r["start_no"]): r for r in jobs.application_restarts(spark, fx).collect()}
+    assert len(rows) == 12
+    final = {
+        "word_count": words.word_count(spark, fx).agg(F.count("*"), F.sum("n")),
+        "preference_counts": preferences.preference_counts(spark, fx).agg(F.count("*"), F.sum("n")),
+        "account_balances": balances.account_balances(spark, fx).agg(F.count("*"), F.sum("txn_count")),
+        "purchase_enrichment": enrichment.purchase_enrichment(spark, fx).agg(F.count("*"), F.count_if("in_inner")),
+    }
+    for name, expected in final.items():
+        assert (rows[name, 3]["out_rows"], rows[name, 3]["out_total"]) == tuple(expected.first())
+    size = read_log(spark, fx, "line_log").select("seq").distinct().count()
+    read = [rows["word_count", k]["n_records"] for k in (1, 2, 3)]
+    assert read == [-(-k * size // 3) - -(-(k - 1) * size // 3) for k in (1, 2, 3)]
+
+
+def test_live_balances(spark, fx):
+    before = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    got = jobs.live_balances(spark, fx, rounds=3).collect()
+    accounts = {r["key"] for r in read_log(spark, fx, "txn_log").collect()} - {None}
+    by_account = {a: sorted((r for r in got if r["account"] == a), key=lambda r: r["txn_count"]) for a in accounts}
+    assert len(got) == 3 * len(accounts)
+    for rows in by_account.values():
+        assert [r["txn_count"] for r in rows] == [1, 2, 3]
+        assert [r["balance"] for r in rows] == [sum(x["amount"] for x in rows[: i + 1]) for i in range(3)]
+        times = [r["txn_time"] for r in rows]
+        assert times == sorted(set(times)) == [r["last_time"] for r in rows]
+        assert times[0] >= before - dt.timedelta(milliseconds=1)
