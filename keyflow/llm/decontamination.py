@@ -30,7 +30,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import read_table, store, without
+from keyflow.llm.tables import read_table, temporary_folder, without
+from keyflow.session import run_folder
 
 DEFAULT_WINDOW = 10
 SEGMENT_BYTES = 1 << 20
@@ -81,8 +82,9 @@ def _invert(segment: int, ids: list, texts: list[list[bytes]]) -> dict:
     }
 
 
-def build_index(docs: DataFrame) -> DataFrame:
-    """Write the positional index of ``docs`` (``doc_id``, ``text``) to shared storage."""
+def build_index(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Write the positional index of ``docs`` (``doc_id``, ``text``) to ``path``, by default
+    a new folder on shared storage. Small row groups bound what a reader holds at once."""
     schema = pa.schema(
         [("segment", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_words", pa.list_(pa.int32())),
          ("terms", pa.list_(pa.int64())), ("ends", pa.list_(pa.int32())), ("positions", pa.list_(pa.int32()))]
@@ -104,7 +106,9 @@ def build_index(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist([_invert(segment, ids, texts)], schema)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return store(rows.mapInArrow(scan, INDEX_SCHEMA), "decontamination", ROW_GROUP_BYTES)
+    path = path or run_folder(docs.sparkSession, "decontamination")
+    rows.mapInArrow(scan, INDEX_SCHEMA).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{path}/index")
+    return docs.sparkSession.read.parquet(f"{path}/index")
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -256,10 +260,9 @@ def find_items(
     return matches
 
 
-def contamination(docs: DataFrame, items: DataFrame, window: int = DEFAULT_WINDOW, slop: int = 0) -> DataFrame:
-    """Per document its words, the words that item windows cover, and the items found:
-    ``doc_id, n_words, n_hit, item_ids``."""
-    index = build_index(docs)
+def contamination(index: DataFrame, items: DataFrame, window: int = DEFAULT_WINDOW, slop: int = 0) -> DataFrame:
+    """Per indexed document its words, the words that item windows cover, and the items
+    found: ``doc_id, n_words, n_hit, item_ids``."""
     documents = index.select("segment", F.posexplode(F.arrays_zip("doc_ids", "doc_words")).alias("ordinal", "doc"))
     found = (
         find_items(index, items, window, slop)
@@ -288,13 +291,16 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = DEFAULT_WINDO
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` in which no window of an item occurs."""
-    return without(docs, contamination(docs, items, **options).where("n_hit > 0"), "decontamination")
+    """The rows of ``docs`` in which no window of an item occurs. The index goes once the
+    ids of the others are stored."""
+    with temporary_folder(docs.sparkSession, "decontamination") as path:
+        found = contamination(build_index(docs, path), items, **options)
+        return without(docs, found.where("n_hit > 0"), "decontamination")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in every document."""
-    found = contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    found = contamination(build_index(read_table(spark, tables_dir, "documents")), read_table(spark, tables_dir, "benchmark"))
     return found.select(
         "doc_id", "n_words", "n_hit",
         F.size("item_ids").cast("long").alias("n_items"),

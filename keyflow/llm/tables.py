@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.session import apply_job_settings, run_folder
-from keyflow.sources.file_log import save_table
+from keyflow.sources.file_log import hadoop_fs, save_table
 
 # ASCII white space: what separates words.
 SPACE = r"[\x20\x09-\x0D]+"
@@ -17,18 +20,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def store(df: DataFrame, job: str, row_group_bytes: int | None = None) -> DataFrame:
+@contextmanager
+def temporary_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder on shared storage that is removed at the end of the block. For large
+    tables that nothing reads any more once the block's results are stored."""
+    path = run_folder(spark, job)
+    try:
+        yield path
+    finally:
+        fs, folder = hadoop_fs(spark, path)
+        fs.delete(folder, True)
+
+
+def store(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new folder on shared storage and read it back.
 
     Later steps then start from files that outlive a lost executor, and the planner
     knows the table's real size, so it broadcasts a side only below its threshold.
-    ``row_group_bytes`` bounds what a reader of very wide rows holds at once.
     """
-    path = f"{run_folder(df.sparkSession, job)}/table"
-    if row_group_bytes is None:
-        return save_table(df, path)
-    df.write.option("parquet.block.size", row_group_bytes).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return save_table(df, f"{run_folder(df.sparkSession, job)}/table")
 
 
 def without(docs: DataFrame, rejected: DataFrame, job: str) -> DataFrame:

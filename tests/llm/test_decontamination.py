@@ -47,7 +47,7 @@ def test_same_as_searching_every_text(spark, documents, monkeypatch, limits):
         monkeypatch.setattr(D, name, value)
     docs = list(enumerate(texts(1, 60))) + [(100, None), (101, ""), (102, "A, b!\nC--d"), (102, "A, b!\nC--d")]
     items = [(i, t) for i, t in enumerate(texts(2, 12))] + [(3, "c d c d"), (50, None), (51, "?!"), (52, "zebra")]
-    got = D.contamination(documents(docs), spark.createDataFrame(items, "item_id long, text string"), window=4)
+    got = D.contamination(D.build_index(documents(docs)), spark.createDataFrame(items, "item_id long, text string"), window=4)
     rows = sorted((r["doc_id"], r["n_words"], r["n_hit"], r["item_ids"]) for r in got.collect())
     assert rows == sorted((i, *plain_hits(t, items, 4)) for i, t in docs)
 
@@ -68,4 +68,4 @@ def test_documents_without_matches_stay(spark, documents):
     items = spark.createDataFrame([(1, "b c d")], "item_id long, text string")
     assert sorted(r["doc_id"] for r in D.drop_contaminated(docs, items).collect()) == [1, 2]
     assert D.drop_contaminated(docs, items.limit(0)).count() == 3
-    assert D.contamination(docs.limit(0), items).count() == 0
+    assert D.contamination(D.build_index(docs.limit(0)), items).count() == 0
