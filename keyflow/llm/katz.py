@@ -14,9 +14,9 @@ Rows per token would be many times the text, so tokens travel as arrays:
 3. Pair counts. Each chunk sends its distinct pairs to buckets, by context. The sums are
    the model table, one row per bucket. A context too frequent for one bucket is split by
    follower, and the parts of its backoff weight are added up afterwards.
-4. Scores. Each chunk sends its pairs with the documents that hold them; the bucket looks
-   them up, backs off where needed and returns a sum per document. Buckets with very
-   frequent pairs are served by several copies of their model row.
+4. Scores. Each chunk sends its distinct pairs; the bucket answers with their counts and
+   the contexts' backoff weights, and the chunk sums up its documents. Buckets
+   with very frequent pairs are served by several copies of their model row.
 
 Tokens are words (runs without ASCII white space, A-Z lower-cased) and one end per text.
 
@@ -39,10 +39,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import read_table, store
+from keyflow.llm.tables import read_table, store, temporary_folder
+from keyflow.sources.file_log import save_table
 
-CHUNK_TOKENS = 2_000_000
-BUCKET_TOKENS = 4_000_000
+CHUNK_TOKENS = 1_000_000
+BUCKET_TOKENS = 3_000_000
 MAX_SPLIT_CONTEXTS = 1_000_000  # bounds the table of split contexts that tasks share
 DISCOUNTED = 5  # counts up to this are discounted
 RESERVE = 0.5  # added to every context's count for followers never seen
@@ -115,9 +116,9 @@ class Unigrams:
 ENCODED = "chunk long, doc_ids array<long>, held_out array<boolean>, n_tokens array<int>, codes binary, words binary"
 
 
-def encode(docs: DataFrame) -> DataFrame:
-    """Chunks of ``docs`` (``doc_id, text, held_out``). Codes number the chunk's distinct
-    words from the most frequent."""
+def encode(docs: DataFrame, path: str) -> DataFrame:
+    """Write the chunks of ``docs`` (``doc_id, text, held_out``) to ``path``. Codes number a
+    chunk's distinct words from the most frequent."""
     names = [part.split()[0] for part in ENCODED.split(", ")]
 
     def chunk_row(number: int, ids: list, held: list, texts: list[list[bytes]]) -> pa.RecordBatch:
@@ -150,7 +151,7 @@ def encode(docs: DataFrame) -> DataFrame:
             yield chunk_row(number, ids, held, texts)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce("held_out", F.lit(False)))
-    return store(rows.mapInArrow(scan, ENCODED), "katz")
+    return save_table(rows.mapInArrow(scan, ENCODED), f"{path}/encoded")
 
 
 class Chunk:
@@ -342,27 +343,27 @@ class ModelPart:
         self.counts, seen = unpack(row["counts"]), unpack(row["seen"], np.float64)
         begins = np.concatenate([[0], ends[:-1]])
         self.keys = (np.repeat(np.arange(len(ends)), ends - begins) << PAIR_SHIFT) + unpack(row["followers"])
-        self.size = np.add.reduceat(self.counts, begins)
+        size = np.add.reduceat(self.counts, begins)
         rest = np.add.reduceat(self.counts - discount.of(self.counts), begins)
         for i in np.isin(self.contexts, list(split)).nonzero()[0]:
-            seen[i], self.size[i], rest[i] = split[int(self.contexts[i])]
-        self.backoff = (rest + RESERVE) / (self.size + RESERVE) / (1 - seen)
-        self.discounted = discount.of(self.counts)
-
-    def probability(self, context: np.ndarray, follower: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """Of each follower after its context; ``own`` is its unigram probability."""
-        at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
-        has_context = self.contexts[at] == context
-        key = (at << PAIR_SHIFT) + follower
+            seen[i], size[i], rest[i] = split[int(self.contexts[i])]
+        self.backoff = (rest + RESERVE) / (size + RESERVE) / (1 - seen)
+
+    def answer(self, context: np.ndarray, follower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The training count of every pair, and the backoff weight of every distinct
+        context. ``context`` is sorted."""
+        distinct, which = np.unique(context, return_inverse=True)
+        at = np.minimum(np.searchsorted(self.contexts, distinct), len(self.contexts) - 1)
+        has_context = self.contexts[at] == distinct
+        key = (at[which] << PAIR_SHIFT) + follower
         pair = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        is_seen = has_context & (follower >= 0) & (self.keys[pair] == key)
-        backed_off = np.where(has_context, self.backoff[at], 1.0) * own
-        return np.where(is_seen, self.discounted[pair] / (self.size[at] + RESERVE), backed_off)
+        is_seen = has_context[which] & (follower >= 0) & (self.keys[pair] == key)
+        return np.where(is_seen, self.counts[pair], 0), np.where(has_context, self.backoff[at], 1.0)
 
 
-def score(numbered: DataFrame, model: DataFrame, unigrams: Unigrams, router: Router) -> DataFrame:
-    """``chunk, ordinal, score``: the log10 probability of each document's tokens, but for
-    those after unknown words, which have their own probability alone."""
+def score(numbered: DataFrame, model: DataFrame, unigrams: Unigrams, distinct: int, router: Router) -> DataFrame:
+    """Per document its tokens, the known ones, the score of an additively smoothed unigram
+    model (``base_score``) and the model's own ``score``, both as log10 probabilities."""
     discount = Discount.fit(_sum_low(model))
     parts = model.select(F.inline("split")).groupBy("context").agg(
         F.sum("seen").alias("seen"), F.sum("count").alias("size"), *[F.sum(F.col("low")[r]).alias(f"n{r + 1}") for r in range(DISCOUNTED)]
@@ -371,65 +372,67 @@ def score(numbered: DataFrame, model: DataFrame, unigrams: Unigrams, router: Rou
     split = {r["context"]: (r["seen"], r["size"], sum(r[f"n{i}"] * k for i, k in enumerate(kept_back, 1))) for r in parts.collect()}
     copies = {r["bucket"]: math.ceil(r["tokens"] / (4 * BUCKET_TOKENS)) for r in model.select("bucket", "tokens").where(F.col("tokens") > 4 * BUCKET_TOKENS).collect()}
     shared = numbered.sparkSession.sparkContext.broadcast((split, copies))
-    columns = ("context", "follower", "total", "times", "documents")
-    sent = pa.schema([("bucket", pa.int64()), ("copy", pa.int64()), ("chunk", pa.int64()), *((c, pa.binary()) for c in columns)])
-    kinds = pa.schema([("chunk", pa.int64()), ("ordinal", pa.int32()), ("score", pa.float64())])
+    sent = pa.schema(
+        [("bucket", pa.int64()), ("copy", pa.int64()), ("chunk", pa.int64()), ("context", pa.binary()), ("follower", pa.binary())]
+    )
+    answer = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("counts", pa.binary()), ("backoff", pa.binary())])
+    kinds = pa.schema(
+        [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+         ("base_score", pa.float64()), ("score", pa.float64())]
+    )
+
+    def pairs(chunk: Chunk, row: dict) -> Iterator[dict]:
+        return _pairs(chunk, row, router, chunk.after_known(unpack(row["totals"])).nonzero()[0])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             chunk = Chunk(row)
-            for p in _pairs(chunk, row, router, chunk.after_known(unpack(row["totals"])).nonzero()[0]):
+            for p in pairs(chunk, row):
                 copy = hash(chunk.number) % shared.value[1].get(p["bucket"], 1)
-                yield _batch([{"bucket": p["bucket"], "copy": copy, "chunk": chunk.number, "context": pack_sorted(p["context"]), "follower": pack(p["follower"]),
-                               "total": pack(p["total"]), "times": pack(p["times"]), "documents": pack(p["documents"].astype(np.int32))}], sent)
+                yield _batch([{"bucket": p["bucket"], "copy": copy, "chunk": chunk.number,
+                               "context": pack_sorted(p["context"]), "follower": pack(p["follower"])}], sent)
 
     def look_up(requests: pa.Table, model_rows: pa.Table) -> pa.Table:
         part = ModelPart(model_rows.to_pylist()[0], discount, shared.value[0]) if model_rows.num_rows else None
         out = []
         for i in range(requests.num_rows):
             r = requests.slice(i, 1).to_pylist()[0]
-            own = unigrams.probability(unpack(r["total"]))
-            chance = part.probability(unpack_sorted(r["context"]), unpack(r["follower"]), own) if part else own
-            documents = unpack(r["documents"], np.int32)
-            sums = np.bincount(documents, np.repeat(np.log10(chance), unpack(r["times"])))
-            there = np.unique(documents)
-            out.append(pa.table([pa.array(np.full(len(there), r["chunk"])), pa.array(there, pa.int32()), pa.array(sums[there])], schema=kinds))
-        return pa.concat_tables(out) if out else kinds.empty_table()
-
-    requests = numbered.mapInArrow(send, "bucket long, copy long, chunk long, " + ", ".join(f"{c} binary" for c in columns))
+            context, follower = unpack_sorted(r["context"]), unpack(r["follower"])
+            none = np.zeros(len(context), np.int64), np.ones(len(np.unique(context)))
+            counts, backoff = part.answer(context, follower) if part else none
+            out.append({"chunk": r["chunk"], "bucket": r["bucket"], "counts": pack(counts), "backoff": pack(backoff)})
+        return pa.Table.from_pylist(out, answer)
+
+    def add_up(chunk_rows: pa.Table, answers: pa.Table) -> pa.Table:
+        row = chunk_rows.to_pylist()[0]
+        chunk, totals = Chunk(row), unpack(row["totals"])
+        found = {r["bucket"]: (unpack(r["counts"]), unpack(r["backoff"], np.float64)) for r in answers.to_pylist()}
+
+        def per_document(values: np.ndarray) -> np.ndarray:
+            return np.bincount(chunk.document, values, len(chunk.lengths))
+
+        own = np.log10(unigrams.probability(totals))[chunk.codes]
+        score = per_document(np.where(chunk.after_known(totals), 0.0, own))  # after unknown words
+        for p in pairs(chunk, row):
+            counts, backoff = found[p["bucket"]]
+            which = np.unique(p["context"], return_inverse=True)[1]
+            seen = discount.of(counts) / (p["context_total"] + RESERVE)
+            chance = np.where(counts > 0, seen, backoff[which] * unigrams.probability(p["total"]))
+            score += np.bincount(p["documents"], np.repeat(np.log10(chance), p["times"]), len(score))
+        base = np.log10((totals + 0.5) / (unigrams.tokens + 0.5 * (distinct + 1)))
+        known = per_document(totals[chunk.codes] > 0).astype(np.int64)
+        columns = [chunk.doc_ids, chunk.held_out, chunk.lengths.astype(np.int64), known, per_document(base[chunk.codes]), score]
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds.types)], schema=kinds)
+
+    requests = numbered.mapInArrow(send, "bucket long, copy long, chunk long, context binary, follower binary")
     served = model.select(
         "*", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("tokens") / (4 * BUCKET_TOKENS)), F.lit(1)) - 1)).alias("copy")
     ).drop("low", "split")
-    sums = requests.groupBy("bucket", "copy").cogroup(served.groupBy("bucket", "copy")).applyInArrow(look_up, "chunk long, ordinal int, score double")
-    return sums.groupBy("chunk", "ordinal").agg(F.sum("score").alias("score"))
-
-
-def word_scores(numbered: DataFrame, unigrams: Unigrams, distinct: int) -> DataFrame:
-    """Per document its tokens, the known ones, the score of an additively smoothed unigram
-    model (``base_score``) and that of the tokens after unknown words (``alone``)."""
-    kinds = pa.schema(
-        [("chunk", pa.int64()), ("ordinal", pa.int32()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
-         ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("alone", pa.float64())]
+    answers = requests.groupBy("bucket", "copy").cogroup(served.groupBy("bucket", "copy")).applyInArrow(
+        look_up, "chunk long, bucket long, counts binary, backoff binary"
     )
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            chunk, totals = Chunk(row), unpack(row["totals"])
-
-            def per_document(values: np.ndarray, chunk: Chunk = chunk) -> np.ndarray:
-                return np.bincount(chunk.document, values, len(chunk.lengths))
-
-            base = np.log10((totals + 0.5) / (unigrams.tokens + 0.5 * (distinct + 1)))
-            own = np.log10(unigrams.probability(totals))[chunk.codes]
-            columns = [
-                np.full(len(chunk.lengths), chunk.number), np.arange(len(chunk.lengths), dtype=np.int32), chunk.doc_ids, chunk.held_out,
-                chunk.lengths.astype(np.int64), per_document(totals[chunk.codes] > 0).astype(np.int64),
-                per_document(base[chunk.codes]), per_document(np.where(chunk.after_known(totals), 0.0, own)),
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.types)], schema=kinds)
-
-    return numbered.mapInArrow(
-        scan, "chunk long, ordinal int, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, alone double"
+    return numbered.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
 
 
@@ -442,14 +445,15 @@ def _sum_low(table: DataFrame) -> list[int]:
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """Train on the documents that are not ``held_out`` and score all: ``doc_id, held_out,
     n_tokens, n_known, train_tokens, base_score, score``."""
-    encoded = encode(docs.select("doc_id", "text", held_out.alias("held_out")))
-    size = encoded.select(F.inline(F.arrays_zip("n_tokens", "held_out"))).agg(
-        F.sum("n_tokens").alias("tokens"), F.count_if(~F.col("held_out")).alias("training")
-    ).first()
-    tokens = size["tokens"] or 0
-    buckets = max(1, math.ceil(tokens / BUCKET_TOKENS))
-    words = count_words(encoded, buckets)
-    numbered = number_words(encoded, words, buckets)
+    with temporary_folder(docs.sparkSession, "katz") as path:
+        encoded = encode(docs.select("doc_id", "text", held_out.alias("held_out")), path)
+        size = encoded.select(F.inline(F.arrays_zip("n_tokens", "held_out"))).agg(
+            F.sum("n_tokens").alias("tokens"), F.count_if(~F.col("held_out")).alias("training")
+        ).first()
+        tokens = size["tokens"] or 0
+        buckets = max(1, math.ceil(tokens / BUCKET_TOKENS))
+        words = count_words(encoded, buckets)
+        numbered = number_words(encoded, words, buckets)
 
     table = words.where("chunk is null")
     total = table.agg(F.sum("tokens").alias("tokens"), F.sum("distinct").alias("distinct")).first()
@@ -460,10 +464,9 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
     router = Router(buckets, max(BUCKET_TOKENS // 4, tokens // MAX_SPLIT_CONTEXTS), size["training"])
     model = count_pairs(numbered, unigrams, router)
-    scores = score(numbered, model, unigrams, router)
-    return word_scores(numbered, unigrams, total["distinct"] or 0).join(scores, ["chunk", "ordinal"], "left").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(unigrams.tokens).cast("long").alias("train_tokens"), "base_score",
-        (F.col("alone") + F.coalesce("score", F.lit(0.0))).alias("score"),
+    scores = score(numbered, model, unigrams, total["distinct"] or 0, router)
+    return scores.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(unigrams.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
 
