@@ -380,6 +380,8 @@ def enrich_purchases_streaming_snapshot(spark: SparkSession, tables_dir: str) ->
 def application_restarts(spark: SparkSession, tables_dir: str, starts: int = 3) -> DataFrame:
     """Run the four applications as services, each started several times while its log
     grows. From one start to the next only the input, checkpoint and output paths stay.
+    What a start finds of a large log is read segment by segment, so that no micro-batch
+    exceeds the cap.
 
     One row per application and start: the records read first in it, and the size and
     total of the output table afterwards.
@@ -397,10 +399,12 @@ def application_restarts(spark: SparkSession, tables_dir: str, starts: int = 3)
         for name, (feed, app, table, total) in applications.items():
             seen = 0
             for i in range(starts):
-                if i < feed.segments:
-                    feed.publish(i)
-                stream = read_stream(spark, feed.path, feed.log.schema)
-                app(stream, run.path(f"checkpoints/{name}"), run.path(name)).awaitTermination()
+                # A large log has several segments per start, a tiny one fewer than starts.
+                first, end = (k * max(feed.segments, starts) // starts for k in (i, i + 1))
+                for segment in range(first, end):
+                    feed.publish(segment)
+                    stream = read_stream(spark, feed.path, feed.log.schema)
+                    app(stream, run.path(f"checkpoints/{name}"), run.path(name)).awaitTermination()
                 arrived = spark.read.schema(feed.log.schema).parquet(feed.path).select("seq").distinct().count()
                 rows, sum_ = table(spark, run.path(name)).agg(F.count(F.lit(1)), total).first()
                 report.append((name, i + 1, arrived - seen, rows, sum_ or 0))

@@ -117,7 +117,10 @@ def test_late_purchase_is_enriched_once(spark, tmp_path):
     assert sorted((r["seq"], r["profile"]) for r in got) == [(5, "new"), (30, "new")]
 
 
-def test_application_restarts(spark, fx):
+@pytest.mark.parametrize("rows_per_segment", [feed_module.ROWS_PER_SEGMENT, 3])
+def test_application_restarts(spark, fx, monkeypatch, rows_per_segment):
+    """Every record is read, also when the cap makes more segments than starts."""
+    monkeypatch.setattr(feed_module, "ROWS_PER_SEGMENT", rows_per_segment)
     rows = {(r["application"], r["start_no"]): r for r in jobs.application_restarts(spark, fx).collect()}
     assert len(rows) == 12
     final = {
