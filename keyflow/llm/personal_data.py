@@ -11,7 +11,8 @@ personal data (it has a digit or an @ sign). Its potentials are
 
 The first two are learned; the last is the fixed ``AGREEMENT``. Pattern matches are fixed
 evidence. Loopy message passing spreads it over the document,
-and a token whose best label reaches ``MIN_MARGINAL`` becomes a further span. Weights are
+and a token whose best label reaches ``MIN_MARGINAL`` becomes a further span, also in
+texts without any match. Weights are
 learned from the pattern matches in about ``training_documents`` documents, picked by a
 hash of their ids.
 
@@ -46,7 +47,9 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGITS = re.compile(r"[^0-9]+")
-TOKEN = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
+CANDIDATE = re.compile(r"[0-9@]")
+# Begins only where a word does, so long words without a digit are read once.
+TOKEN = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+")
 EDGES = ".,;:!?()[]{}<>\"'|*#$%&"
 
 FEATURES = 1 << 12
@@ -172,10 +175,12 @@ def marginals(own: np.ndarray, ties: np.ndarray, potentials: np.ndarray) -> np.n
 
 def added_spans(text: str, spans: list[Span], field: Field) -> list[Span]:
     """Spans that the random field finds beside the patterns'."""
+    if not CANDIDATE.search(text):
+        return []
     tokens = candidate_tokens(text, spans)
     free = tokens.labels < 0
-    if not free.any() or free.all():
-        return []  # nothing left to label, or no evidence to spread
+    if not free.any():
+        return []  # nothing left to label
     own = field.weights[tokens.features].sum(axis=1)
     own[~free] = -30.0
     own[~free, tokens.labels[~free]] = 0.0
@@ -258,7 +263,7 @@ def find_personal_data(docs: DataFrame, field: Field | None) -> DataFrame:
             for i, value in enumerate(batch.column(1)):
                 text = value.as_py() or ""
                 spans = pattern_spans(text)
-                more = added_spans(text, spans, shared.value) if spans and shared.value else []
+                more = added_spans(text, spans, shared.value) if shared.value else []
                 for kind, _, _ in spans:
                     counts[kind, i] += 1
                 base.append(as_text(spans))

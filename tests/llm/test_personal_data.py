@@ -42,9 +42,9 @@ def test_patterns():
         assert P.pattern_spans(text) == plain_spans(text), text
 
 
-@pytest.mark.parametrize("text", ["1" * 300_000, "a@b" * 100_000, "@b.c " * 60_000, "+1" + " " * 200_000, "x" * 400_000 + "@"])
+@pytest.mark.parametrize("text", ["1" * 300_000, "a@b" * 100_000, "@b.c " * 60_000, "+1" + " " * 200_000, "x" * 400_000 + "@", "x" * 400_000 + " 1"])
 def test_long_runs_take_linear_time(text):
-    P.pattern_spans(text)
+    P.candidate_tokens(text, P.pattern_spans(text))
 
 
 def test_messages_are_exact_on_trees():
@@ -75,5 +75,8 @@ def test_repeated_numbers_become_spans(documents):
     assert got[900]["pattern_spans"] == "phone:5:22" and got[900]["n_phone"] == 1
     assert all(got[i]["spans"] == "" for i in (901, 902, 903))
     assert all(got[i]["spans"] == got[i]["pattern_spans"] for i in range(300))
+    alone = "please call (309) 555-7741 before 1999"  # a number that no pattern takes
+    [row] = P.find_personal_data(documents([(904, alone)]), field).collect()
+    assert (row["pattern_spans"], row["spans"]) == ("", "phone:13:16,phone:18:26")
     assert P.learn(documents([(1, "no data, only 12")])) is None
     assert P.find_personal_data(documents([]), None).count() == 0
