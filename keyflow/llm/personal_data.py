@@ -10,14 +10,14 @@ personal data (it has a digit or an @ sign). Its potentials are
 - the labels of distant tokens that repeat each other, or end in the same digits.
 
 The first two are learned; the last is the fixed ``AGREEMENT``. Pattern matches are fixed
-evidence. Loopy message passing spreads it over the document,
-and a token whose best label reaches ``MIN_MARGINAL`` becomes a further span, also in
-texts without any match. Weights are
-learned from the pattern matches in about ``training_documents`` documents, picked by a
-hash of their ids.
+evidence. Loopy message passing spreads it over the document, and a token whose best label
+reaches ``MIN_MARGINAL`` becomes a further span, also in texts without any match. Weights
+are learned from the pattern matches in about ``training_documents`` documents, picked by
+a hash of their ids.
 
-Each occurrence of a repeated token is tied to the next one only, so the work grows with
-the text's length. Offsets count code points, ends are exclusive.
+Each occurrence of a repeated token is tied to the next one and to one that a pattern
+matched, so evidence does not fade with the number of repeats, and the ties grow with the
+text's length. Offsets count code points, ends are exclusive.
 
 Defined results for odd rows: null and empty texts hold nothing; repeated rows get equal
 results; with nothing to learn from, only patterns count; an empty table gives no rows.
@@ -55,7 +55,9 @@ EDGES = ".,;:!?()[]{}<>\"'|*#$%&"
 FEATURES = 1 << 12
 FEATURES_PER_TOKEN = 7
 TAIL_DIGITS = 7  # numbers that end in as many equal digits are similar
-MESSAGE_ROUNDS = 12
+SETTLED = 1e-6  # messages that change less are not sent on
+CALM_ROUNDS = 100  # after as many, messages move half way, which stops loops that swing
+MAX_ROUNDS = 10_000  # for loops that swing on; over as many ties any evidence has faded
 MIN_MARGINAL = 0.9
 AGREEMENT = 3.0  # log weight for similar tokens with equal labels, and against others
 DEFAULT_TRAINING_DOCUMENTS = 20_000
@@ -118,8 +120,28 @@ def _features(text: str, start: int, end: int) -> list[int]:
     return [zlib.crc32(name.encode("utf-8", "surrogatepass")) % FEATURES for name in named]
 
 
+def similar_tokens(keys: list[str], labels: np.ndarray) -> list[tuple[int, int]]:
+    """Ties between tokens of equal key: each to the one before, and each without a label
+    to the last labelled one before it or, if there is none, to the first after it."""
+    first, last, before, ties = {}, {}, {}, set()
+    labelled = (labels >= 0).tolist()
+    for i, key in enumerate(keys):
+        if labelled[i]:
+            first.setdefault(key, i)
+    for i, key in enumerate(keys):
+        if key in before:
+            ties.add((before[key], i))
+        before[key] = i
+        if labelled[i]:
+            last[key] = i
+        elif key in first:
+            match = last.get(key, first[key])
+            ties.add((min(i, match), max(i, match)))
+    return sorted(ties)
+
+
 def candidate_tokens(text: str, spans: list[Span]) -> Tokens:
-    found, rows, last, adjacent, similar = [], [], {}, [], []
+    found, rows, keys, adjacent = [], [], [], []
     for m in TOKEN.finditer(text):
         start = m.end() - len(m[0].lstrip(EDGES))
         end = start + len(m[0].strip(EDGES))
@@ -130,10 +152,7 @@ def candidate_tokens(text: str, spans: list[Span]) -> Tokens:
             adjacent.append((i - 1, i))
         token = text[start:end]
         digits = NOT_DIGITS.sub("", token)
-        key = token.lower() if "@" in token or len(digits) < TAIL_DIGITS else digits[-TAIL_DIGITS:]
-        if key in last:
-            similar.append((last[key], i))
-        last[key] = i
+        keys.append(token.lower() if "@" in token or len(digits) < TAIL_DIGITS else digits[-TAIL_DIGITS:])
         found.append((start, end))
         rows.append(_features(text, start, end))
     labels = np.full(len(found), -1)
@@ -141,7 +160,7 @@ def candidate_tokens(text: str, spans: list[Span]) -> Tokens:
     ends = np.array([e for _, e in found], int)
     for kind, start, end in spans:
         labels[np.searchsorted(ends, start, "right") : np.searchsorted(starts, end)] = kind
-    adjacent, similar = (np.array(ties, int).reshape(-1, 2) for ties in (adjacent, similar))
+    adjacent, similar = (np.array(ties, int).reshape(-1, 2) for ties in (adjacent, similar_tokens(keys, labels)))
     return Tokens(found, np.array(rows, int).reshape(-1, FEATURES_PER_TOKEN), labels, adjacent, similar)
 
 
@@ -156,20 +175,29 @@ class Field:
 
 def marginals(own: np.ndarray, ties: np.ndarray, potentials: np.ndarray) -> np.ndarray:
     """Label probabilities by loopy message passing. ``own``: token, label; ``ties``:
-    pairs of tokens, with a label by label potential each. Exact if no ties form a loop
-    and no path is longer than the number of rounds."""
+    pairs of tokens, with a label by label potential each. Messages are sent until they
+    settle, which is exact if no ties form a loop."""
     sender = np.concatenate([ties[:, 0], ties[:, 1]])
     receiver = np.concatenate([ties[:, 1], ties[:, 0]])
     potentials = np.concatenate([potentials, potentials.transpose(0, 2, 1)])
     back = np.roll(np.arange(len(sender)), len(ties))  # the message the other way
     messages = np.zeros((len(sender), own.shape[1]))
-    belief = own
-    for _ in range(MESSAGE_ROUNDS if len(ties) else 0):
-        outgoing = belief[sender] - messages[back]
-        new = np.logaddexp.reduce(outgoing[:, :, None] + potentials, axis=1)
-        messages = new - np.logaddexp.reduce(new, axis=1, keepdims=True)
-        belief = own.copy()
-        np.add.at(belief, receiver, messages)
+    belief, active = own.copy(), np.arange(len(sender))
+    for i in range(MAX_ROUNDS):
+        if not len(active):
+            break
+        outgoing = belief[sender[active]] - messages[back[active]]
+        new = np.logaddexp.reduce(outgoing[:, :, None] + potentials[active], axis=1)
+        change = new - np.logaddexp.reduce(new, axis=1, keepdims=True) - messages[active]
+        moved = np.abs(change).max(axis=1) > SETTLED
+        active, change = active[moved], change[moved] * (1.0 if i < CALM_ROUNDS else 0.5)
+        messages[active] += change
+        np.add.at(belief, receiver[active], change)
+        due = np.zeros(len(own), bool)
+        due[receiver[active]] = True
+        again = due[sender]
+        again[active] = True
+        active = again.nonzero()[0]
     return np.exp(belief - np.logaddexp.reduce(belief, axis=1, keepdims=True))
 
 
@@ -182,14 +210,18 @@ def added_spans(text: str, spans: list[Span], field: Field) -> list[Span]:
     if not free.any():
         return []  # nothing left to label
     own = field.weights[tokens.features].sum(axis=1)
-    own[~free] = -30.0
-    own[~free, tokens.labels[~free]] = 0.0
     ties = np.concatenate([tokens.adjacent, tokens.similar])
     potentials = np.concatenate([
         np.broadcast_to(field.adjacent, (len(tokens.adjacent), *field.adjacent.shape)),
         np.broadcast_to(field.similar, (len(tokens.similar), *field.similar.shape)),
     ])
-    chance = marginals(own, ties, potentials)
+    # A known label adds a fixed term to its neighbours, so no number of them can outvote it.
+    a, b = ties.T
+    for known, other, table in ((a, b, potentials), (b, a, potentials.transpose(0, 2, 1))):
+        told = (~free[known] & free[other]).nonzero()[0]
+        np.add.at(own, other[told], table[told, tokens.labels[known[told]]])
+    open_ties = free[a] & free[b]
+    chance = marginals(own, ties[open_ties], potentials[open_ties])
     best = chance.argmax(axis=1)
     new = free & (best != OTHER) & (chance.max(axis=1) >= MIN_MARGINAL)
     return [(int(best[i]), *tokens.spans[i]) for i in new.nonzero()[0]]

@@ -80,3 +80,26 @@ def test_repeated_numbers_become_spans(documents):
     assert (row["pattern_spans"], row["spans"]) == ("", "phone:13:16,phone:18:26")
     assert P.learn(documents([(1, "no data, only 12")])) is None
     assert P.find_personal_data(documents([]), None).count() == 0
+
+
+@pytest.mark.parametrize("repeats", [1, 4, 20, 2000])
+@pytest.mark.parametrize("match_first", [True, False])
+def test_every_repeat_is_found(repeats, match_first):
+    """However often a number returns, and although each mention looks a little like none."""
+    same = P.AGREEMENT * (2 * np.eye(P.OTHER + 1) - 1)
+    weights = np.zeros((P.FEATURES, P.OTHER + 1))
+    weights[:, P.OTHER] = 1 / P.FEATURES_PER_TOKEN
+    field = P.Field(weights, np.zeros_like(same), same)
+    parts = ["call +1-309-555-7741 today"] + ["or 309-555-7741 then"] * repeats
+    text = " ".join(parts if match_first else parts[::-1])
+    found = P.added_spans(text, P.pattern_spans(text), field)
+    assert [text[start:end] for kind, start, end in found if kind == 3] == ["309-555-7741"] * repeats
+
+
+def test_messages_cross_long_chains():
+    n = 300
+    own = np.zeros((n, 2))
+    own[0, 0] = 50.0
+    ties = np.array([(i, i + 1) for i in range(n - 1)])
+    chance = P.marginals(own, ties, np.tile(3.0 * np.eye(2), (n - 1, 1, 1)))
+    assert np.allclose(chance[:, 0] - chance[:, 1], np.tanh(1.5) ** np.arange(n), atol=1e-4)
