@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import read_table, temporary_folder, without
+from keyflow.llm.tables import read_table, temporary_folder, with_row_keys, without
 from keyflow.session import run_folder
 
 DEFAULT_WINDOW = 10
@@ -292,10 +292,12 @@ def contamination(index: DataFrame, items: DataFrame, window: int = DEFAULT_WIND
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` in which no window of an item occurs. The index goes once the
-    ids of the others are stored."""
+    keys of the others are stored."""
+    rows = with_row_keys(docs, "decontamination")
     with temporary_folder(docs.sparkSession, "decontamination") as path:
-        found = contamination(build_index(docs, path), items, **options)
-        return without(docs, found.where("n_hit > 0"), "decontamination")
+        index = build_index(rows.select(F.col("__key").alias("doc_id"), "text"), path)
+        rejected = contamination(index, items, **options).where("n_hit > 0")
+        return without(rows, rejected.withColumnRenamed("doc_id", "__key"), "decontamination")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

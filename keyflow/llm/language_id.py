@@ -29,7 +29,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import read_table, store, without
+from keyflow.llm.tables import read_table, store, with_row_keys, without
 
 UNDETERMINED = "und"
 MAX_LETTERS = 32
@@ -231,8 +231,10 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 def drop_undetermined(docs: DataFrame, model: Model, min_score: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose language is found with at least ``min_score``."""
-    rejected = identify(docs, model).where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score))
-    return without(docs, rejected, "language_id")
+    rows = with_row_keys(docs, "language_id")
+    found = identify(rows.select(F.col("__key").alias("doc_id"), "text"), model)
+    rejected = found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score))
+    return without(rows, rejected.withColumnRenamed("doc_id", "__key"), "language_id")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

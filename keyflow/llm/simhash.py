@@ -31,9 +31,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyflow.llm.components import connected_components
-from keyflow.llm.tables import read_table, store, without
+from keyflow.llm.tables import read_table, store, with_row_keys, without
 
 DEFAULT_SHINGLE_WORDS = 3
 DEFAULT_MAX_BITS = 2
@@ -65,15 +66,17 @@ def fingerprint(text: str | None, shingle_words: int = DEFAULT_SHINGLE_WORDS) ->
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = DEFAULT_SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fp`` for every row."""
+    """``doc_id, fp`` for every row. The id is a number, or a struct that orders the rows."""
+    kind = docs.schema["doc_id"].dataType
+    kind = kind.simpleString() if isinstance(kind, StructType) else "long"
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], ["doc_id", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        scan, "doc_id long, fp long"
+    return docs.select(F.col("doc_id").cast(kind), F.col("text").cast("string")).mapInArrow(
+        scan, f"doc_id {kind}, fp long"
     )
 
 
@@ -164,9 +167,15 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` without those whose group has a document of smaller id.
-    Rows that share an id are one document: they stay or go together."""
-    return without(docs, near_duplicate_groups(docs, **options).where("component_id <> doc_id"), "simhash")
+    """One row of every group of near copies: that of smallest id. Null ids come last, and
+    of rows that share the id the first one stays."""
+    rows = with_row_keys(docs, "simhash")
+    order = F.struct(
+        F.col("doc_id").isNull().alias("missing"), F.col("doc_id").cast("long").alias("id"), F.col("__key").alias("key")
+    )
+    groups = near_duplicate_groups(rows.select(order.alias("doc_id"), "text"), **options)
+    rejected = groups.where("component_id <> doc_id").select(F.col("doc_id.key").alias("__key"))
+    return without(rows, rejected, "simhash")
 
 
 def near_duplicates_by_simhash(spark: SparkSession, tables_dir: str) -> DataFrame:

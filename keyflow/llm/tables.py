@@ -41,14 +41,31 @@ def store(df: DataFrame, job: str) -> DataFrame:
     return save_table(df, f"{run_folder(df.sparkSession, job)}/table")
 
 
-def without(docs: DataFrame, rejected: DataFrame, job: str) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not among the ``rejected`` ones.
+def with_row_keys(docs: DataFrame, job: str) -> DataFrame:
+    """``docs`` with a number ``__key`` that tells its rows apart, whatever their ids.
 
-    The ids are stored first: if they are few, the planner sends them to where the texts
+    It is made of the number of the Parquet file and the row's place in it, so every read
+    gives the same. Rows that do not come straight from Parquet files are stored first.
+    """
+    plan = docs._jdf.queryExecution().analyzed().toString().strip()
+    if not (plan.startswith("Relation [") and plan.endswith("] parquet")):
+        docs = store(docs, job)
+    file, place = F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__place")
+    files = sorted(r[0] for r in docs.select(file).distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "__number long, __name string")
+    return docs.select("*", file, place).join(F.broadcast(numbers), F.col("__file") == F.col("__name")).select(
+        *[docs[c] for c in docs.columns], (F.shiftleft("__number", 40) + F.col("__place")).alias("__key")
+    )
+
+
+def without(rows: DataFrame, rejected: DataFrame, job: str) -> DataFrame:
+    """The ``rows`` whose ``__key`` is not among the ``rejected`` ones, without that key.
+
+    The keys are stored first: if they are few, the planner sends them to where the texts
     are, and no text is shuffled.
     """
-    ids = store(rejected.select(F.col("doc_id").alias("__rejected")).distinct(), job)
-    return docs.join(ids, docs["doc_id"] == ids["__rejected"], "left_anti")
+    keys = store(rejected.select(F.col("__key").alias("__rejected")), job)
+    return rows.join(keys, rows["__key"] == keys["__rejected"], "left_anti").drop("__key")
 
 
 def word_array(text: Column) -> Column:

@@ -75,7 +75,7 @@ def test_odd_documents(documents):
     assert got == [(2, 2), (4, 4), (5, 5), (5, 5), (7, 2), (9, 4)]
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] for r in kept.collect()) == [2, 4, 5, 5]
+    assert sorted(r["doc_id"] for r in kept.collect()) == [2, 4, 5]
     assert simhash.near_duplicate_groups(documents([])).count() == 0
 
 
