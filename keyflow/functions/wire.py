@@ -49,8 +49,14 @@ def parse_json_object(text: Column) -> Column:
     """
     mark = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    alone = (F.try_variant_get(pair, "$[1]", "bigint") == mark) & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(text.rlike(r"^[ \t\n\r]*\{") & alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+    def first_if_alone(pair: Column) -> Column:
+        alone = (F.try_variant_get(pair, "$[1]", "bigint") == mark) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+        return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+    # The lambda's argument is computed once, however often it is used.
+    parsed = F.get(F.transform(F.array(pair), first_if_alone), F.lit(0))
+    return F.when(text.rlike(r"^[ \t\n\r]*\{"), parsed)
 
 
 def json_field(v: Column, field: str) -> Column:

@@ -50,13 +50,15 @@ def decode(txns: DataFrame) -> DataFrame:
     Adds ``account`` (the key as sent), ``amount`` (64-bit, leniently read),
     ``txn_time`` (cut to milliseconds), ``name`` (JSON text or null) and ``reason``:
     null for a valid record, else the first that applies of null_key, null_value,
-    not_json_object, missing_amount, missing_time, bad_time. The JSON text is parsed
-    once per row.
+    not_json_object, missing_amount, missing_time, bad_time.
+
+    The JSON text is parsed once per row: the parsed value comes out of a generator, and
+    the optimizer neither repeats a generator's input nor moves filters below it.
     """
-    parsed = txns.withColumn("__v", parse_json_object(F.col("value")))
-    v = F.col("__v")
+    parsed = txns.select("*", F.explode(F.array(F.struct(parse_json_object(F.col("value")).alias("v")))).alias("__json"))
+    v = F.col("__json.v")
     fields = parsed.select(
-        "*",
+        *txns.columns,
         v.isNotNull().alias("__obj"),
         json_field(v, "amount").alias("__amount"),
         json_text(json_field(v, "time")).alias("__time"),
@@ -72,7 +74,7 @@ def decode(txns: DataFrame) -> DataFrame:
         .when(txn_time.isNull(), "bad_time")
     )
     return fields.select(
-        *[c for c in txns.columns],
+        *txns.columns,
         F.col("key").alias("account"),
         json_as_long(F.col("__amount")).alias("amount"),
         txn_time.alias("txn_time"),
@@ -104,6 +106,12 @@ def transactions(txn_log: DataFrame) -> DataFrame:
     return sends(txn_log).where(F.col("reason").isNull()).drop("reason", "value")
 
 
+def stored_transactions(txn_log: DataFrame, job: str) -> DataFrame:
+    """:func:`transactions`, written to the job's folder. For jobs that read them more than
+    once, as every running aggregate does: decoding costs more than storing."""
+    return save_table(transactions(txn_log), f"{run_folder(txn_log.sparkSession, job)}/transactions")
+
+
 def balances_of(txns: DataFrame) -> DataFrame:
     """Count, 64-bit balance and latest time per account, floored at the epoch.
     Partial aggregation runs before the shuffle, so a hot account costs little."""
@@ -295,8 +303,8 @@ def running_balances(
 ) -> DataFrame:
     """Each account's count, balance and latest time after every transaction."""
     apply_job_settings(spark)
-    log = _txn_log(spark, tables_dir)
-    return running_of(transactions(log), bucket_width(log, rows_per_bucket=rows_per_bucket))
+    txns = stored_transactions(_txn_log(spark, tables_dir), "running_balances")
+    return running_of(txns, bucket_width(txns, rows_per_bucket=rows_per_bucket))
 
 
 def balance_update_log(
@@ -304,8 +312,8 @@ def balance_update_log(
 ) -> DataFrame:
     """The balance job's output log: the new balance after every transaction."""
     apply_job_settings(spark)
-    log = _txn_log(spark, tables_dir)
-    ran = running_of(transactions(log), bucket_width(log, rows_per_bucket=rows_per_bucket))
+    txns = stored_transactions(_txn_log(spark, tables_dir), "balance_update_log")
+    ran = running_of(txns, bucket_width(txns, rows_per_bucket=rows_per_bucket))
     updates = ran.select(
         "seq", F.col("account").alias("key"),
         balance_json(F.col("txn_count"), F.col("balance"), F.col("last_time")).alias("value"),
@@ -318,8 +326,8 @@ def late_transactions(
 ) -> DataFrame:
     """Transactions that arrive after a later-dated one of the same account."""
     apply_job_settings(spark)
-    log = _txn_log(spark, tables_dir)
-    return late_of(transactions(log), bucket_width(log, rows_per_bucket=rows_per_bucket))
+    txns = stored_transactions(_txn_log(spark, tables_dir), "late_transactions")
+    return late_of(txns, bucket_width(txns, rows_per_bucket=rows_per_bucket))
 
 
 def balance_overflow_accounts(
@@ -327,8 +335,8 @@ def balance_overflow_accounts(
 ) -> DataFrame:
     """Accounts whose running balance leaves the 32-bit range at some point."""
     apply_job_settings(spark)
-    log = _txn_log(spark, tables_dir)
-    ran = running_of(transactions(log), bucket_width(log, rows_per_bucket=rows_per_bucket))
+    txns = stored_transactions(_txn_log(spark, tables_dir), "balance_overflow_accounts")
+    ran = running_of(txns, bucket_width(txns, rows_per_bucket=rows_per_bucket))
     outside = (F.col("balance") < INT32_MIN) | (F.col("balance") > INT32_MAX)
     per_account = ran.groupBy("account").agg(
         F.min(F.when(outside, F.col("seq"))).alias("first_seq"),
@@ -368,8 +376,8 @@ def balances_from_changelog(spark: SparkSession, tables_dir: str, batches: int =
     batches whose write completed."""
     apply_job_settings(spark)
     folder = run_folder(spark, "balances_from_changelog")
-    log = _txn_log(spark, tables_dir)
-    ran = running_of(transactions(log), bucket_width(log))
+    txns = stored_transactions(_txn_log(spark, tables_dir), "balances_from_changelog")
+    ran = running_of(txns, bucket_width(txns))
     updates = save_table(
         ran.select(
             "seq", F.col("account").alias("key"),
@@ -377,7 +385,7 @@ def balances_from_changelog(spark: SparkSession, tables_dir: str, batches: int =
         ),
         f"{folder}/updates",
     )
-    cuts = log.approxQuantile("seq", [i / batches for i in range(1, batches)], 0.0001)
+    cuts = _txn_log(spark, tables_dir).approxQuantile("seq", [i / batches for i in range(1, batches)], 0.0001)
     bounds = [None, *cuts, None]
     changelog = f"{folder}/changelog"
     for batch_id in range(batches):

@@ -61,3 +61,8 @@ def test_word_count_scan_is_pruned_and_filtered(spark, fx):
     text = _plan_text(words.count_words(lines))
     assert "ReadSchema: struct<seq:bigint,value:string>" in text or "struct<seq:bigint,value:string>" in text
     assert "isnotnull(value" in text.lower()
+
+
+def test_transactions_are_parsed_once(spark, fx):
+    text = _plan_text(balances.transactions(read_log(spark, fx, "txn_log")))
+    assert text.count("parseJson") == 1
