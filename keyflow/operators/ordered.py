@@ -139,6 +139,26 @@ def running(
     return out
 
 
+def number_in_order(df: DataFrame, order: Sequence[str], path: str, name: str = "seq") -> DataFrame:
+    """Add ``name``: each row's place, from 0 and without gaps, when all rows are sorted by
+    ``order``. The result is stored at ``path`` and read back from there.
+
+    Rows are range-partitioned and sorted by many tasks. A row's place is its place in
+    its partition plus the sizes of the partitions before, so only one row per partition
+    is ever brought together. The numbered partitions are stored first: another run of
+    the sort could cut them elsewhere.
+    """
+    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    sorted_rows.withColumn("__at", F.monotonically_increasing_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path).withColumn("__part", F.shiftright("__at", 33))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy("__part").agg(F.count(F.lit(1)).alias("__n")).select(
+        "__part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before")
+    )
+    place = F.col("__before") + F.col("__at") - F.shiftleft("__part", 33)
+    return rows.join(F.broadcast(before), "__part").select(*df.columns, place.alias(name))
+
+
 def previous_in_key(
     df: DataFrame,
     keys: Sequence[str],

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.wire import to_utf8
-from keyflow.operators.ordered import Agg, bucket_width, running
+from keyflow.functions.wire import from_utf8, to_utf8
+from keyflow.operators.ordered import Agg, bucket_width, number_in_order, running
 from keyflow.plans.balances import first_send
 from keyflow.session import apply_job_settings, run_folder
 from keyflow.sources.logs import read_log, records
@@ -38,6 +39,41 @@ def topic_records(log: DataFrame, topic: str, partitions: int = DEFAULT_PARTITIO
     return numbered.select("topic", "seq", "partition", "offset", "timestamp", "key", "value")
 
 
+def publish_topic(
+    spark: SparkSession, tables_dir: str, name: str, folder: str, data_format: str, options: Mapping[str, str]
+) -> DataFrame:
+    """Write the log ``name`` as its topic and read the topic back from its first record."""
+    log = read_log(spark, tables_dir, name)
+    rows = topic_records(first_send(log) if name == "txn_log" else records(log), TOPICS[name])
+    path = f"{folder}/{TOPICS[name]}"
+    rows.write.format(data_format).options(**options).save(path)
+    return spark.read.format(data_format).options(**options).schema(rows.schema).load(path)
+
+
+def log_of_topics(topics: Sequence[DataFrame], path: str) -> DataFrame:
+    """One log out of topic records, which carry ``partition``, ``offset`` and ``timestamp``
+    but no common position.
+
+    Records are put in order of time. At equal times those of an earlier topic in the list
+    come first, then those of lower partition and offset. ``seq`` is a record's place in
+    that order and ``side`` the number of its topic. A record's identity is its topic,
+    partition and offset, given as ``producer_id`` and ``producer_seq``.
+    """
+    together = reduce(
+        DataFrame.unionByName,
+        [
+            topic.select("timestamp", F.lit(side).alias("side"), "partition", "offset", "key", "value")
+            for side, topic in enumerate(topics)
+        ],
+    )
+    numbered = number_in_order(together, ["timestamp", "side", "partition", "offset"], path)
+    return numbered.select(
+        "seq", from_utf8(F.col("key")).alias("key"), from_utf8(F.col("value")).alias("value"),
+        F.col("timestamp").alias("ts"), "side", F.col("partition").cast("long").alias("producer_id"),
+        F.col("offset").cast("long").alias("producer_seq"),
+    )
+
+
 def publish_topics(
     spark: SparkSession, tables_dir: str, data_format: str = "parquet", options: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -47,12 +83,6 @@ def publish_topics(
     get one folder per topic.
     """
     apply_job_settings(spark)
-    folder, options, published = run_folder(spark, "publish_topics"), dict(options or {}), None
-    for name, topic in TOPICS.items():
-        log = read_log(spark, tables_dir, name)
-        once = first_send(log) if name == "txn_log" else records(log)
-        rows = topic_records(once, topic)
-        rows.write.format(data_format).options(**options).save(f"{folder}/{topic}")
-        back = spark.read.format(data_format).options(**options).schema(rows.schema).load(f"{folder}/{topic}")
-        published = back if published is None else published.unionByName(back)
-    return published
+    folder = run_folder(spark, "publish_topics")
+    published = [publish_topic(spark, tables_dir, name, folder, data_format, dict(options or {})) for name in TOPICS]
+    return reduce(DataFrame.unionByName, published)

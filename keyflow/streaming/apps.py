@@ -28,9 +28,9 @@ from keyflow.plans.balances import decode
 from keyflow.plans.preferences import choices_of
 from keyflow.session import apply_job_settings
 from keyflow.sources.file_log import latest_per_key, read_changelog, save_table, write_batch
-from keyflow.sources.versioned import VersionedTable
 from keyflow.streaming import state as st
 from keyflow.streaming.feed import ship_package_by_value, use_streaming_settings
+from keyflow.streaming.totals import BucketedTotals
 
 
 def start(
@@ -175,18 +175,17 @@ def running_updates(
 
     A micro-batch is an ordinary table: its running aggregates are computed as in batch
     jobs, so a key that fills a large part of it is spread over many tasks, and each
-    key's totals from before are added. Totals are stored per batch; a replayed batch
-    reads those of the batch below it and so writes the same rows again.
+    key's totals from before are added. The totals lie beside the checkpoint that they
+    belong to. A batch reads and rewrites only the buckets of its own keys.
     """
     names = [a.name for a in aggs]
+    totals = BucketedTotals(records.sparkSession, f"{checkpoint}/totals", keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        totals = VersionedTable(spark, f"{output}/totals")
         rows = save_table(batch, f"{output}/records/batch_id={batch_id}", mode="overwrite")
         ran = running(rows, keys, order, aggs, width=bucket_width(rows, order[0]), position=order[0])
-        earlier = [v for v in totals.versions() if v < batch_id]
-        before = totals.read(earlier[-1]) if earlier else None
+        before = totals.read(batch_id, [r[0] for r in rows.select(totals.bucket()).distinct().collect()])
         if before is not None:
             carried = before.select(*keys, *[F.col(n).alias(f"__before_{n}") for n in names])
             ran = ran.join(carried, list(keys), "left").select(
@@ -197,7 +196,7 @@ def running_updates(
         after = latest_per_key(done.select(*keys, *order, *names), keys, order).select(*keys, *names)
         if before is not None:
             after = after.unionByName(before.join(after.select(*keys), list(keys), "left_anti"))
-        after.write.mode("overwrite").parquet(f"{totals.path}/version={batch_id}")
+        totals.write(batch_id, after)
 
     return start(records, checkpoint, write, "append", **trigger)
 

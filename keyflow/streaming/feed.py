@@ -56,6 +56,8 @@ def ship_package_by_value() -> None:
 # Largest number of records a published segment (and so a micro-batch) holds.
 ROWS_PER_SEGMENT = 20_000_000
 
+# Parts of a log for jobs that are stopped and resumed at its median seq.
+HALVES = 2
 
 # Buckets counted at a time when looking for the record at a given rank.
 RANK_BUCKETS = 4096

@@ -29,6 +29,7 @@ from keyflow.sources.logs import SCHEMAS, read_log, records
 from keyflow.streaming import apps
 from keyflow.streaming import state as st
 from keyflow.streaming.feed import (
+    HALVES,
     LogFeed,
     read_stream,
     run_segments,
@@ -40,14 +41,12 @@ from keyflow.streaming.feed import (
 
 # Segments the replayed log is published in; each is one or more micro-batches.
 SEGMENTS = 3
-# Resumed jobs stop at the median seq.
-HALVES = 2
 # Largest lookup table, in bytes of key and value text, that is broadcast to every
 # executor; a larger one is joined by shuffling the stream instead.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-class _Run:
+class Run:
     """Folders of one run of a streaming job."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, job: str):
@@ -76,7 +75,14 @@ class _Run:
         return lambda: app(stream, self.path(f"checkpoints/{name}"), self.path(name))
 
 
-def _append_log(rows: DataFrame, checkpoint: str, output: str) -> StreamingQuery:
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for a broadcast join if its text is below ``BROADCAST_MAX_BYTES``."""
+    text = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in table.columns]
+    size = table.agg(F.sum(sum(text[1:], text[0]))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_MAX_BYTES else table
+
+
+def append_rows(rows: DataFrame, checkpoint: str, output: str) -> StreamingQuery:
     """Append a stream to a file log; the sink's commit log makes every file count once."""
     return (
         rows.writeStream.outputMode("append").format("parquet").option("path", output)
@@ -87,7 +93,7 @@ def _append_log(rows: DataFrame, checkpoint: str, output: str) -> StreamingQuery
 # --- word counts ------------------------------------------------------------------
 
 def _streaming_word_count(spark: SparkSession, tables_dir: str, job: str, parts: int) -> DataFrame:
-    run = _Run(spark, tables_dir, job)
+    run = Run(spark, tables_dir, job)
     feed = run.feed("line_log", parts)
     run_segments([feed], [run.starter(apps.word_count, feed.stream(spark), "counts")])
     return apps.word_count_table(spark, run.path("counts"))
@@ -108,7 +114,7 @@ def word_count_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count_update_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word count's output log as the streaming job emits it: per batch, every
     changed count keyed by word (UTF-8) with the count as 8 big-endian bytes."""
-    run = _Run(spark, tables_dir, "word_count_update_log")
+    run = Run(spark, tables_dir, "word_count_update_log")
     feed = run.feed("line_log")
     updates = apps.word_counts(feed.stream(spark)).select(
         "word", "n", to_utf8(F.col("word")).alias("key"), long_to_bytes(F.col("n")).alias("value")
@@ -125,9 +131,9 @@ def _changelog(changes: DataFrame, checkpoint: str, output: str) -> StreamingQue
 def stream_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the text log unchanged into another log, stopping half way and resuming
     from the checkpoint."""
-    run = _Run(spark, tables_dir, "stream_copy")
+    run = Run(spark, tables_dir, "stream_copy")
     feed = run.feed("line_log", HALVES)
-    run_segments([feed], [run.starter(_append_log, feed.stream(spark), "copy")])
+    run_segments([feed], [run.starter(append_rows, feed.stream(spark), "copy")])
     return spark.read.schema(SCHEMAS["line_log"]).parquet(run.path("copy"))
 
 
@@ -143,12 +149,12 @@ def account_balances_streaming(spark: SparkSession, tables_dir: str) -> DataFram
     """Balances kept current while the transaction log streams in. Retries are
     recognised however far apart (their identities stay in state), invalid records
     go to a quarantine log, and each batch's changed balances to a changelog."""
-    run = _Run(spark, tables_dir, "account_balances_streaming")
+    run = Run(spark, tables_dir, "account_balances_streaming")
     feed = run.feed("txn_log")
     txns = feed.stream(spark)
     run_segments(
         [feed],
-        [run.starter(apps.account_balances, txns, "balances"), run.starter(_append_log, _quarantine(txns), "quarantine")],
+        [run.starter(apps.account_balances, txns, "balances"), run.starter(append_rows, _quarantine(txns), "quarantine")],
     )
     return apps.account_balances_table(spark, run.path("balances"))
 
@@ -167,10 +173,10 @@ def account_balances_exactly_once(
     batch is committed, then restarts from its checkpoint: the batch is replayed from
     the same offsets and state, and its folder is overwritten, not appended to.
     """
-    return _exactly_once(_Run(spark, tables_dir, "account_balances_exactly_once"), fail_after_batch)[0]
+    return _exactly_once(Run(spark, tables_dir, "account_balances_exactly_once"), fail_after_batch)[0]
 
 
-def _exactly_once(run: _Run, fail_after_batch: int | None) -> tuple[DataFrame, list[int]]:
+def _exactly_once(run: Run, fail_after_batch: int | None) -> tuple[DataFrame, list[int]]:
     """The final balances, and the batches that were written but not committed."""
     feed, out, stopped = run.feed("txn_log"), run.path("balances"), []
     encoded = apps.balance_changes(feed.stream(run.spark)).select(
@@ -197,7 +203,7 @@ def _exactly_once(run: _Run, fail_after_batch: int | None) -> tuple[DataFrame, l
     return last.select("account", *decode_balance_value(F.col("value"))), stopped
 
 
-def _first_sends(txns: DataFrame, columns: list[str], schema) -> DataFrame:
+def first_sends(txns: DataFrame, columns: list[str], schema) -> DataFrame:
     block = F.floor(F.col("producer_seq") / F.lit(st.BLOCK)).cast("long").alias("__block")
     return txns.select(*columns, block).groupBy("producer_id", "__block").applyInPandasWithState(
         st.first_sends_of_block, schema, st.SEND_STATE, "append", GroupStateTimeout.NoTimeout
@@ -208,10 +214,10 @@ def dedupe_transactions_streaming(spark: SparkSession, tables_dir: str) -> DataF
     """Drop retries and repeated deliveries as the transaction log streams in: the
     first row (smallest seq) of each identity is passed on, every later copy is
     dropped, however late. Seen identities are kept in checkpointed state."""
-    run = _Run(spark, tables_dir, "dedupe_transactions_streaming")
+    run = Run(spark, tables_dir, "dedupe_transactions_streaming")
     feed, schema = run.feed("txn_log"), SCHEMAS["txn_log"]
-    passed = _first_sends(feed.stream(spark), schema.fieldNames(), schema)
-    run_segments([feed], [run.starter(_append_log, passed, "passed")])
+    passed = first_sends(feed.stream(spark), schema.fieldNames(), schema)
+    run_segments([feed], [run.starter(append_rows, passed, "passed")])
     return spark.read.schema(schema).parquet(run.path("passed"))
 
 
@@ -237,11 +243,11 @@ def running_balances_streaming(spark: SparkSession, tables_dir: str) -> DataFram
     intermediate log; stage 2 reads that log as a stream and adds each transaction to
     its account's count, balance and latest time.
     """
-    run = _Run(spark, tables_dir, "running_balances_streaming")
+    run = Run(spark, tables_dir, "running_balances_streaming")
     feed = run.feed("txn_log")
     raw = T.StructType([f for f in SCHEMAS["txn_log"].fields if f.name in ("seq", "key", "value", "producer_id", "producer_seq")])
-    stage1 = run.starter(_append_log, _first_sends(feed.stream(spark), raw.fieldNames(), raw), "sends")
-    _make_dirs(spark, run.path("sends"))
+    stage1 = run.starter(append_rows, first_sends(feed.stream(spark), raw.fieldNames(), raw), "sends")
+    make_dirs(spark, run.path("sends"))
     stage2 = run.starter(_running_balances, read_stream(spark, run.path("sends"), raw), "balances")
     run_segments([feed], [stage1, stage2])
     return _running_balances_table(spark, run.path("balances"))
@@ -254,12 +260,12 @@ def live_balances(spark: SparkSession, tables_dir: str, rounds: int = 10) -> Dat
     the clock time at which it is made. The balance job runs meanwhile and writes an
     update per transaction.
     """
-    run = _Run(spark, tables_dir, "live_balances")
+    run = Run(spark, tables_dir, "live_balances")
     names = save_table(
         read_log(spark, tables_dir, "txn_log").where(F.col("key").isNotNull()).select("key").distinct(), run.path("names")
     )
     source, schema = run.path("transactions"), "seq long, key string, value string"
-    _make_dirs(spark, source)
+    make_dirs(spark, source)
     with state_partitions(spark):
         job = _running_balances(
             read_stream(spark, source, schema), run.path("checkpoints/balances"), run.path("balances"), processingTime="0 seconds"
@@ -282,7 +288,7 @@ def live_balances(spark: SparkSession, tables_dir: str, rounds: int = 10) -> Dat
     )
 
 
-def _make_dirs(spark: SparkSession, path: str) -> None:
+def make_dirs(spark: SparkSession, path: str) -> None:
     fs, hpath = hadoop_fs(spark, path)
     fs.mkdirs(hpath)
 
@@ -290,7 +296,7 @@ def _make_dirs(spark: SparkSession, path: str) -> None:
 # --- colour preferences ---------------------------------------------------------------
 
 def _streaming_preferences(spark: SparkSession, tables_dir: str, job: str, parts: int) -> DataFrame:
-    run = _Run(spark, tables_dir, job)
+    run = Run(spark, tables_dir, job)
     feed = run.feed("choice_log", parts)
     run_segments([feed], [run.starter(apps.preference_counts, feed.stream(spark), "counts")])
     return apps.preference_counts_table(spark, run.path("counts"))
@@ -316,10 +322,10 @@ def running_colour_counts_streaming(spark: SparkSession, tables_dir: str) -> Dat
     them to an intermediate log; stage 2 reads that log as a second stream, with its
     own checkpoint, and adds each change to its colour's count.
     """
-    run = _Run(spark, tables_dir, "running_colour_counts_streaming")
+    run = Run(spark, tables_dir, "running_colour_counts_streaming")
     feed = run.feed("choice_log")
-    stage1 = run.starter(_append_log, apps.colour_changes(feed.stream(spark)), "deltas")
-    _make_dirs(spark, run.path("deltas"))
+    stage1 = run.starter(append_rows, apps.colour_changes(feed.stream(spark)), "deltas")
+    make_dirs(spark, run.path("deltas"))
 
     def count(deltas: DataFrame, checkpoint: str, output: str) -> StreamingQuery:
         return apps.running_updates(deltas, ["colour"], ["seq", "delta"], [Agg("n", "sum", F.col("delta"))], checkpoint, output)
@@ -333,7 +339,7 @@ def running_colour_counts_streaming(spark: SparkSession, tables_dir: str) -> Dat
 # --- enrichment -------------------------------------------------------------------------
 
 def _streaming_enrichment(spark: SparkSession, tables_dir: str, job: str, parts: int) -> DataFrame:
-    run = _Run(spark, tables_dir, job)
+    run = Run(spark, tables_dir, job)
     feed = run.enrichment_feed(parts)
     run_segments([feed], [run.starter(apps.purchase_enrichment, feed.stream(spark), "enriched")])
     return apps.purchase_enrichment_table(spark, run.path("enriched")).drop("in_inner")
@@ -356,21 +362,17 @@ def enrich_purchases_streaming_snapshot(spark: SparkSession, tables_dir: str) ->
     """A purchase stream enriched from a profile table loaded once, in full, before
     the stream starts (a stream-static join). The table is stored first; it is
     broadcast only when its stored size is below ``BROADCAST_MAX_BYTES``."""
-    run = _Run(spark, tables_dir, "enrich_purchases_streaming_snapshot")
+    run = Run(spark, tables_dir, "enrich_purchases_streaming_snapshot")
     table = save_table(
         profiles_of(records(read_log(spark, tables_dir, "profile_log"), "key", "value")).select("user", "profile"),
         run.path("profiles"),
     )
-    size = table.agg(
-        F.coalesce(F.sum(F.octet_length("user") + F.coalesce(F.octet_length("profile"), F.lit(0))), F.lit(0))
-    ).first()[0]
-    right = F.broadcast(table) if size <= BROADCAST_MAX_BYTES else table
     feed = run.feed("purchase_log")
     purchases = purchases_of(feed.stream(spark).dropDuplicates(["seq"]))
-    enriched = purchases.join(right, "user", "left").select(
+    enriched = purchases.join(broadcast_if_small(table), "user", "left").select(
         "seq", "user", "purchase", "profile", format_enriched(F.col("purchase"), F.col("profile")).alias("enriched")
     )
-    run_segments([feed], [run.starter(_append_log, enriched, "enriched")])
+    run_segments([feed], [run.starter(append_rows, enriched, "enriched")])
     schema = "seq bigint, user string, purchase string, profile string, enriched string"
     return spark.read.schema(schema).parquet(run.path("enriched"))
 
@@ -386,7 +388,7 @@ def application_restarts(spark: SparkSession, tables_dir: str, starts: int = 3)
     One row per application and start: the records read first in it, and the size and
     total of the output table afterwards.
     """
-    run = _Run(spark, tables_dir, "application_restarts")
+    run = Run(spark, tables_dir, "application_restarts")
     applications = {
         "word_count": (run.feed("line_log", starts), apps.word_count, apps.word_count_table, F.sum("n")),
         "preference_counts": (run.feed("choice_log", starts), apps.preference_counts, apps.preference_counts_table, F.sum("n")),

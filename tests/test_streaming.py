@@ -60,7 +60,7 @@ def test_word_count_update_log_never_decreases(spark, fx):
 def test_exactly_once_replays_into_the_same_batch(spark, tables):
     """The planned stop happens after a batch is written; its replay replaces the folder,
     so no account is in it twice."""
-    run = jobs._Run(spark, tables, "exactly_once_test")
+    run = jobs.Run(spark, tables, "exactly_once_test")
     got, stopped = jobs._exactly_once(run, fail_after_batch=0)
     assert stopped == [0]
     replayed = spark.read.parquet(f"{run.path('balances')}/batch_id=0")
@@ -69,7 +69,7 @@ def test_exactly_once_replays_into_the_same_batch(spark, tables):
 
 
 def test_inner_log_holds_purchases_with_a_profile(spark, fx):
-    run = jobs._Run(spark, fx, "inner_log_test")
+    run = jobs.Run(spark, fx, "inner_log_test")
     feed = run.enrichment_feed()
     run_segments([feed], [run.starter(apps.purchase_enrichment, feed.stream(spark), "enriched")])
     inner = read_changelog(spark, f"{run.path('enriched')}/inner").drop("batch_id")
@@ -83,7 +83,7 @@ def test_small_segments_cut_at_the_median(spark, fx, monkeypatch):
     seqs = sorted({r["seq"] for r in log.select("seq").collect()})
     cuts = feed_module.seq_cuts([log], 2)
     assert len(cuts) > 1 and seqs[(len(seqs) + 1) // 2 - 1] in cuts
-    run = jobs._Run(spark, fx, "segments_test")
+    run = jobs.Run(spark, fx, "segments_test")
     feed = run.feed("line_log", 2)
     sizes = []
 
