@@ -10,7 +10,7 @@ once or not at all.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,16 +80,53 @@ def completed_batches(spark: SparkSession, log_path: str) -> list[tuple[int, str
 
 
 def read_changelog(spark: SparkSession, log_path: str, schema=None) -> DataFrame:
-    """All rows of the completed batches, with their ``batch_id``."""
-    paths = [p for _, p in completed_batches(spark, log_path)]
-    if not paths:
-        if schema is None:
-            raise ValueError(f"no completed batch in {log_path} and no schema given")
-        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
+    """All rows of the completed batches, with their ``batch_id``. Of a compacted changelog:
+    the rows kept by the last compaction, and the batches after it."""
+    compactions = completed_batches(spark, f"{log_path}/compactions")
+    through, kept = (-1, None) if not compactions else (compactions[-1][0], f"{log_path}/compacted/through={compactions[-1][0]}")
+    paths = [p for batch_id, p in completed_batches(spark, log_path) if batch_id > through]
     reader = spark.read.option("basePath", log_path)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(*paths)
+    if kept is None and not paths:
+        if schema is None:
+            raise ValueError(f"no completed batch in {log_path} and no schema given")
+        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
+    if kept is None:
+        return reader.parquet(*paths)
+    compacted = spark.read.parquet(kept)
+    return compacted.unionByName(reader.parquet(*paths)) if paths else compacted
+
+
+def compact_changelog(
+    spark: SparkSession, log_path: str, keys: Sequence[str], before_switch: Callable[[], None] | None = None
+) -> list[str]:
+    """Reduce the completed batches of a changelog to each key's latest record.
+
+    The kept records are written beside the batches and count once a marker for them is
+    complete, so readers see the old rows or the new ones, never a part. A compaction that
+    failed can be repeated, and batches may be added meanwhile. Returns the folders that
+    are no longer needed; delete them when no reader that began earlier is left.
+    ``before_switch`` is called between writing the records and the marker.
+    """
+    batches = completed_batches(spark, log_path)
+    earlier = completed_batches(spark, f"{log_path}/compactions")
+    if not batches or (earlier and earlier[-1][0] >= batches[-1][0]):
+        return []
+    through = batches[-1][0]
+    latest = latest_per_key(read_changelog(spark, log_path).where(F.col("batch_id") <= through), keys, ["batch_id"])
+    latest.write.mode("overwrite").parquet(f"{log_path}/compacted/through={through}")
+    if before_switch is not None:
+        before_switch()
+    write_batch(spark.createDataFrame([(through,)], "through long").coalesce(1), f"{log_path}/compactions", through)
+    return [path for _, path in batches] + [f"{log_path}/compacted/through={n}" for n, _ in earlier]
+
+
+def drop_folders(spark: SparkSession, folders: Sequence[str]) -> None:
+    """Delete folders that the calling job wrote itself."""
+    for folder in folders:
+        fs, path = hadoop_fs(spark, folder)
+        fs.delete(path, True)
 
 
 def latest_per_key(

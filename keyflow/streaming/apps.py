@@ -58,14 +58,14 @@ def latest_rows(spark: SparkSession, output: str, key: str) -> DataFrame:
 # --- word counts ------------------------------------------------------------------
 
 
+def words_in(lines: DataFrame) -> DataFrame:
+    """The words of a stream of lines; repeated deliveries count once."""
+    kept = lines.dropDuplicates(["seq"]).where(F.col("value").isNotNull())
+    return kept.select(F.explode(tokenize(F.col("value"))).alias("word"))
+
+
 def word_counts(lines: DataFrame) -> DataFrame:
-    """Counts over a stream of lines; repeated deliveries count once."""
-    words = (
-        lines.dropDuplicates(["seq"])
-        .where(F.col("value").isNotNull())
-        .select(F.explode(tokenize(F.col("value"))).alias("word"))
-    )
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return words_in(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def word_count(lines: DataFrame, checkpoint: str, output: str, **trigger) -> StreamingQuery:
