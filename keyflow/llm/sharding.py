@@ -4,10 +4,13 @@ The tree starts with all documents and splits a node at a weighted median along
 metadata dimension in which the node is widest, until every leaf holds the bytes of one
 shard. Medians come from distributed histograms: each pass sums bytes per node and
 bucket, finds the bucket that holds the median and refines only that one. The driver
-sees at most ``BUCKETS`` sums per node, whatever the size of the corpus.
+sees at most ``MAX_SUMS`` sums at a time, whatever the size of the corpus.
 
-Documents with equal texts move as one point, unless together they exceed
-``GROUP_SHARE`` of a shard; then they are cut into neighbouring pieces of that size.
+Documents with equal texts stay in one shard. Most groups are small and move as one
+point of the tree. A group of over ``HEAVY_SHARE`` of a shard would make cuts uneven, so
+such groups are placed first, the largest into the emptiest shard, and the tree fills up
+what they leave. There are at most 1 / ``HEAVY_SHARE`` of them per shard. Only a group
+larger than a whole shard is cut, into pieces that are placed likewise.
 
 Defined results for odd rows: a null text has size 8, as an empty one, and both form one
 group; null metadata counts as the value 0; repeated ids each keep their own row and
@@ -17,6 +20,7 @@ empty.
 
 from __future__ import annotations
 
+import heapq
 import math
 from dataclasses import dataclass, field
 
@@ -29,28 +33,38 @@ DEFAULT_SHARDS = 24
 ROW_OVERHEAD = 8  # bytes that a record takes beside its text
 
 # A point's place along a dimension is a number of 48 bits: 12 for the value within the
-# node's range, 24 for a hash of the text, which orders points of equal value, and 12
-# for the piece of a large group. Each histogram pass settles 12 bits.
-BITS, PASS_BITS = 48, 12
-BUCKETS = 1 << PASS_BITS
+# node's range and 36 for a hash of the text, which orders points of equal value and keeps
+# equal texts together. Each histogram pass settles 12 bits, or fewer if there are many nodes.
+BITS, VALUE_BITS = 48, 12
+PASS_BITS = (12, 8, 6, 4, 3, 2, 1)
+MAX_SUMS = 1 << 20
 TOLERANCE = 0.001  # of a shard; a median is settled once its bucket weighs less
-GROUP_SHARE = 0.02  # of a shard; larger groups of equal texts are cut
+HEAVY_SHARE = 0.02  # of a shard; larger groups of equal texts are placed before the others
 ROWS_PER_BLOCK = 50_000  # rows numbered by one window
 
 
 @dataclass
 class Node:
-    """A part of the corpus that becomes the shards ``first`` to ``first + shards - 1``."""
+    """A part of the corpus that becomes the shards from ``first`` on."""
 
     first: int
-    shards: int
+    room: list[float]  # bytes that each of its shards has left
     low: list[float] = field(default_factory=list)
     high: list[float] = field(default_factory=list)
     weight: int = 0
 
     @property
     def is_leaf(self) -> bool:
-        return self.shards == 1 or not self.weight
+        return len(self.room) == 1 or not self.weight
+
+    def halves(self) -> tuple[list[float], list[float]]:
+        middle = len(self.room) // 2
+        return self.room[:middle], self.room[middle:]
+
+    def left_weight(self) -> float:
+        """The bytes that its left half should hold."""
+        left, right = map(sum, self.halves())
+        return self.weight * (left / (left + right) if left + right > 0 else len(self.halves()[0]) / len(self.room))
 
 
 def document_size(text: Column) -> Column:
@@ -64,12 +78,11 @@ def _number(c: Column, kind: str) -> Column:
     return F.coalesce(F.nanvl(value, F.lit(0.0)), F.lit(0.0))
 
 
-def points(docs: DataFrame, dimensions: list[str], shards: int, id_column: str) -> DataFrame:
-    """One narrow row per document: size, text hash, piece and a number per dimension.
-    Copies of a text share the smallest value of each dimension."""
+def narrow_rows(docs: DataFrame, dimensions: list[str], id_column: str) -> DataFrame:
+    """One row per document: size, hashes of its text and a number per dimension."""
     kinds = dict(docs.dtypes)
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = store(
+    return store(
         docs.select(
             F.col(id_column).alias("__id"),
             document_size(F.col("text")).alias("__size"),
@@ -79,23 +92,50 @@ def points(docs: DataFrame, dimensions: list[str], shards: int, id_column: str)
         ),
         "sharding",
     )
-    total = rows.agg(F.sum("__size")).first()[0] or 0
-    limit = max(1.0, GROUP_SHARE * total / shards)
-    dims = [f"__d{i}" for i in range(len(dimensions))]
-    groups = (
-        rows.groupBy("__hash", "__crc")
-        .agg(F.count(F.lit(1)).alias("__n"), F.sum("__size").alias("__bytes"), *[F.min(d).alias(f"{d}g") for d in dims])
-        .where("__n > 1")
-    )
-    pieces = F.least(F.ceil(F.col("__bytes") / limit), F.lit(BUCKETS))
-    return store(
-        rows.join(groups, ["__hash", "__crc"], "left").select(
-            "__id", "__size", "__crc", "__hash",
-            *[F.coalesce(f"{d}g", d).alias(d) for d in dims],
-            F.coalesce(F.pmod(F.xxhash64("__id"), pieces), F.lit(0)).cast("long").alias("__piece"),
-        ),
+
+
+def place_heavy(groups: list[tuple[int, int, int]], shard_bytes: float, shards: int) -> tuple[list[tuple], list[float]]:
+    """Place heavy groups, given as (hash, crc, bytes), the largest first and each where most
+    room is left. Returns the groups with the shards of their pieces, and the room left."""
+    pieces = []
+    for i, (_, _, size) in enumerate(groups):
+        n = 1 if size <= shard_bytes else math.ceil(size / (HEAVY_SHARE * shard_bytes))
+        pieces += [(size / n, i)] * n
+    room, placed = [(-shard_bytes, shard) for shard in range(shards)], [[] for _ in groups]
+    for size, i in sorted(pieces, reverse=True):
+        left, shard = room[0]
+        heapq.heapreplace(room, (left + size, shard))
+        placed[i].append(shard)
+    left = [max(0.0, -used) for used, _ in sorted(room, key=lambda r: r[1])]
+    return [(*group[:2], where) for group, where in zip(groups, placed)], left
+
+
+def split_heavy(rows: DataFrame, dimensions: int, shards: int) -> tuple[DataFrame, DataFrame, list[float]]:
+    """Rows of heavy groups with their ``shard``; the points of all others; and the bytes
+    that each shard has left for those. Copies of a text share their smallest coordinates."""
+    shard_bytes = (rows.agg(F.sum("__size")).first()[0] or 0) / shards
+    dims = [f"__d{i}" for i in range(dimensions)]
+    groups = store(
+        rows.groupBy("__hash", "__crc").agg(
+            F.count(F.lit(1)).alias("__n"), F.sum("__size").alias("__bytes"), *[F.min(d).alias(f"{d}g") for d in dims]
+        ).where((F.col("__n") > 1) | (F.col("__bytes") > HEAVY_SHARE * shard_bytes)),
         "sharding",
     )
+    heavy = F.col("__bytes") > HEAVY_SHARE * shard_bytes
+    placed, room = place_heavy(
+        [tuple(r) for r in groups.where(heavy).select("__hash", "__crc", "__bytes").collect()], shard_bytes, shards
+    )
+    # At most 1 / HEAVY_SHARE groups or pieces per shard.
+    where = rows.sparkSession.createDataFrame(placed, "__hash long, __crc long, __shards array<int>")
+    marked = rows.join(F.broadcast(where), ["__hash", "__crc"], "left")
+    piece = F.pmod(F.xxhash64("__id"), F.size("__shards")) + 1
+    fixed = marked.where(F.col("__shards").isNotNull()).select(
+        "__id", "__size", "__crc", F.element_at("__shards", piece.cast("int")).alias("shard")
+    )
+    light = marked.where(F.col("__shards").isNull()).join(groups.where(~heavy), ["__hash", "__crc"], "left").select(
+        "__id", "__size", "__crc", "__hash", *[F.coalesce(f"{d}g", d).alias(d) for d in dims]
+    )
+    return fixed, store(light, "sharding"), room
 
 
 def _by_node(values: list, kind: str) -> Column:
@@ -118,27 +158,23 @@ def _with_place(table: DataFrame, nodes: list[Node], width: list[float]) -> Data
     low = [n.low[d] if n.low else 0.0 for n, d in zip(nodes, widest)]
     span = [(n.high[d] - n.low[d]) or 1.0 if n.low else 1.0 for n, d in zip(nodes, widest)]
     coordinate = F.element_at(F.array(*[f"__d{i}" for i in range(len(width))]), _by_node(widest, "int") + 1)
-    value = F.floor((coordinate - _by_node(low, "double")) / _by_node(span, "double") * (BUCKETS - 1))
-    text = F.shiftrightunsigned("__hash", 40)
-    return table.withColumn(
-        "__place", F.shiftleft(value.cast("long"), 36) + F.shiftleft(text, 12) + F.col("__piece")
-    )
+    value = F.floor((coordinate - _by_node(low, "double")) / _by_node(span, "double") * ((1 << VALUE_BITS) - 1))
+    text = F.shiftrightunsigned("__hash", 64 - BITS + VALUE_BITS)
+    return table.withColumn("__place", F.shiftleft(value.cast("long"), BITS - VALUE_BITS) + text)
 
 
 def _medians(table: DataFrame, nodes: list[Node], tolerance: float) -> list[int]:
-    """For every node the place below which its left part of the bytes lies.
-
-    The left part holds shards // 2 of the node's shards, so it gets that share.
-    """
-    wanted = [n.weight * (n.shards // 2) / n.shards for n in nodes]
+    """For every node the place below which its left part of the bytes lies."""
+    wanted = [n.left_weight() for n in nodes]
     start, below = [0] * len(nodes), [0] * len(nodes)
     open_nodes = {i for i, n in enumerate(nodes) if not n.is_leaf}
-    for shift in range(BITS - PASS_BITS, -1, -PASS_BITS):
+    bits = next((b for b in PASS_BITS if len(open_nodes) << b <= MAX_SUMS), 1)
+    for shift in range(BITS - bits, -1, -bits):
         if not open_nodes:
             break
-        prefix = [start[i] >> (shift + PASS_BITS) if i in open_nodes else -1 for i in range(len(nodes))]
+        prefix = [start[i] >> (shift + bits) if i in open_nodes else -1 for i in range(len(nodes))]
         sums = (
-            table.where(F.shiftright("__place", shift + PASS_BITS) == _by_node(prefix, "bigint"))
+            table.where(F.shiftright("__place", shift + bits) == _by_node(prefix, "bigint"))
             .groupBy("__node", F.shiftright("__place", shift).alias("bucket"))
             .agg(F.sum("__size"))
             .collect()
@@ -159,12 +195,13 @@ def _medians(table: DataFrame, nodes: list[Node], tolerance: float) -> list[int]
     return start
 
 
-def grow_tree(table: DataFrame, n_dimensions: int, shards: int) -> DataFrame:
-    """Split level by level and return the points with their ``shard``. Each level's
-    points are stored, and the driver holds one node per shard at most."""
-    table, nodes = table.withColumn("__node", F.lit(0)), [Node(0, shards)]
+def grow_tree(table: DataFrame, n_dimensions: int, room: list[float]) -> DataFrame:
+    """Split level by level and return the points with their ``shard``; each shard gets its
+    share of ``room``. Each level's points are stored, and the driver holds one node per
+    shard at most."""
+    table, nodes = table.withColumn("__node", F.lit(0)), [Node(0, room)]
     _measure(table, nodes, n_dimensions)
-    tolerance = TOLERANCE * nodes[0].weight / shards
+    tolerance = TOLERANCE * nodes[0].weight / len(room)
     width = [(h - low) or 1.0 for low, h in zip(nodes[0].low, nodes[0].high)]
     while not all(n.is_leaf for n in nodes):
         placed = _with_place(table, nodes, width)
@@ -172,11 +209,11 @@ def grow_tree(table: DataFrame, n_dimensions: int, shards: int) -> DataFrame:
         grown, left_child = [], []
         for node in nodes:
             left_child.append(len(grown))
-            left = node.shards // 2
+            left, right = node.halves()
             grown += (
-                [Node(node.first, node.shards)]
+                [Node(node.first, node.room)]
                 if node.is_leaf
-                else [Node(node.first, left), Node(node.first + left, node.shards - left)]
+                else [Node(node.first, left), Node(node.first + len(left), right)]
             )
         right = ~_by_node([n.is_leaf for n in nodes], "boolean") & (F.col("__place") >= _by_node(cuts, "bigint"))
         table = store(
@@ -221,9 +258,10 @@ def shard_documents(
     if target_bytes:
         total = docs.agg(F.sum(document_size(F.col("text")))).first()[0] or 0
         shards = max(1, math.ceil(total / target_bytes))
-    table = points(docs, dimensions, shards, id_column)
-    placed = grow_tree(table, len(dimensions), shards).select("__id", "__size", "__crc", "shard")
-    return number_rows(placed, "shard", "__id", table.count(), shards).select(
+    rows = narrow_rows(docs, dimensions, id_column)
+    fixed, points, room = split_heavy(rows, len(dimensions), shards)
+    placed = grow_tree(points, len(dimensions), room).select("__id", "__size", "__crc", "shard").unionByName(fixed)
+    return number_rows(placed, "shard", "__id", rows.count(), shards).select(
         F.col("__id").alias("doc_id"), F.col("__size").alias("size"),
         F.col("__crc").alias("text_crc32"), "shard", "slot",
     )

@@ -1,6 +1,7 @@
 """Mix targets and shard balance on small corpora."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 from keyflow.llm import mixing, sharding
@@ -63,6 +64,57 @@ def test_shards_have_equal_bytes_and_keep_copies_together(documents):
     assert len(group) == 1
 
 
+def test_copies_stay_together_unless_they_exceed_a_shard(documents):
+    texts = {100: "half a shard " * 150, 200: "a fifth of a shard " * 40, 300: "more"}
+    rows = [(i, f"text {i} " * 10, "en", f"s{i % 7}") for i in range(300)]
+    rows += [(10_000 * k + i, texts[100 * k], "en", f"s{i}") for k, n in ((1, 2), (2, 2), (3, 900)) for i in range(1000, 1000 + n)]
+    got = sharding.shard_documents(documents(rows), ["source", "n_chars"], shards=6).collect()
+    where, size, by_id = defaultdict(set), Counter(), {r[0]: r[1] for r in rows}
+    for r in got:
+        where[by_id[r["doc_id"]]].add(r["shard"])
+        size[r["shard"]] += r["size"]
+    shard = sum(size.values()) / 6
+    for text, shards in where.items():
+        weight = sum(len(t) + 8 for t in by_id.values() if t == text)
+        assert len(shards) == 1 or weight > shard
+    assert max(size.values()) - min(size.values()) < 0.1 * shard
+
+
+def plain_tree(points, room, width):
+    """Split points (id, size, hash, coordinates) as described, one node after the other."""
+    if len(room) == 1 or not points:
+        return {0: points}
+    spread = [(max(p[3][d] for p in points) - min(p[3][d] for p in points)) / width[d] for d in range(len(width))]
+    d = spread.index(max(spread))
+    low, span = min(p[3][d] for p in points), (max(p[3][d] for p in points) - min(p[3][d] for p in points)) or 1.0
+    place = lambda p: (math.floor((p[3][d] - low) / span * 4095), (p[2] % 2**64) >> 28)
+    left_room, right_room = room[: len(room) // 2], room[len(room) // 2 :]
+    wanted = sum(p[1] for p in points) * sum(left_room) / sum(room)
+    below, weights = 0, Counter()
+    for p in points:
+        weights[place(p)] += p[1]
+    for cut in sorted(weights):
+        if below + weights[cut] >= wanted:
+            break
+        below += weights[cut]
+    inclusive = wanted - below > weights[cut] / 2
+    left = [p for p in points if place(p) < cut or (inclusive and place(p) == cut)]
+    right = [p for p in points if p not in left]
+    shards = plain_tree(left, left_room, width)
+    return shards | {len(left_room) + k: v for k, v in plain_tree(right, right_room, width).items()}
+
+
+def test_tree_equals_a_plain_one(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "TOLERANCE", 0)
+    monkeypatch.setattr(sharding, "MAX_SUMS", 64)
+    rng = random.Random(8)
+    points = [(i, rng.randrange(1, 50), rng.getrandbits(64) - 2**63, (float(rng.randrange(4)), rng.random() * 100)) for i in range(300)]
+    table = spark.createDataFrame([(i, s, h, *c) for i, s, h, c in points], "__id long, __size long, __hash long, __d0 double, __d1 double")
+    room, width = [5.0, 10.0, 10.0, 2.0, 10.0], [max(p[3][d] for p in points) - min(p[3][d] for p in points) for d in range(2)]
+    got = {r["__id"]: r["shard"] for r in sharding.grow_tree(table, 2, room).collect()}
+    assert got == {p[0]: shard for shard, inside in plain_tree(points, room, width).items() for p in inside}
+
+
 def test_few_documents(documents):
     assert sharding.shard_documents(documents([]), ["source"]).count() == 0
     rows = [(1, None), (2, "abc", "en", "s")]
