@@ -11,8 +11,8 @@ job that shares every word's count out over its segmentations and sums the share
 language and piece. Training reads up to ``documents_per_language`` labelled documents of
 each language, picked by a hash of their ids.
 
-A word is a run of letters, lower-cased; a run over ``MAX_LETTERS`` letters is read as
-several. Defined results for odd rows: a null text, or one without letters, is ``und``
+A word is a run of letters of any length, lower-cased. Only training reads a run of over
+``TRAINING_LETTERS`` letters in parts, of which just the first begins a word. Defined results for odd rows: a null text, or one without letters, is ``und``
 with score 0; so is every text if nothing is labelled; a text whose letters the
 vocabulary lacks gets equal chances for all languages; ties go to the first language in
 alphabetical order; repeated rows get equal results; an empty table gives no rows.
@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 from keyflow.llm.tables import read_table, store, with_row_keys, without
 
 UNDETERMINED = "und"
-MAX_LETTERS = 32
+TRAINING_LETTERS = 32
+PART_LETTERS = 1 << 20  # letters, with padding, whose segmentations are summed together
 CHUNK_WORDS = 500_000
 DEFAULT_DOCUMENTS_PER_LANGUAGE = 5_000
 DEFAULT_ROUNDS = 4
@@ -40,7 +41,10 @@ VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"  # marks pieces that begin a word
 UNKNOWN = 1e-8  # probability of a single letter that no piece covers
 
-WORD = regex.compile(rf"\p{{L}}{{1,{MAX_LETTERS}}}")
+WORD = regex.compile(r"\p{L}+")
+# Chances below the first number are multiplied by its inverse, so that long runs of
+# letters do not underflow; this is looked at every few positions.
+TINY, TINY_STEPS = 1e-150, 8
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # of the rolling hash, modulo 2**64
 
@@ -76,10 +80,10 @@ class Pieces:
         self.lengths = sorted(set(lengths.tolist()))
 
     def lattice(self, words: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """Every piece that fits in the words, by position: (begin, end, rows, piece).
-        Position 0 stands before the mark of the word's start. The number after the last
-        piece stands for an unknown letter."""
-        codes = _code_points([WORD_START + w for w in words])
+        """Every piece that fits in the words, by position: (begin, end, rows, piece). Words
+        begin with the mark of their start. The number after the last piece stands for an
+        unknown letter."""
+        codes = _code_points(words)
         lengths = (codes > 0).sum(axis=1)
         prefix = np.zeros((codes.shape[1] + 1, len(words)), np.uint64)
         for i in range(codes.shape[1]):
@@ -98,30 +102,46 @@ class Pieces:
                     yield end - length, end, rows[fits], at[fits]
 
 
+def _parts_of_similar_length(words: list[str]) -> Iterator[np.ndarray]:
+    """The places of the words, the shortest first, in parts of bounded size."""
+    lengths = np.array([len(w) for w in words])
+    order, begin = np.argsort(lengths, kind="stable"), 0
+    while begin < len(order):
+        padded = lengths[order[begin:]] * np.arange(1, len(order) - begin + 1)
+        end = begin + max(1, int(np.searchsorted(padded, PART_LETTERS)))
+        yield order[begin:end]
+        begin = end
+
+
 def word_log_probabilities(pieces: Pieces, chances: np.ndarray, words: list[str]) -> np.ndarray:
     """Logarithm of each word's probability in each language (a column of ``chances``)."""
-    by_length = sorted(range(len(words)), key=lambda i: len(words[i]))
-    result = np.empty((len(words), chances.shape[1]))
-    for part in np.array_split(np.array(by_length), max(1, len(words) // 20_000)):  # of similar length
-        some = [words[i] for i in part]
-        forward = np.zeros((max(map(len, some), default=0) + 2, len(some), chances.shape[1]))
-        forward[0] = 1
+    result, reach = np.empty((len(words), chances.shape[1])), pieces.lengths[-1]
+    for part in _parts_of_similar_length(words):
+        some = [WORD_START + words[i] for i in part]
+        ends = np.array([len(w) for w in some])
+        forward = np.zeros((ends.max() + 1, len(some), chances.shape[1]))
+        forward[0], logs, done = 1, np.zeros(forward.shape[1:]), 0
         for begin, end, rows, piece in pieces.lattice(some):
+            if end > done + TINY_STEPS:  # position end - 1 is complete
+                done = end - 1
+                grow = np.where((forward[done] < TINY) & (ends >= done)[:, None], 1 / TINY, 1.0)
+                forward[max(0, done - reach) : end] *= grow
+                logs -= np.log(grow)
             forward[end, rows] += forward[begin, rows] * chances[piece]
-        ends = np.array([len(w) + 1 for w in some], int)
-        result[part] = np.log(forward[ends, np.arange(len(some))])
+        result[part] = np.log(forward[ends, np.arange(len(some))]) + logs
     return result
 
 
 def expected_counts(pieces: Pieces, chance: np.ndarray, words: list[str], counts: np.ndarray) -> np.ndarray:
-    """How often each piece is used in one language's words, over all segmentations."""
+    """How often each piece is used in one language's words, over all segmentations. Words
+    that start one begin with the mark for it."""
     steps = list(pieces.lattice(words))
-    size = max(map(len, words)) + 2
+    size = max(map(len, words)) + 1
     forward, backward = np.zeros((size, len(words))), np.zeros((size, len(words)))
     forward[0] = 1
     for begin, end, rows, piece in steps:
         forward[end, rows] += forward[begin, rows] * chance[piece]
-    ends, every = np.array([len(w) + 1 for w in words]), np.arange(len(words))
+    ends, every = np.array([len(w) for w in words]), np.arange(len(words))
     backward[ends, every] = counts / forward[ends, every]
     used = np.zeros(len(chance))
     for begin, end, rows, piece in reversed(steps):
@@ -131,6 +151,12 @@ def expected_counts(pieces: Pieces, chance: np.ndarray, words: list[str], counts
     return used
 
 
+def training_parts(text: str) -> list[str]:
+    """The words of a text with the mark of their start, long ones in parts."""
+    marked = (WORD_START + w for w in WORD.findall(text.lower()))
+    return [w[i : i + TRAINING_LETTERS] for w in marked for i in range(0, len(w), TRAINING_LETTERS)]
+
+
 def _training_words(labelled: DataFrame, documents_per_language: int) -> DataFrame:
     """Word counts ``lang, word, n`` of the picked documents."""
     sizes = labelled.groupBy("lang").count().select("lang", (F.lit(documents_per_language) / F.col("count")).alias("part"))
@@ -140,7 +166,7 @@ def _training_words(labelled: DataFrame, documents_per_language: int) -> DataFra
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(lang, w) for lang, text in zip(*map(pa.Array.to_pylist, batch.columns)) for w in WORD.findall(text.lower())]
+            found = [(lang, w) for lang, text in zip(*map(pa.Array.to_pylist, batch.columns)) for w in training_parts(text)]
             table = pa.table({"lang": pa.array([f[0] for f in found], pa.string()), "word": pa.array([f[1] for f in found], pa.string())})
             yield from table.group_by(["lang", "word"]).aggregate([([], "count_all")]).rename_columns(["lang", "word", "n"]).to_batches()
 

@@ -33,7 +33,7 @@ def test_forward_and_expected_counts():
     chances[-1] = L.UNKNOWN
     words = ["a", "ab", "abab", "bca", "éz", "aabbaab"]
     got = L.word_log_probabilities(table, chances, words)
-    used = L.expected_counts(table, chances[:, 1], words, np.arange(1.0, len(words) + 1))
+    used = L.expected_counts(table, chances[:, 1], [L.WORD_START + w for w in words], np.arange(1.0, len(words) + 1))
     expected = dict.fromkeys([*table.names, "?"], 0.0)
     for i, word in enumerate(words):
         for lang in (0, 1):
@@ -47,6 +47,36 @@ def test_forward_and_expected_counts():
     assert np.allclose(used, list(expected.values()))
 
 
+def test_long_runs_are_not_cut(monkeypatch):
+    """A run of letters is summed as a whole, also where its chance is below any double."""
+    table, rng = L.Pieces(PIECES), random.Random(3)
+    chances = np.random.default_rng(4).random((len(PIECES) + 1, 2)) / 1000
+    chances[-1] = L.UNKNOWN
+    words = ["".join(rng.choices("abcz", k=k)) for k in (1, 7, 8, 9, 40, 700, 3000)] + ["z" * 500]
+
+    def log_chance(word, chance):
+        """The same sum with logarithms, position by position."""
+        text = L.WORD_START + word
+        logs = [0.0]
+        for end in range(1, len(text) + 1):
+            ways = [logs[end - 1] + math.log(L.UNKNOWN)]
+            ways += [logs[end - n] + math.log(chance[text[end - n : end]]) for n in range(1, min(end, 4) + 1) if text[end - n : end] in chance]
+            top = max(ways)
+            logs.append(top + math.log(sum(math.exp(w - top) for w in ways)))
+        return logs[-1]
+
+    for letters in (L.PART_LETTERS, 50):
+        monkeypatch.setattr(L, "PART_LETTERS", letters)
+        got = L.word_log_probabilities(table, chances, words)
+        for i, word in enumerate(words):
+            for lang in (0, 1):
+                assert math.isclose(got[i, lang], log_chance(word, dict(zip(table.names, chances[:, lang]))), rel_tol=1e-9)
+
+
+def test_training_parts():
+    assert L.training_parts("Ab c-D " + "x" * 40) == ["▁ab", "▁c", "▁d", "▁" + "x" * 31, "x" * 9]
+
+
 @pytest.fixture(scope="module")
 def model(documents):
     rng = random.Random(1)
