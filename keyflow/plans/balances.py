@@ -269,6 +269,54 @@ def account_balances(spark: SparkSession, tables_dir: str, on_error: str = "skip
     return save_table(balances_of(valid), f"{folder}/balances")
 
 
+REPAIRABLE = ("missing_time", "bad_time")
+
+
+def store_balances_and_quarantine(txn_log: DataFrame, folder: str) -> None:
+    """Store the balances of all valid transactions, and the others with their reason."""
+    spark = txn_log.sparkSession
+    decoded = save_table(decode(first_send(txn_log)), f"{folder}/decoded")
+    balances = balances_of(decoded.where(F.col("reason").isNull())).withColumn("n_repaired", F.lit(0).cast("long"))
+    VersionedTable(spark, f"{folder}/balances").create(balances, 0)
+    bad = decoded.where(F.col("reason").isNotNull()).select("seq", "account", "ts", "value", "amount", "reason")
+    VersionedTable(spark, f"{folder}/quarantine").create(bad, 0)
+
+
+def replay_quarantine(spark: SparkSession, folder: str, replay_no: int) -> None:
+    """Give quarantined transactions without a readable time that of their record, add them
+    to the stored balances and take them out of the quarantine.
+
+    The balances change first. If the replay fails in between, running it again under its
+    number adds nothing twice.
+    """
+    balances, quarantine = (VersionedTable(spark, f"{folder}/{name}") for name in ("balances", "quarantine"))
+    repairable = F.col("reason").isin(*REPAIRABLE)
+    repaired = quarantine.read().where(repairable).withColumn("txn_time", F.date_trunc("millisecond", "ts"))
+    added = balances_of(repaired)
+
+    def merge(before: DataFrame) -> DataFrame:
+        counts = before.select("account", "n_repaired").join(
+            added.select("account", F.col("txn_count").alias("__more")), "account", "full"
+        )
+        n_repaired = F.coalesce("n_repaired", F.lit(0)) + F.coalesce("__more", F.lit(0))
+        merged = merge_balances(before.drop("n_repaired"), added)
+        return merged.join(counts.select("account", n_repaired.alias("n_repaired")), "account")
+
+    balances.merge(replay_no, merge)
+    quarantine.merge(replay_no, lambda before: before.where(~repairable))
+
+
+def replay_quarantined_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balances to which the transactions with a missing or unreadable time were added
+    after all. The replay is repeated, which changes nothing."""
+    apply_job_settings(spark)
+    folder = run_folder(spark, "replay_quarantined_transactions")
+    store_balances_and_quarantine(_txn_log(spark, tables_dir), folder)
+    for replay_no in (1, 1, 2):  # the same replay again, then a later one that finds nothing
+        replay_quarantine(spark, folder, replay_no)
+    return VersionedTable(spark, f"{folder}/balances").read()
+
+
 def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account and UTC day: opening balance, transactions, money in and out, closing
     balance. Days are summed before the running balance, so a hot account costs one row

@@ -11,7 +11,7 @@ from keyflow.plans import balances, preferences, words
 from keyflow.plans.strict import BadRecord
 from keyflow.session import apply_job_settings, run_folder
 from keyflow.sources.file_log import save_table
-from keyflow.sources.logs import SCHEMAS, read_log
+from keyflow.sources.logs import SCHEMAS, read_log, records
 
 
 def profile_log(log: DataFrame, name: str) -> DataFrame:
@@ -73,3 +73,37 @@ LOG_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
   min(ts) AS min_ts, max(ts) AS max_ts FROM {name}"""
     for name in SCHEMAS
 )
+
+def outcomes_of(name: str, log: DataFrame) -> DataFrame:
+    """``outcome, n_rows``: what became of every row of a log in the applications."""
+    copies = log.groupBy("seq").agg((F.count(F.lit(1)) - 1).alias("n"))
+    repeated = copies.agg(F.sum("n").alias("n_rows")).select(F.lit("repeated_delivery").alias("outcome"), "n_rows")
+    if name == "txn_log":
+        judged = balances.sends(log)
+        # Records that are not the first of their send.
+        records_less_sends = copies.agg(F.count(F.lit(1)).alias("n")).union(judged.agg(-F.count(F.lit(1))))
+        retried = records_less_sends.agg(F.sum("n").alias("n_rows")).select(F.lit("retried_send").alias("outcome"), "n_rows")
+        repeated = repeated.unionByName(retried)
+    elif name == "choice_log":
+        judged = preferences.check_choices(records(log, "value"))
+    else:
+        missing = {"purchase_log": ("key", "value"), "line_log": ("value",), "profile_log": ()}[name]
+        reason = F.coalesce(*[F.when(F.col(c).isNull(), f"null_{c}") for c in missing], F.lit(None).cast("string"))
+        judged = records(log, "key", "value").withColumn("reason", reason)
+    used = judged.groupBy(F.coalesce("reason", F.lit("used")).alias("outcome")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return repeated.where("n_rows > 0").unionByName(used)
+
+
+def record_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows of each log the applications used, and how many they dropped for which
+    reason. Fails if a log's rows are not all accounted for."""
+    apply_job_settings(spark)
+    logs = {name: read_log(spark, tables_dir, name) for name in SCHEMAS}
+    parts = [outcomes_of(name, log).select(F.lit(name).alias("log_name"), "outcome", "n_rows") for name, log in logs.items()]
+    report = save_table(reduce(DataFrame.unionByName, parts), f"{run_folder(spark, 'record_outcomes')}/report")
+    told = {r["log_name"]: r["n"] for r in report.groupBy("log_name").agg(F.sum("n_rows").alias("n")).collect()}
+    for name, log in logs.items():
+        if told.get(name, 0) != (rows := log.count()):
+            raise RuntimeError(f"{name} has {rows} rows, but {told.get(name, 0)} outcomes")
+    return report
+

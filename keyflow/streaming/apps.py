@@ -25,7 +25,7 @@ from keyflow.functions.text import tokenize
 from keyflow.functions.wire import floor_at_epoch
 from keyflow.operators.ordered import Agg, bucket_width, combine, running
 from keyflow.plans.balances import decode
-from keyflow.plans.preferences import choices_of
+from keyflow.plans.preferences import ALLOWED_COLOURS, choices_of
 from keyflow.session import apply_job_settings
 from keyflow.sources.file_log import latest_per_key, read_changelog, save_table, write_batch
 from keyflow.streaming import state as st
@@ -80,17 +80,19 @@ def word_count_table(spark: SparkSession, output: str) -> DataFrame:
 # --- colour preferences ---------------------------------------------------------------
 
 
-def colour_changes(lines: DataFrame) -> DataFrame:
+def colour_changes(lines: DataFrame, allowed: Sequence[str] = ALLOWED_COLOURS) -> DataFrame:
     """Count changes per colour; each user's current colour is keyed state."""
     ship_package_by_value()
-    return choices_of(lines).groupBy("user").applyInPandasWithState(
+    return choices_of(lines, allowed).groupBy("user").applyInPandasWithState(
         st.colour_changes, st.DELTA_SCHEMA, st.CHOICE_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
-def preference_counts(lines: DataFrame, checkpoint: str, output: str, **trigger) -> StreamingQuery:
+def preference_counts(
+    lines: DataFrame, checkpoint: str, output: str, allowed: Sequence[str] = ALLOWED_COLOURS, **trigger
+) -> StreamingQuery:
     """Keep a changelog of users per current colour, emptied colours at zero."""
-    counts = colour_changes(lines).groupBy("colour").agg(F.sum("delta").cast("long").alias("n"))
+    counts = colour_changes(lines, allowed).groupBy("colour").agg(F.sum("delta").cast("long").alias("n"))
     return start(counts, checkpoint, to_changelog(output), **trigger)
 
 
