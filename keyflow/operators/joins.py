@@ -51,7 +51,7 @@ def asof_lookup(
     greatest ``order`` below the record's, or null when there is none.
 
     A delete shows as a struct whose value is null, so "deleted" and "never seen"
-    stay apart. Both logs are unioned and one running ``max(struct(seq, value))``
+    stay apart. At equal positions the record comes before the table's. Both logs are unioned and one running ``max(struct(seq, value))``
     over table rows gives the answer: one shuffle, no range join, and hot keys are
     split by :func:`keyflow.operators.ordered.running`.
     """
@@ -60,12 +60,12 @@ def asof_lookup(
         F.col(order),
         F.col(key),
         F.struct(F.col(order).alias(order), F.col(value).alias(value)).alias("__rec"),
-        F.lit(0).alias("__side"),
+        F.lit(1).alias("__side"),
     )
-    record_rows = records.withColumn("__rec", F.lit(None).cast(rec_type)).withColumn("__side", F.lit(1))
+    record_rows = records.withColumn("__rec", F.lit(None).cast(rec_type)).withColumn("__side", F.lit(0))
     union = record_rows.unionByName(table_rows, allowMissingColumns=True)
     ran = running(
         union, [key], [order, "__side"], [Agg(out, "max", F.col("__rec"))], width=width, position=order
     )
-    return ran.where(F.col("__side") == 1).drop("__rec", "__side")
+    return ran.where(F.col("__side") == 0).drop("__rec", "__side")
 

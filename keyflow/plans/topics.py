@@ -39,15 +39,13 @@ def topic_records(log: DataFrame, topic: str, partitions: int = DEFAULT_PARTITIO
     return numbered.select("topic", "seq", "partition", "offset", "timestamp", "key", "value")
 
 
-def publish_topic(
-    spark: SparkSession, tables_dir: str, name: str, folder: str, data_format: str, options: Mapping[str, str]
-) -> DataFrame:
-    """Write the log ``name`` as its topic and read the topic back from its first record."""
-    log = read_log(spark, tables_dir, name)
+def publish_topic(log: DataFrame, name: str, folder: str, data_format: str, options: Mapping[str, str]) -> DataFrame:
+    """Write ``log``, the one called ``name``, as its topic and read the topic back from its
+    first record."""
     rows = topic_records(first_send(log) if name == "txn_log" else records(log), TOPICS[name])
     path = f"{folder}/{TOPICS[name]}"
     rows.write.format(data_format).options(**options).save(path)
-    return spark.read.format(data_format).options(**options).schema(rows.schema).load(path)
+    return log.sparkSession.read.format(data_format).options(**options).schema(rows.schema).load(path)
 
 
 def log_of_topics(topics: Sequence[DataFrame], path: str) -> DataFrame:
@@ -84,5 +82,7 @@ def publish_topics(
     """
     apply_job_settings(spark)
     folder = run_folder(spark, "publish_topics")
-    published = [publish_topic(spark, tables_dir, name, folder, data_format, dict(options or {})) for name in TOPICS]
+    published = [
+        publish_topic(read_log(spark, tables_dir, name), name, folder, data_format, options or {}) for name in TOPICS
+    ]
     return reduce(DataFrame.unionByName, published)

@@ -121,7 +121,7 @@ def enrich_with_profile(key, frames: Iterator[pd.DataFrame], state) -> Iterator[
     rows = _rows(frames)
     last_change, seen, profile = state.get if state.exists else (-1, False, None)
     seqs, sides = rows["seq"].to_numpy(dtype="int64"), rows["side"].to_numpy(dtype="int64")
-    order = np.lexsort((sides, seqs))
+    order = np.lexsort((-sides, seqs))  # at equal seq the purchase comes first
     seqs, sides = seqs[order], sides[order]
     # Position 0 of the values is the profile known before this batch.
     values = np.concatenate([[profile], rows["value"].to_numpy(dtype=object)[order]])
