@@ -11,13 +11,15 @@ personal data (it has a digit or an @ sign). Its potentials are
 
 The first two are learned; the last is the fixed ``AGREEMENT``. Pattern matches are fixed
 evidence. Loopy message passing spreads it over the document, and a token whose best label
-reaches ``MIN_MARGINAL`` becomes a further span, also in texts without any match. Weights
-are learned from the pattern matches in about ``training_documents`` documents, picked by
-a hash of their ids.
+reaches ``MIN_MARGINAL`` becomes a further span, also in texts without any match. The
+parts of a number that spaces or brackets separate become one span. Weights are learned
+from the pattern matches in about ``training_documents`` documents, picked by a hash of
+their ids, and from at most about ``TRAINING_ROWS`` different tokens in them.
 
 Each occurrence of a repeated token is tied to the next one and to one that a pattern
 matched, so evidence does not fade with the number of repeats, and the ties grow with the
-text's length. Offsets count code points, ends are exclusive.
+text's length. A number that returns in parts is found by a part of ``TAIL_DIGITS`` digits;
+one written in shorter parts only is not. Offsets count code points, ends are exclusive.
 
 Defined results for odd rows: null and empty texts hold nothing; repeated rows get equal
 results; with nothing to learn from, only patterns count; an empty table gives no rows.
@@ -35,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import read_table
+from keyflow.llm.tables import read_table, store
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)  # label of tokens without personal data
@@ -61,6 +63,8 @@ MAX_ROUNDS = 10_000  # for loops that swing on; over as many ties any evidence h
 MIN_MARGINAL = 0.9
 AGREEMENT = 3.0  # log weight for similar tokens with equal labels, and against others
 DEFAULT_TRAINING_DOCUMENTS = 20_000
+TRAINING_ROWS = 200_000
+MOST_DIGITS = {2: 19, 3: 15}  # of a card and of a phone number
 
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -201,6 +205,27 @@ def marginals(own: np.ndarray, ties: np.ndarray, potentials: np.ndarray) -> np.n
     return np.exp(belief - np.logaddexp.reduce(belief, axis=1, keepdims=True))
 
 
+def joined_spans(text: str, tokens: Tokens, kinds: dict[int, int]) -> list[Span]:
+    """The spans of the tokens in ``kinds``, which has their labels.
+
+    Neighbours of one kind are parts of one number if one of them is too short to be a
+    number itself and both together are not too long. A bracket that closes inside a
+    number belongs to it.
+    """
+    digits = lambda start, end: len(NOT_DIGITS.sub("", text[start:end]))
+    after, spans, last = {a for a, _ in tokens.adjacent.tolist()}, [], None
+    for i, kind in sorted(kinds.items()):
+        start, end = tokens.spans[i]
+        if last == i - 1 and last in after and spans[-1][0] == kind and kind in MOST_DIGITS:
+            before = digits(*spans[-1][1:])
+            if min(before, digits(start, end)) < TAIL_DIGITS and before + digits(start, end) <= MOST_DIGITS[kind]:
+                start = spans.pop()[1]
+        spans.append((kind, start, end))
+        last = i
+    opened = lambda start, end: text[start - 1 : start] == "(" and ")" in text[start:end].partition("(")[0]
+    return [(kind, start - opened(start, end), end) for kind, start, end in spans]
+
+
 def added_spans(text: str, spans: list[Span], field: Field) -> list[Span]:
     """Spans that the random field finds beside the patterns'."""
     if not CANDIDATE.search(text):
@@ -224,7 +249,7 @@ def added_spans(text: str, spans: list[Span], field: Field) -> list[Span]:
     chance = marginals(own, ties[open_ties], potentials[open_ties])
     best = chance.argmax(axis=1)
     new = free & (best != OTHER) & (chance.max(axis=1) >= MIN_MARGINAL)
-    return [(int(best[i]), *tokens.spans[i]) for i in new.nonzero()[0]]
+    return joined_spans(text, tokens, {int(i): int(best[i]) for i in new.nonzero()[0]})
 
 
 def fit(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, steps: int = 200, rate: float = 0.5) -> np.ndarray:
@@ -268,7 +293,10 @@ def learn(docs: DataFrame, training_documents: int = DEFAULT_TRAINING_DOCUMENTS)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["what", "features", "a", "b"])
 
     seen = picked.where(F.col("text").rlike("[0-9@]")).select("text").mapInArrow(scan, "what string, features array<int>, a int, b int")
-    rows = seen.groupBy("what", "features", "a", "b").count().collect()
+    different = store(seen.groupBy("what", "features", "a", "b").count(), "personal_data")
+    share = min(1.0, TRAINING_ROWS / max(1, different.count()))
+    drawn = F.pmod(F.xxhash64("features", "a", "b"), F.lit(1 << 20)) < share * (1 << 20)
+    rows = different.where((F.col("what") == "adjacent") | drawn).collect()
     tokens = [r for r in rows if r["what"] == "token"]
     if all(r["a"] == OTHER for r in tokens):
         return None

@@ -77,11 +77,32 @@ def test_repeated_numbers_become_spans(documents):
     assert all(got[i]["spans"] == got[i]["pattern_spans"] for i in range(300))
     alone = "please call (309) 555-7741 before 1999"  # a number that no pattern takes
     [row] = P.find_personal_data(documents([(904, alone)]), field).collect()
-    assert (row["pattern_spans"], row["spans"]) == ("", "phone:13:16,phone:18:26")
+    assert (row["pattern_spans"], row["spans"]) == ("", "phone:12:26")
     assert P.learn(documents([(1, "no data, only 12")])) is None
     assert P.find_personal_data(documents([]), None).count() == 0
 
 
+def test_precision_and_recall_of_repeated_numbers(documents):
+    """Numbers return without their country code, among years, prices and versions."""
+    rng = random.Random(11)
+    forms = ["({0}) {1}-{2}", "{0}-{1}-{2}", "{0} {1}-{2}", "{0}.{1}.{2}"]
+    rows, planted = [], {}
+    for i in range(400):
+        parts = rng.randint(200, 999), 555, rng.randint(1000, 9999)
+        again = forms[i % 4].format(*parts)
+        start = f"please call +1 ({parts[0]}) {parts[1]}-{parts[2]} before {rng.randint(1990, 2030)} or for {rng.randint(1, 99)} euros "
+        rows.append((i, f"{start}write to {again} today, chapter {rng.randint(1, 30)} of version {rng.randint(1, 9)}.{rng.randint(0, 9)}"))
+        at = rows[-1][1].index(again, len(start))
+        planted[i] = f"phone:{at}:{at + len(again)}"
+    docs = documents(rows)
+    found = {}
+    for r in P.find_personal_data(docs, P.learn(docs)).collect():
+        found[r["doc_id"]] = set(r["spans"].split(",")) - set(r["pattern_spans"].split(","))
+    right = sum(planted[i] in found[i] for i in planted)
+    assert right >= 0.9 * len(planted)
+    assert right >= 0.9 * sum(map(len, found.values()))
+
+
 @pytest.mark.parametrize("repeats", [1, 4, 20, 2000])
 @pytest.mark.parametrize("match_first", [True, False])
 def test_every_repeat_is_found(repeats, match_first):
