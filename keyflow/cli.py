@@ -14,11 +14,12 @@ import inspect
 from collections.abc import Callable
 
 from keyflow.plans import balances, custom, enrichment, preferences, profiles, quality, topics, words
-from keyflow.streaming import fold, lookup, operations
+from keyflow.streaming import fold, generated, lookup, operations
 from keyflow.streaming import jobs as streaming
 
 _MODULES = (
-    words, balances, preferences, profiles, enrichment, quality, topics, custom, streaming, fold, lookup, operations
+    words, balances, preferences, profiles, enrichment, quality, topics, custom, streaming, fold, generated, lookup,
+    operations,
 )
 
 

@@ -492,6 +492,18 @@ def producer_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def generated_value(i: Column, account: Column, seed: int, start: str, step_ms: int) -> Column:
+    """The JSON text of generated transaction number ``i``: it depends on the seed, the
+    number and the account only."""
+    return F.to_json(
+        F.struct(
+            account.alias("name"),
+            random_int(i, 0, 100, seed).alias("amount"),
+            format_instant(stamp_time(i, start, step_ms)).alias("time"),
+        )
+    )
+
+
 def generate_transactions(
     spark: SparkSession,
     tables_dir: str,
@@ -530,17 +542,7 @@ def generate_transactions(
     k = sizes.agg(F.sum("__n")).first()[0] or 0
     i = F.col("round") * F.lit(k) + F.col("idx")
     rows = indexed.select("key", "idx", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("round"))
-    generated = rows.select(
-        i.alias("seq"),
-        "key",
-        F.to_json(
-            F.struct(
-                F.col("key").alias("name"),
-                random_int(i, 0, 100, seed).alias("amount"),
-                format_instant(stamp_time(i, start, step_ms)).alias("time"),
-            )
-        ).alias("value"),
-    )
+    generated = rows.select(i.alias("seq"), "key", generated_value(i, F.col("key"), seed, start, step_ms).alias("value"))
     return write_keyed_log(generated, f"{run_folder(spark, 'generate_transactions')}/log")
 
 

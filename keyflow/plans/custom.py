@@ -68,6 +68,18 @@ def flat_map_values(log: DataFrame, fn: SeriesFn) -> DataFrame:
     )
 
 
+def apply_table_function(log: DataFrame, function: type, columns: str, *arguments: str) -> DataFrame:
+    """Add to every row the rows that a user's table function yields for it.
+
+    ``function`` is a class whose ``eval`` takes the values of the ``arguments`` columns and
+    yields tuples of the typed ``columns`` (such as ``"pos int, word string"``). A row for
+    which it yields nothing is left out. Unlike a flat map, one call gives several columns.
+    """
+    ship_package_by_value()
+    produce = F.udtf(function, returnType=columns)
+    return log.lateralJoin(produce(*[F.col(a).outer() for a in arguments]))
+
+
 # Rows of one key that a mergeable fold handles in one piece.
 ROWS_PER_PIECE = 1_000_000
 
@@ -179,6 +191,18 @@ def split_words(values: pd.Series) -> pd.Series:
     return values.map(split)
 
 
+class DescribeWords:
+    """The words of a line, with what a lexicon keeps about each: whether the line begins
+    with it, its length, and its value if it is a whole number of up to 18 digits."""
+
+    def eval(self, line: str):
+        for pos, word in enumerate(split_words(pd.Series([line]))[0] or []):
+            number = int(word) if word.isascii() and word.isdigit() and len(word) <= 18 else None
+            yield pos, word, pos == 0, len(word), number
+
+
+WORD_COLUMNS = "pos int, word string, opens_line boolean, n_chars int, number bigint"
+
 BALANCE_FOLD_SCHEMA = T.StructType(
     [
         T.StructField("account", T.StringType()),
@@ -236,6 +260,16 @@ def custom_flat_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flat_map_values(lines, split_words).select("seq", "pos", F.col("value").alias("word"))
 
 
+def custom_table_function(
+    spark: SparkSession, tables_dir: str, function: type = DescribeWords, columns: str = WORD_COLUMNS
+) -> DataFrame:
+    """Lines turned into rows of several typed columns by a user's table function. By
+    default the built-in tokenizer's words, each with its length and numeric value."""
+    apply_job_settings(spark)
+    lines = records(read_log(spark, tables_dir, "line_log"), "value").where(F.col("value").isNotNull())
+    return apply_table_function(lines, function, columns, "value").drop("value")
+
+
 def balance_custom_fold(
     spark: SparkSession, tables_dir: str, rows_per_piece: int = ROWS_PER_PIECE
 ) -> DataFrame:

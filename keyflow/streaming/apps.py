@@ -103,21 +103,39 @@ def preference_counts_table(spark: SparkSession, output: str) -> DataFrame:
 # --- balances -----------------------------------------------------------------------
 
 
-def balance_changes(txns: DataFrame) -> DataFrame:
+def one_copy_per_send(txns: DataFrame, disorder: str | None = None) -> DataFrame:
+    """Pass every sent transaction on once.
+
+    By default all identities stay in state, so a copy is recognised however late it comes.
+    With ``disorder``, an interval such as ``"10 minutes"``, an identity is forgotten once
+    the stream's record time ``ts`` has moved on by that much, and state stays as small as
+    the traffic of the interval. A retry repeats the time of its first copy. It is
+    therefore either still recognised or too old to be accepted, and never counts twice.
+    The price: a send whose *first* copy comes later than the interval is dropped too.
+    """
+    identity = ["producer_id", "producer_seq"]
+    if disorder is None:
+        return txns.dropDuplicates(identity)
+    return txns.withWatermark("ts", disorder).dropDuplicatesWithinWatermark(identity)
+
+
+def balance_changes(txns: DataFrame, disorder: str | None = None) -> DataFrame:
     """Balances over a stream of transactions. Every copy of a send carries the same key
     and value, so which copy the de-duplication keeps does not change a balance.
     Decoding after its shuffle runs in parallel, once per send."""
-    sent = txns.dropDuplicates(["producer_id", "producer_seq"])
-    return decode(sent).where(F.col("reason").isNull()).groupBy("account").agg(
+    return decode(one_copy_per_send(txns, disorder)).where(F.col("reason").isNull()).groupBy("account").agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.sum("amount").cast("long").alias("balance"),
         floor_at_epoch(F.max("txn_time")).alias("last_time"),
     )
 
 
-def account_balances(txns: DataFrame, checkpoint: str, output: str, **trigger) -> StreamingQuery:
-    """Keep a changelog of every account's count, balance and latest time."""
-    return start(balance_changes(txns), checkpoint, to_changelog(output), **trigger)
+def account_balances(
+    txns: DataFrame, checkpoint: str, output: str, disorder: str | None = None, **trigger
+) -> StreamingQuery:
+    """Keep a changelog of every account's count, balance and latest time. ``disorder``
+    bounds the state of sent identities, see :func:`one_copy_per_send`."""
+    return start(balance_changes(txns, disorder), checkpoint, to_changelog(output), **trigger)
 
 
 def account_balances_table(spark: SparkSession, output: str) -> DataFrame:
