@@ -10,7 +10,8 @@ Rows per token would be many times the text, so tokens travel as arrays:
 
 1. Documents are encoded in chunks: a list of distinct words and a code per token.
 2. Word counts. Each chunk sends its words to buckets, by hash; a bucket adds them up and
-   answers every chunk with the words' numbers and total counts.
+   answers every chunk with the words' numbers and total counts. Frequent words and pairs
+   occur in every chunk, so buckets add up a part of the chunks at a time, then the parts.
 3. Pair counts. Each chunk sends its distinct pairs to buckets, by context. The sums are
    the model table, one row per bucket. A context too frequent for one bucket is split by
    follower, and the parts of its backoff weight are added up afterwards.
@@ -44,6 +45,7 @@ from keyflow.sources.file_log import save_table
 
 CHUNK_TOKENS = 1_000_000
 BUCKET_TOKENS = 3_000_000
+CHUNKS_PER_PART = 1024  # chunks whose counts of one bucket are added up at a time
 MAX_SPLIT_CONTEXTS = 1_000_000  # bounds the table of split contexts that tasks share
 DISCOUNTED = 5  # counts up to this are discounted
 RESERVE = 0.5  # added to every context's count for followers never seen
@@ -178,19 +180,36 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
+def _schema(numbers: str, packed: str) -> pa.Schema:
+    """Columns of numbers, then columns of packed arrays."""
+    return pa.schema([*((c, pa.int64()) for c in numbers.split()), *((c, pa.binary()) for c in packed.split())])
+
+
+def _ddl(schema: pa.Schema) -> str:
+    return ", ".join(f"{f.name} {'long' if f.type == pa.int64() else 'binary'}" for f in schema)
+
+
 def _batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, schema)
 
 
-def count_words(encoded: DataFrame, buckets: int) -> DataFrame:
-    """Word totals over the training documents. Rows with a ``chunk`` answer it, in the
-    order of its words; the others are the unigram table."""
-    sent = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("words", pa.binary()), ("n", pa.binary())])
-    schema = "bucket long, chunk long, words binary, numbers binary, totals binary, low array<long>, tokens long, distinct long"
-    kinds = pa.schema(
-        [("bucket", pa.int64()), ("chunk", pa.int64()), ("words", pa.binary()), ("numbers", pa.binary()),
-         ("totals", pa.binary()), ("low", pa.list_(pa.int64())), ("tokens", pa.int64()), ("distinct", pa.int64())]
-    )
+def part_of(chunk: int, parts: int) -> int:
+    """The part of the corpus that a chunk is counted with."""
+    return sum(divmod(chunk, 1 << 32)) % parts
+
+
+def count_words(encoded: DataFrame, buckets: int, parts: int, path: str) -> tuple[DataFrame, DataFrame]:
+    """Word totals over the training documents: the unigram table, and answers to every
+    chunk with its words' numbers and totals, in the order of its words.
+
+    The most frequent words occur in every chunk. A bucket's words are therefore added up
+    part by part, then over the parts, and each part's chunks are answered by themselves.
+    """
+    sent = _schema("bucket part chunk", "words n")
+    counted = _schema("bucket part", "words totals")
+    numbered = pa.schema([*_schema("bucket part", "words numbers totals"), ("low", pa.list_(pa.int64())),
+                          ("tokens", pa.int64()), ("distinct", pa.int64())])
+    answered = _schema("chunk bucket", "numbers totals")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -199,31 +218,53 @@ def count_words(encoded: DataFrame, buckets: int) -> DataFrame:
             bucket = (words % np.uint64(buckets)).astype(np.int64)
             for b in np.unique(bucket):
                 here = bucket == b
-                yield _batch([{"bucket": int(b), "chunk": chunk.number, "words": pack(words[here]), "n": pack(n[here])}], sent)
+                yield _batch([{"bucket": int(b), "part": part_of(chunk.number, parts), "chunk": chunk.number,
+                               "words": pack(words[here]), "n": pack(n[here])}], sent)
 
     def add_up(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        words = [unpack(r["words"], np.uint64) for r in rows]
-        distinct, where = np.unique(np.concatenate(words), return_inverse=True)
+        distinct, where = np.unique(np.concatenate([unpack(r["words"]) for r in rows]), return_inverse=True)
         totals = np.bincount(where, np.concatenate([unpack(r["n"]) for r in rows])).astype(np.int64)
+        return pa.Table.from_pylist([rows[0] | {"words": pack_sorted(distinct), "totals": pack(totals)}], counted)
+
+    def number(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        words = [unpack_sorted(r["words"]) for r in rows]
+        distinct, where = np.unique(np.concatenate(words), return_inverse=True)
+        totals = np.bincount(where, np.concatenate([unpack(r["totals"]) for r in rows])).astype(np.int64)
         numbers = np.empty(len(distinct), np.int64)  # frequent words get small numbers
         numbers[np.argsort(-totals, kind="stable")] = np.arange(len(distinct))
-        numbers = np.where(totals > 0, numbers * buckets + rows[0]["bucket"], UNKNOWN)
         known = totals > 0
-        out = [{"bucket": rows[0]["bucket"], "words": pack_sorted(distinct[known].view(np.int64)), "numbers": pack(numbers[known]),
+        numbers = np.where(known, numbers * buckets + rows[0]["bucket"], UNKNOWN)
+        out = [{"bucket": rows[0]["bucket"], "words": pack_sorted(distinct[known]), "numbers": pack(numbers[known]),
                 "totals": pack(totals[known]), "low": low_counts(totals), "tokens": int(totals.sum()), "distinct": int(known.sum())}]
         for row, at in zip(rows, np.split(where, np.cumsum([len(w) for w in words])[:-1])):
-            out.append({"bucket": row["bucket"], "chunk": row["chunk"], "numbers": pack(numbers[at]), "totals": pack(totals[at])})
-        return pa.Table.from_pylist(out, kinds)
+            out.append(row | {"numbers": pack(numbers[at]), "totals": pack(totals[at])})
+        return pa.Table.from_pylist(out, numbered)
+
+    def answer(requests: pa.Table, table: pa.Table) -> pa.Table:
+        found = table.to_pylist()[0]
+        words, numbers, totals = unpack_sorted(found["words"]), unpack(found["numbers"]), unpack(found["totals"])
+        out = []
+        for row in requests.to_pylist():
+            at = np.searchsorted(words, unpack(row["words"]))
+            out.append({"chunk": row["chunk"], "bucket": row["bucket"], "numbers": pack(numbers[at]), "totals": pack(totals[at])})
+        return pa.Table.from_pylist(out, answered)
 
-    requests = encoded.mapInArrow(send, "bucket long, chunk long, words binary, n binary")
-    return store(requests.groupBy("bucket").applyInArrow(add_up, schema), "katz")
+    requests = save_table(encoded.mapInArrow(send, _ddl(sent)), f"{path}/words")
+    per_part = requests.groupBy("bucket", "part").applyInArrow(add_up, _ddl(counted))
+    extra = "low array<long>, tokens long, distinct long"
+    words = store(per_part.groupBy("bucket").applyInArrow(number, f"{_ddl(_schema('bucket part', 'words numbers totals'))}, {extra}"), "katz")
+    answers = requests.groupBy("bucket", "part").cogroup(
+        words.where("part is not null").select("bucket", "part", "words", "numbers", "totals").groupBy("bucket", "part")
+    ).applyInArrow(answer, _ddl(answered))
+    return words.where("part is null"), answers
 
 
 NUMBERED = "chunk long, doc_ids array<long>, held_out array<boolean>, n_tokens array<int>, codes binary, numbers binary, totals binary"
 
 
-def number_words(encoded: DataFrame, words: DataFrame, buckets: int) -> DataFrame:
+def number_words(encoded: DataFrame, answers: DataFrame, buckets: int) -> DataFrame:
     """The chunks with their words' numbers and totals in place of the hashes."""
     kinds = pa.schema(
         [("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
@@ -239,7 +280,6 @@ def number_words(encoded: DataFrame, words: DataFrame, buckets: int) -> DataFram
             numbers[here], totals[here] = unpack(answer["numbers"]), unpack(answer["totals"])
         return pa.Table.from_pylist([row | {"numbers": pack(numbers), "totals": pack(totals)}], kinds)
 
-    answers = words.where("chunk is not null").select("chunk", "bucket", "numbers", "totals")
     return store(encoded.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(merge, NUMBERED), "katz")
 
 
@@ -289,10 +329,24 @@ MODEL = (
 )
 
 
-def count_pairs(numbered: DataFrame, unigrams: Unigrams, router: Router) -> DataFrame:
+def summed_pairs(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Distinct pairs in order, from several lists of them: contexts, followers, how often
+    each occurs, the followers' totals and whether the context is split."""
+    rows = table.to_pylist()
+    context = np.concatenate([unpack_sorted(r["context"]) for r in rows])
+    follower, n, total = (np.concatenate([unpack(r[c]) for r in rows]) for c in ("follower", "n", "total"))
+    is_split = np.concatenate([unpack(r["is_split"], bool) for r in rows])
+    order = np.lexsort((follower, context))
+    context, follower = context[order], follower[order]
+    heads = ((np.diff(context, prepend=context[0] - 1) != 0) | (np.diff(follower, prepend=follower[0] - 1) != 0)).nonzero()[0]
+    return context[heads], follower[heads], np.add.reduceat(n[order], heads), total[order][heads], is_split[order][heads]
+
+
+def count_pairs(numbered: DataFrame, unigrams: Unigrams, router: Router, parts: int) -> DataFrame:
     """The model table: per bucket its contexts with their followers' counts, and ``seen``,
-    the unigram probability of all followers of a context together."""
-    sent = pa.schema([("bucket", pa.int64()), *((c, pa.binary()) for c in ("context", "follower", "n", "total", "is_split"))])
+    the unigram probability of all followers of a context together. Where the corpus has
+    several parts, pairs are added up within each first, as frequent ones are in every chunk."""
+    sent = _schema("bucket part", "context follower n total is_split")
     split_kind = pa.struct([("context", pa.int64()), ("seen", pa.float64()), ("count", pa.int64()), ("low", pa.list_(pa.int64()))])
     kinds = pa.schema(
         [("bucket", pa.int64()), *((c, pa.binary()) for c in ("contexts", "ends", "followers", "counts", "seen")),
@@ -303,35 +357,33 @@ def count_pairs(numbered: DataFrame, unigrams: Unigrams, router: Router) -> Data
         for row in _rows(batches):
             chunk = Chunk(row)
             for p in _pairs(chunk, row, router, chunk.training.nonzero()[0]):
-                yield _batch([{"bucket": p["bucket"], "context": pack_sorted(p["context"]), "follower": pack(p["follower"]), "n": pack(p["times"]),
-                               "total": pack(p["total"]), "is_split": pack(router.split(p["context_total"]) > 1)}], sent)
+                yield _batch([{"bucket": p["bucket"], "part": part_of(chunk.number, parts), "context": pack_sorted(p["context"]),
+                               "follower": pack(p["follower"]), "n": pack(p["times"]), "total": pack(p["total"]), "is_split": pack(router.split(p["context_total"]) > 1)}], sent)
+
+    def add_up_part(table: pa.Table) -> pa.Table:
+        context, *others = summed_pairs(table)
+        packed = [pack_sorted(context), *map(pack, others)]
+        return pa.Table.from_pylist([dict(zip(sent.names, [table["bucket"][0].as_py(), table["part"][0].as_py(), *packed]))], sent)
 
     def add_up(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        bucket = rows[0]["bucket"]
-        context = np.concatenate([unpack_sorted(r["context"]) for r in rows])
-        follower, n, total = (np.concatenate([unpack(r[c]) for r in rows]) for c in ("follower", "n", "total"))
-        is_split = np.concatenate([unpack(r["is_split"], bool) for r in rows])
-        order = np.lexsort((follower, context))
-        context, follower = context[order], follower[order]
-        new_context = np.diff(context, prepend=context[0] - 1) != 0
-        heads = (new_context | (np.diff(follower, prepend=follower[0] - 1) != 0)).nonzero()[0]
-        counts = np.add.reduceat(n[order], heads)
-        own = unigrams.probability(total[order][heads])
-        begins = new_context[heads].nonzero()[0]
-        seen, ends = np.add.reduceat(own, begins), np.append(begins[1:], len(heads))
-        contexts = context[heads][begins]
+        bucket = table["bucket"][0].as_py()
+        context, follower, counts, total, is_split = summed_pairs(table)
+        begins = (np.diff(context, prepend=context[0] - 1) != 0).nonzero()[0]
+        seen, ends = np.add.reduceat(unigrams.probability(total), begins), np.append(begins[1:], len(context))
+        contexts = context[begins]
         split = [
             {"context": int(contexts[i]), "seen": float(seen[i]), "count": int(counts[begins[i] : ends[i]].sum()),
              "low": low_counts(counts[begins[i] : ends[i]], DISCOUNTED)}
-            for i in is_split[order][heads][begins].nonzero()[0]
+            for i in is_split[begins].nonzero()[0]
         ]
         return pa.Table.from_pylist(
-            [{"bucket": bucket, "contexts": pack_sorted(contexts), "ends": pack_sorted(ends), "followers": pack(follower[heads]),
+            [{"bucket": bucket, "contexts": pack_sorted(contexts), "ends": pack_sorted(ends), "followers": pack(follower),
               "counts": pack(counts), "seen": pack(seen), "tokens": int(counts.sum()), "low": low_counts(counts), "split": split}], kinds
         )
 
-    requests = numbered.mapInArrow(send, "bucket long, context binary, follower binary, n binary, total binary, is_split binary")
+    requests = numbered.mapInArrow(send, _ddl(sent))
+    if parts > 1:
+        requests = requests.groupBy("bucket", "part").applyInArrow(add_up_part, _ddl(sent))
     return store(requests.groupBy("bucket").applyInArrow(add_up, MODEL), "katz")
 
 
@@ -452,10 +504,12 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         ).first()
         tokens = size["tokens"] or 0
         buckets = max(1, math.ceil(tokens / BUCKET_TOKENS))
-        words = count_words(encoded, buckets)
-        numbered = number_words(encoded, words, buckets)
+        parts = max(1, math.ceil(encoded.count() / CHUNKS_PER_PART))
+        # With more parts fewer buckets will do for words, and a chunk's words stay packed.
+        word_buckets = math.ceil(buckets / math.sqrt(parts))
+        table, answers = count_words(encoded, word_buckets, parts, path)
+        numbered = number_words(encoded, answers, word_buckets)
 
-    table = words.where("chunk is null")
     total = table.agg(F.sum("tokens").alias("tokens"), F.sum("distinct").alias("distinct")).first()
     low = _sum_low(table)
     discount = Discount.fit(low)
@@ -463,7 +517,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     unigrams = Unigrams(total["tokens"] or 0, rest, discount)
 
     router = Router(buckets, max(BUCKET_TOKENS // 4, tokens // MAX_SPLIT_CONTEXTS), size["training"])
-    model = count_pairs(numbered, unigrams, router)
+    model = count_pairs(numbered, unigrams, router, parts)
     scores = score(numbered, model, unigrams, total["distinct"] or 0, router)
     return scores.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(unigrams.tokens).cast("long").alias("train_tokens"), "base_score", "score"

@@ -47,7 +47,8 @@ class PlainModel:
         return (1 - sum(keep.values())) / (1 - sum(map(self.own, followers))) * self.own(word)
 
 
-@pytest.mark.parametrize("limits", [{}, {"CHUNK_TOKENS": 70, "BUCKET_TOKENS": 100}])
+@pytest.mark.parametrize("limits", [{}, {"CHUNK_TOKENS": 70, "BUCKET_TOKENS": 100},
+                                    {"CHUNK_TOKENS": 70, "BUCKET_TOKENS": 100, "CHUNKS_PER_PART": 2}])
 def test_same_as_plain_model(documents, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(K, name, value)
@@ -84,3 +85,17 @@ def test_nothing_to_train_on(documents):
     got = K.score_documents(documents([(1, "a b"), (2, None)]), F.lit(True)).collect()
     assert [(r["n_known"], r["train_tokens"], r["score"]) for r in got] == [(0, 0, 0.0)] * 2
     assert K.score_documents(documents([]), F.lit(False)).count() == 0
+
+
+def test_no_group_grows_with_the_number_of_chunks(documents, monkeypatch, tmp_path):
+    """A word of every chunk reaches its bucket once per part, and each part holds few chunks."""
+    monkeypatch.setattr(K, "CHUNK_TOKENS", 3)
+    encoded = K.encode(documents([(i, "the same") for i in range(64)]).withColumn("held_out", F.lit(False)), str(tmp_path))
+    chunks = [r["chunk"] for r in encoded.select("chunk").collect()]
+    parts = -(-len(chunks) // 8)
+    sizes = np.bincount([K.part_of(c, parts) for c in chunks], minlength=parts)
+    assert len(chunks) == 64 and sizes.max() <= 2 * 8
+    table, answers = K.count_words(encoded, 1, parts, str(tmp_path))
+    assert [(r["tokens"], r["distinct"]) for r in table.collect()] == [(3 * 64, 3)]
+    assert sorted(r["chunk"] for r in answers.collect()) == sorted(chunks)
+    assert all(K.unpack(r["totals"]).tolist() == [64] * 3 for r in answers.collect())
