@@ -19,8 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyflow.operators.joins import snapshot_lookup
 from keyflow.operators.ordered import bucket_width
+from keyflow.operators.tables import table_from_log
 from keyflow.plans.balances import transactions
+from keyflow.plans.enrichment import purchases_of
 from keyflow.plans.preferences import ALLOWED_COLOURS
 from keyflow.session import apply_job_settings
 from keyflow.sources.logs import read_log, records
@@ -80,6 +83,13 @@ def apply_table_function(log: DataFrame, function: type, columns: str, *argument
     return log.lateralJoin(produce(*[F.col(a).outer() for a in arguments]))
 
 
+def join_values(joined: DataFrame, joiner: SeriesFn, return_type: str, left: str, right: str, name: str) -> DataFrame:
+    """Add ``name``: what a user's joiner makes of the two values that a lookup brought
+    together. After a left lookup the ``right`` value is null where the table had none."""
+    ship_package_by_value()
+    return joined.withColumn(name, user_column(joiner, return_type, F.col(left), F.col(right)))
+
+
 # Rows of one key that a mergeable fold handles in one piece.
 ROWS_PER_PIECE = 1_000_000
 
@@ -203,6 +213,12 @@ class DescribeWords:
 
 WORD_COLUMNS = "pos int, word string, opens_line boolean, n_chars int, number bigint"
 
+def purchase_with_profile(purchases: pd.Series, profiles: pd.Series) -> pd.Series:
+    """The text of an enriched purchase; one without a profile says so."""
+    known = "[" + profiles + "]"
+    return "Purchase=" + purchases + ",UserInfo=" + known.where(profiles.notna(), "null")
+
+
 BALANCE_FOLD_SCHEMA = T.StructType(
     [
         T.StructField("account", T.StringType()),
@@ -270,6 +286,20 @@ def custom_table_function(
     return apply_table_function(lines, function, columns, "value").drop("value")
 
 
+def custom_joiner(
+    spark: SparkSession, tables_dir: str, joiner: SeriesFn = purchase_with_profile, return_type: str = "string"
+) -> DataFrame:
+    """Every purchase looked up in the final profile table and combined with the profile
+    by a user's joiner. By default it gives the text of the built-in enrichment."""
+    apply_job_settings(spark)
+    purchases = purchases_of(records(read_log(spark, tables_dir, "purchase_log"), "key", "value"))
+    table = table_from_log(records(read_log(spark, tables_dir, "profile_log"), "key", "value"))
+    joined = snapshot_lookup(purchases, table, F.col("user"), how="left", out="profile")
+    return join_values(joined, joiner, return_type, "purchase", "profile", "enriched").select(
+        "seq", "user", "purchase", "profile", "enriched"
+    )
+
+
 def balance_custom_fold(
     spark: SparkSession, tables_dir: str, rows_per_piece: int = ROWS_PER_PIECE
 ) -> DataFrame:

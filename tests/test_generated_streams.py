@@ -1,4 +1,5 @@
-"""Streams that make their own records, de-duplication with bounded state, table functions."""
+"""Streams that make their own records, de-duplication with bounded state, and users' own
+table functions and joiners."""
 
 from __future__ import annotations
 
@@ -7,7 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
-from keyflow.plans import balances, custom, words
+from keyflow.plans import balances, custom, enrichment, words
 from keyflow.streaming import apps, generated
 from keyflow.streaming.feed import read_stream, state_partitions, use_streaming_settings
 
@@ -66,3 +67,14 @@ def test_table_function_of_the_callers_own(spark, fx):
     got = custom.custom_table_function(spark, fx, Halves, "first string, second string")
     lines = words._lines(spark, fx).where("value <> ''")
     assert_same_rows(got.select("seq", F.concat("first", "second")).collect(), lines.select("seq", "value").collect())
+
+
+def test_joiner_equals_the_built_in_text(spark, fx):
+    expected = enrichment.enrich_purchases_snapshot_left(spark, fx)
+    assert_same_rows(custom.custom_joiner(spark, fx).select(*expected.columns).collect(), expected.collect())
+
+
+def test_joiner_of_the_callers_own_type(spark, fx):
+    has_profile = lambda purchases, profiles: profiles.notna()
+    got = custom.custom_joiner(spark, fx, has_profile, "boolean")
+    assert got.count() > 0 and got.where(F.col("enriched") != F.col("profile").isNotNull()).count() == 0
