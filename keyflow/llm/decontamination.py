@@ -30,12 +30,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import read_table, temporary_folder, with_row_keys, without
+from keyflow.llm.tables import SMALL_ROW_GROUPS, read_table, temporary_folder, with_row_keys, without
 from keyflow.session import run_folder
 
 DEFAULT_WINDOW = 10
 SEGMENT_BYTES = 1 << 20
-ROW_GROUP_BYTES = 8 << 20
 BLOCK_WORDS = 1_000_000
 DOCUMENT_GAP = 64  # unused positions between documents, so that no match spans two
 MAX_SLOP = 31
@@ -107,7 +106,7 @@ def build_index(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     path = path or run_folder(docs.sparkSession, "decontamination")
-    rows.mapInArrow(scan, INDEX_SCHEMA).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{path}/index")
+    rows.mapInArrow(scan, INDEX_SCHEMA).write.options(**SMALL_ROW_GROUPS).parquet(f"{path}/index")
     return docs.sparkSession.read.parquet(f"{path}/index")
 
 

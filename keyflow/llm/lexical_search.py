@@ -38,13 +38,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.blocks import best_answers, query_blocks
-from keyflow.llm.tables import read_table, store, temporary_folder
+from keyflow.llm.tables import SMALL_ROW_GROUPS, read_table, store, temporary_folder
 from keyflow.session import run_folder
 
 DEFAULT_RESULTS = 50
 SEGMENT_DOCUMENTS = 4096
 SEGMENT_TERMS = 1 << 21
-ROW_GROUP_BYTES = 8 << 20
 BLOCK_TERMS = 200_000
 INTERVALS = 256  # looked at together
 PLACE_TABLE = 1 << 24  # entries of a query's table from document to place in its lists
@@ -121,7 +120,7 @@ def build_index(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
     path = path or run_folder(docs.sparkSession, "lexical_search")
-    rows.mapInArrow(scan, INDEX_SCHEMA).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    rows.mapInArrow(scan, INDEX_SCHEMA).write.options(**SMALL_ROW_GROUPS).parquet(path)
     return docs.sparkSession.read.schema(INDEX_SCHEMA).parquet(path)
 
 

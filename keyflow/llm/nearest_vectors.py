@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.blocks import best_answers, query_blocks
-from keyflow.llm.tables import read_table, store, temporary_folder
+from keyflow.llm.tables import SMALL_ROW_GROUPS, read_table, store, temporary_folder
 from keyflow.session import run_folder
 
 DEFAULT_NEIGHBOURS = 10
@@ -42,7 +42,6 @@ NEAREST_PIVOTS = 64
 COMPARED_SHARE = 0.2  # of a segment's vectors
 COMPARED_AT_LEAST = 1000  # vectors of a segment
 SEGMENT_NUMBERS = 1 << 20
-ROW_GROUP_BYTES = 8 << 20
 BLOCK_NUMBERS = 1 << 20
 
 INDEX_SCHEMA = "ids array<long>, vectors array<double>, ends array<int>, members array<int>, places array<int>"
@@ -118,7 +117,7 @@ def build_index(vectors: DataFrame, pivots: np.ndarray, path: str | None = None)
 
     path = path or run_folder(vectors.sparkSession, "nearest_vectors")
     same_length = vectors.where(F.size("embedding") == size)
-    same_length.mapInArrow(scan, INDEX_SCHEMA).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    same_length.mapInArrow(scan, INDEX_SCHEMA).write.options(**SMALL_ROW_GROUPS).parquet(path)
     return vectors.sparkSession.read.schema(INDEX_SCHEMA).parquet(path)
 
 

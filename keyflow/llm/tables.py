@@ -14,6 +14,10 @@ from keyflow.sources.file_log import hadoop_fs, save_table
 # ASCII white space: what separates words.
 SPACE = r"[\x20\x09-\x0D]+"
 
+# For tables whose rows are large, such as an index's segments. A row group is read into
+# memory as a whole, and by default the writer gathers 100 rows before it looks at their size.
+SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     apply_job_settings(spark)

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
@@ -71,3 +72,12 @@ def test_empty_tables_and_clashing_columns(spark, documents):
     index = ls.build_index(spark.createDataFrame([("w1 w2", "x", "y", "z")], schema).selectExpr("1 doc_id", "*"))
     assert [r["item_id"] for r in ls.search(index, items).collect()] == ["a"]
     assert ls.search(index, items.where("false")).count() == 0
+
+
+def test_segments_are_not_read_all_at_once(spark, documents, monkeypatch, tmp_path):
+    monkeypatch.setattr(ls, "SEGMENT_DOCUMENTS", 5)
+    monkeypatch.setitem(ls.SMALL_ROW_GROUPS, "parquet.block.size", 2000)
+    ls.build_index(documents(corpus(random.Random(3), 200)).coalesce(1), str(tmp_path / "index"))
+    (file,) = (tmp_path / "index").glob("*.parquet")
+    metadata = pq.read_metadata(file)
+    assert metadata.num_rows > 40 and metadata.num_row_groups > metadata.num_rows / 10
