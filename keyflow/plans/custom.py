@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import Any
 
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 from keyflow.operators.joins import snapshot_lookup
 from keyflow.operators.ordered import bucket_width
 from keyflow.operators.tables import table_from_log
-from keyflow.plans.balances import transactions
+from keyflow.plans.balances import stored_transactions
 from keyflow.plans.enrichment import purchases_of
 from keyflow.plans.preferences import ALLOWED_COLOURS
 from keyflow.session import apply_job_settings
@@ -93,6 +94,18 @@ def join_values(joined: DataFrame, joiner: SeriesFn, return_type: str, left: str
 # Rows of one key that a mergeable fold handles in one piece.
 ROWS_PER_PIECE = 1_000_000
 
+# Results that a fold hands on together: a frame costs far more than a row.
+RESULTS_PER_FRAME = 1_000
+
+
+def in_frames(rows: Iterator[dict], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Rows as data frames of bounded size. Whole numbers stay whole beside nulls."""
+    while some := list(islice(rows, RESULTS_PER_FRAME)):
+        given = pd.DataFrame(some, columns=columns, dtype=object)
+        typed = given.infer_objects()
+        # Beside nulls, whole numbers would become floats.
+        yield typed.assign(**{c: given[c] for c in columns if typed[c].dtype == float and typed[c].hasnans})
+
 
 def fold_by_key(
     df: DataFrame,
@@ -110,7 +123,7 @@ def fold_by_key(
     Rows are hash-partitioned by key and sorted within partitions, then folded in a
     single pass per partition: the accumulator of the current key is carried across
     Arrow batches and emitted (through ``finish``) when the key changes. Memory stays
-    at one batch plus one accumulator, however large a key is.
+    at one batch, one accumulator and some results, however large a key is.
 
     Without ``merge`` a key is folded by one task. With it, ``merge(earlier, later)``
     combines the accumulators of two stretches of a key; rows are then folded in pieces
@@ -134,27 +147,31 @@ def fold_by_key(
             yield current, acc
 
     def finished(batches: Iterator[pd.DataFrame], start, advance) -> Iterator[pd.DataFrame]:
-        for (k,), acc in fold(batches, [key], start, advance):
-            yield pd.DataFrame([{key_field: k, **finish(acc)}], columns=schema.fieldNames())
+        results = ({key_field: k, **finish(acc)} for (k,), acc in fold(batches, [key], start, advance))
+        return in_frames(results, schema.fieldNames())
 
+    # With their number given, partitions are not merged for being small: a fold's time goes
+    # with its rows and keys, however few bytes they have.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if merge is None:
-        arranged = df.repartition(key).sortWithinPartitions(key, order)
+        arranged = df.repartition(tasks, key).sortWithinPartitions(key, order)
         return arranged.mapInPandas(lambda batches: finished(batches, init, step), schema)
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for (k, piece), acc in fold(batches, [key, "__piece"], init, step):
-            yield pd.DataFrame({key: [k], "__piece": [piece], "__acc": [pickle.dumps(acc)]})
+        folded = fold(batches, [key, "__piece"], init, step)
+        results = ({key: k, "__piece": piece, "__acc": pickle.dumps(acc)} for (k, piece), acc in folded)
+        return in_frames(results, [key, "__piece", "__acc"])
 
     def join(acc: Any, row: dict) -> Any:
         later = pickle.loads(row["__acc"])
         return later if acc is None else merge(acc, later)
 
     width = bucket_width(df, order, rows_per_piece)
-    cut = df.withColumn("__piece", F.floor(F.col(order) / width)).repartition(key, "__piece")
+    cut = df.withColumn("__piece", F.floor(F.col(order) / width)).repartition(tasks, key, "__piece")
     partial = cut.sortWithinPartitions(key, "__piece", order).mapInPandas(
         pieces, f"`{key}` {df.schema[key].dataType.simpleString()}, __piece long, __acc binary"
     )
-    arranged = partial.repartition(key).sortWithinPartitions(key, "__piece")
+    arranged = partial.repartition(tasks, key).sortWithinPartitions(key, "__piece")
     return arranged.mapInPandas(lambda batches: finished(batches, lambda: None, join), schema)
 
 
@@ -306,7 +323,7 @@ def balance_custom_fold(
     """Each account's transactions folded in seq order by user Python functions
     (count, sum, latest time); gives the rows of the built-in balances."""
     apply_job_settings(spark)
-    txns = transactions(read_log(spark, tables_dir, "txn_log")).select(
+    txns = stored_transactions(read_log(spark, tables_dir, "txn_log"), "balance_custom_fold").select(
         "account", "seq", "amount", F.unix_millis("txn_time").alias("txn_ms")
     )
     folded = fold_by_key(

@@ -8,6 +8,7 @@ import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from conftest import as_dicts, assert_same_rows
 from keyflow.functions.wire import format_instant, json_as_long, parse_instant, parse_json_object
@@ -180,6 +181,18 @@ def test_merged_fold_keeps_the_order_of_rows(spark):
     assert run() == run(merge=lambda a, b: a + b, rows_per_piece=7)
 
 
+def test_fold_of_many_small_keys_stays_spread(spark):
+    rows = spark.range(4000).selectExpr("id AS seq", "id % 2000 AS k")
+    schema = StructType.fromDDL("k long, last long")
+    # Every second key has no result, the others one that a float could not hold.
+    finish = lambda seq: {"last": 2**60 + seq if seq % 2 else None}
+    for options in ({}, {"merge": lambda a, b: b, "rows_per_piece": 500}):
+        folded = custom.fold_by_key(rows, "k", "seq", lambda: None, lambda acc, row: row["seq"], finish, schema, **options)
+        found = folded.withColumn("task", F.spark_partition_id()).collect()
+        assert {r["k"]: r["last"] for r in found} == {k: 2**60 + k + 2000 if k % 2 else None for k in range(2000)}
+        assert len({r["task"] for r in found}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_generated_transactions(spark, fx):
     rows = as_dicts(balances.generate_transactions(spark, fx, rounds=4, seed=7))
     names = sorted({"ann", "ben", "cy", "dee", "eve", "fay", "gus"})
