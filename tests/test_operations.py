@@ -11,8 +11,9 @@ from keyflow.operators.ordered import number_in_order
 from keyflow.plans import balances, enrichment, preferences, profiles, words
 from keyflow.sources.file_log import completed_batches, read_changelog, write_batch
 from keyflow.sources.logs import read_log, records
+from keyflow.streaming import feed
 from keyflow.streaming import operations as ops
-from keyflow.streaming.feed import seq_at_rank
+from keyflow.streaming.feed import seq_at_rank, seqs_at_ranks
 
 
 def batch_records(spark, tables, name):
@@ -103,3 +104,12 @@ def test_places_have_no_gaps(spark, tmp_path):
     got = number_in_order(rows, ["a"], str(tmp_path / "rows"), "place")
     assert got.where("a <> place").count() == 0 and got.count() == 1000
     assert number_in_order(rows.where("a < 0"), ["a"], str(tmp_path / "none")).count() == 0
+
+
+def test_all_ranks_are_found_together(spark, monkeypatch):
+    monkeypatch.setattr(feed, "RANK_BUCKETS", 7)
+    values = sorted({i * i % 10_007 for i in range(300)})
+    seqs = spark.createDataFrame([(v,) for v in values], "seq long")
+    ranks = [1, 2, 50, 51, 200, len(values)]
+    assert seqs_at_ranks(seqs, ranks) == [values[r - 1] for r in ranks]
+    assert seqs_at_ranks(seqs, []) == []
