@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from keyflow.plans import balances, enrichment
 from keyflow.sources.logs import read_log
 from keyflow.streaming import feed as feed_module
 from keyflow.streaming import fold, lookup
+from keyflow.streaming import state as st
 from keyflow.streaming.feed import seq_at_rank
 from keyflow.streaming.totals import BucketedTotals
 
@@ -55,3 +57,41 @@ def test_a_batch_rewrites_only_its_buckets(spark, tmp_path):
     assert {r["key"]: r["n"] for r in totals.read(1).collect()} == {f"k{i}": i for i in range(40)}
     with pytest.raises(RuntimeError, match="lacks the totals"):
         BucketedTotals(spark, str(tmp_path / "new"), ["key"]).read(3)
+
+
+class Stored:
+    """State of one group, as Spark hands it to a state function."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_one_call_follows_the_colours_of_many_users():
+    state = Stored()
+
+    def run(*rows):
+        frames = iter([pd.DataFrame(rows, columns=["seq", "user", "colour"])])
+        return sorted(tuple(r) for f in st.colour_changes((0,), frames, state) for r in f[["seq", "delta", "user", "colour"]].to_numpy())
+
+    assert run((3, "a", "red"), (1, "a", "blue"), (2, "b", "red"), (2, "b", "red")) == [
+        (1, 1, "a", "blue"), (2, 1, "b", "red"), (3, -1, "a", "blue"), (3, 1, "a", "red")]
+    assert run((3, "a", "red"), (1, "b", "green")) == []
+    assert run((5, "b", "blue"), (4, "c", "red")) == [(4, 1, "c", "red"), (5, -1, "b", "red"), (5, 1, "b", "blue")]
+    assert sorted(zip(*state.get)) == [("a", 3, "red"), ("b", 5, "blue"), ("c", 4, "red")]
+
+
+def test_one_call_enriches_the_purchases_of_many_users():
+    state = Stored()
+
+    def run(*rows):
+        frames = iter([pd.DataFrame(rows, columns=["seq", "user", "side", "value"])])
+        found = [r for f in st.enrich_with_profile((0,), frames, state) for r in f[["seq", "user", "purchase", "profile", "seen"]].to_numpy()]
+        return sorted(map(tuple, found))
+
+    assert run((1, "a", 1, "p1"), (2, "a", 0, "A"), (3, "a", 1, "p3"), (3, "b", 1, "q3"), (4, "c", 0, "C")) == [
+        (1, "a", "p1", None, False), (3, "a", "p3", "A", True), (3, "b", "q3", None, False)]
+    assert run((6, "c", 0, None), (5, "c", 1, "r5"), (7, "c", 1, "r7"), (1, "a", 0, "old"), (5, "a", 1, "p5")) == [
+        (5, "a", "p5", "A", True), (5, "c", "r5", "C", True), (7, "c", "r7", None, True)]
+    assert run((8, "c", 1, "r8"), (8, "d", 1, "s8")) == [(8, "c", "r8", None, True), (8, "d", "s8", None, False)]
