@@ -14,8 +14,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyflow.functions.wire import floor_at_epoch
 from keyflow.plans.balances import decode
+from keyflow.plans.custom import in_frames
 from keyflow.sources.logs import SCHEMAS
 from keyflow.streaming import apps
+from keyflow.streaming import state as st
 from keyflow.streaming.feed import HALVES, read_stream, run_segments, ship_package_by_value
 from keyflow.streaming.jobs import Run, append_rows, first_sends, make_dirs
 
@@ -44,16 +46,19 @@ def fold_by_key(
     fields = value_type.fieldNames()
 
     def advance(group: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable")
-        value = dict(zip(fields, state.get)) if state.exists else initial()
+        rows = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable").drop(columns="__bucket")
+        keys, *columns = state.get if state.exists else [[] for _ in range(len(fields) + 1)]
+        values = {k: dict(zip(fields, value)) for k, *value in zip(keys, *columns)}
+        changed = {}
         for row in rows.to_dict("records"):
-            value = step(value, row)
-        state.update(tuple(value[f] for f in fields))
-        yield pd.DataFrame({key: [group[0]]} | {f: [value[f]] for f in fields})
+            k = row[key]
+            changed[k] = values[k] = step(values[k] if k in values else initial(), row)
+        state.update((list(values), *[[value[f] for value in values.values()] for f in fields]))
+        yield from in_frames(({key: k} | {f: value[f] for f in fields} for k, value in changed.items()), [key, *fields])
 
     output = T.StructType([records.schema[key], *value_type.fields])
-    return records.groupBy(key).applyInPandasWithState(
-        advance, output, value_type, "append", GroupStateTimeout.NoTimeout
+    return st.by_bucket(records, key).applyInPandasWithState(
+        advance, output, st.state_per_key(*output.fields), "append", GroupStateTimeout.NoTimeout
     )
 
 

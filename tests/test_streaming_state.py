@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from conftest import assert_same_rows
 from keyflow.plans import balances, enrichment
@@ -13,6 +14,7 @@ from keyflow.streaming import feed as feed_module
 from keyflow.streaming import fold, lookup
 from keyflow.streaming import state as st
 from keyflow.streaming.feed import seq_at_rank
+from keyflow.streaming.operations import stored_state
 from keyflow.streaming.totals import BucketedTotals
 
 
@@ -24,6 +26,20 @@ def test_fold_equals_balances_and_their_lowest_point(spark, fx):
     assert_same_rows(got.select("account", "lowest_balance").collect(), lowest.collect())
 
 
+def test_fold_keeps_many_keys_in_one_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(st, "KEY_BUCKETS", 2)
+    source, checkpoint, output = (str(tmp_path / n) for n in ("source", "checkpoint", "output"))
+    last = lambda value, row: {"n": value["n"] + 1, "last": 2**60 + row["seq"] if row["seq"] % 2 else None}
+    for start in (0, 40):
+        spark.range(start, start + 40).selectExpr("id AS seq", "id % 20 AS k").write.mode("append").parquet(source)
+        records = feed_module.read_stream(spark, source, "seq long, k long")
+        value_type = StructType.fromDDL("n long, last long")
+        fold.fold(records, "k", "seq", lambda: {"n": 0, "last": None}, last, value_type, checkpoint, output).awaitTermination()
+    got = {r["k"]: (r["n"], r["last"]) for r in fold.apps.latest_rows(spark, output, "k").collect()}
+    assert got == {k: (4, 2**60 + 60 + k if k % 2 else None) for k in range(20)}
+    assert stored_state(spark, checkpoint, "applyInPandasWithState").count() == 2
+
+
 @pytest.mark.parametrize("rows_per_segment", [1_000, 3])
 def test_refreshed_lookup(spark, fx, monkeypatch, rows_per_segment):
     """A purchase sees the profiles of its own round, however the rounds are cut up."""
