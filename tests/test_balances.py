@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from conftest import as_dicts, assert_same_rows
-from keyflow.functions.wire import format_instant, json_as_long, parse_instant, parse_json_object
+from keyflow.functions.wire import INSTANT_TEXT, format_instant, json_as_long, parse_instant, parse_json_object
 from keyflow.plans import balances, custom
 
 T = dt.datetime
@@ -60,6 +60,14 @@ def test_only_one_whole_object_is_accepted(spark):
     assert got == [True] * len(good) + [False] * len(bad)
 
 
+def test_time_is_read_once_per_transaction(spark):
+    txns = spark.createDataFrame([("a", '{"amount":5,"time":"2024-01-01T00:00:00Z"}')], "key string, value string")
+    valid = balances.balances_of(balances.decode(txns).where(F.col("reason").isNull()))
+    assert [tuple(r) for r in valid.collect()] == [("a", 1, 5, T(2024, 1, 1))]
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(INSTANT_TEXT) == 1
+
+
 def test_crash_between_identities_and_balances(spark, tmp_path, monkeypatch):
     """A retry in a third batch is recognised although the second batch crashed once."""
     value = '{"name":"a","amount":5,"time":"2024-01-01T00:00:00Z"}'
