@@ -11,7 +11,7 @@ from conftest import assert_same_rows
 from keyflow.plans import balances, enrichment
 from keyflow.sources.logs import read_log
 from keyflow.streaming import feed as feed_module
-from keyflow.streaming import fold, lookup
+from keyflow.streaming import apps, fold, lookup
 from keyflow.streaming import state as st
 from keyflow.streaming.feed import seq_at_rank
 from keyflow.streaming.operations import stored_state
@@ -75,6 +75,17 @@ def test_a_batch_rewrites_only_its_buckets(spark, tmp_path):
         BucketedTotals(spark, str(tmp_path / "new"), ["key"]).read(3)
 
 
+def test_a_restart_reads_stored_state_instead_of_replaying_its_changes(spark, tmp_path):
+    source, checkpoint, output = (str(tmp_path / n) for n in ("source", "checkpoint", "output"))
+    for start in (0, 40):
+        spark.range(start, start + 40).selectExpr("id AS seq", "'a b' AS value").write.mode("append").parquet(source)
+        lines = feed_module.read_stream(spark, source, "seq long, value string")
+        apps.word_count(lines, checkpoint, output).awaitTermination()
+    assert {tuple(r) for r in apps.word_count_table(spark, output).collect()} == {("a", 80), ("b", 80)}
+    stored = [path.suffix for path in (tmp_path / "checkpoint" / "state").rglob("2*")]
+    assert ".zip" in stored and ".changelog" not in stored
+
+
 class Stored:
     """State of one group, as Spark hands it to a state function."""
 
