@@ -86,6 +86,20 @@ def test_a_restart_reads_stored_state_instead_of_replaying_its_changes(spark, tm
     assert ".zip" in stored and ".changelog" not in stored
 
 
+def test_state_functions_hand_rows_back_in_lists(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(st, "KEY_BUCKETS", 1)
+    monkeypatch.setattr(st, "ROWS_PER_LIST", 4)
+    source, output = str(tmp_path / "source"), str(tmp_path / "output")
+    record = ["id AS seq", "'u' AS key", "IF(id = 4, NULL, CAST(id AS string)) AS value", "IF(id IN (2, 4), 0, 1) AS side"]
+    spark.range(10).selectExpr(*record).write.parquet(source)
+    both = feed_module.read_stream(spark, source, "seq long, key string, value string, side int")
+    plan = st.apply_to_buckets(both.withColumnRenamed("key", "user"), "user", st.enrich_with_profile, st.ENRICHED_SCHEMA, st.PROFILE_STATE)
+    assert plan.schema.fieldNames() == st.ENRICHED_SCHEMA.fieldNames()
+    apps.purchase_enrichment(both, str(tmp_path / "checkpoint"), output).awaitTermination()
+    got = {(r["seq"], r["purchase"], r["profile"]) for r in apps.purchase_enrichment_table(spark, output).collect()}
+    assert got == {(i, str(i), "2" if i == 3 else None) for i in range(10) if i not in (2, 4)}
+
+
 class Stored:
     """State of one group, as Spark hands it to a state function."""
 
